@@ -122,8 +122,11 @@ def payment_publish_readback(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------- reference SQL (DuckDB dialect)
 
-_PAY_ID_SQL = ("CASE WHEN octet_length(rec_key) = 8 THEN "
-               "CAST(CAST(('0x' || hex(rec_key)) AS UBIGINT) AS BIGINT) END")
+# 8 big-endian bytes read as an unsigned number, then taken into two's complement.
+_PAY_ID_SQL = ("CASE WHEN octet_length(rec_key) = 8 THEN CAST("
+               "CAST(CAST(('0x' || hex(rec_key)) AS UBIGINT) AS HUGEINT)"
+               " - CASE WHEN CAST(('0x' || hex(rec_key)) AS UBIGINT) >= 9223372036854775808"
+               " THEN CAST(18446744073709551616 AS HUGEINT) ELSE 0 END AS BIGINT) END")
 
 KEY_ROUTED_WRITE_SQL = f"""
 SELECT DISTINCT rec_id, {_PAY_ID_SQL} AS pay_id,
