@@ -119,17 +119,26 @@ def eager_stage_feed_of(events: DataFrame, within_seconds: float = WINDOW_SECOND
         j = interval_join(rows, st, "req_key", f"{p}_key", "_anchor", f"{p}_ts",
                           within_seconds, "left").drop(f"{p}_key")
         row_id = done + ["emit_rec_id"]
-        j = j.withColumn("_first", F.min(f"{p}_rec_id").over(Window.partitionBy(*row_id)))
-        matched = (j.where(F.col(f"{p}_rec_id").isNotNull())
-                   .withColumn("emit_rec_id", F.greatest("emit_rec_id", f"{p}_rec_id"))
-                   .withColumn("_anchor", F.greatest("_anchor", f"{p}_ts")))
-        provisional = (j.where(F.col("_first").isNull()
-                               | (F.col("_first") > F.col("emit_rec_id")))
-                       .dropDuplicates(row_id)
-                       .withColumn(f"{p}_rec_id", F.lit(None).cast("long"))
-                       .withColumn(f"{p}_ts", F.lit(None).cast("timestamp"))
-                       .withColumn(f"{p}_payload", F.lit(None).cast("string")))
-        rows = matched.unionByName(provisional).drop("_first")
+        w = Window.partitionBy(*row_id)
+        rec, ts, payload = f"{p}_rec_id", f"{p}_ts", f"{p}_payload"
+        j = (j.withColumn("_first", F.min(rec).over(w))
+             .withColumn("_rank", F.row_number().over(w.orderBy(rec))))
+        # One pass emits both kinds of row: each match, and (once per left row)
+        # the provisional row when no match arrived before the left row.
+        provisional_too = (F.col("_rank") == 1) & (F.col("_first") > F.col("emit_rec_id"))
+        variants = (F.when(F.col(rec).isNull(), F.array(F.lit(False)))
+                    .when(provisional_too, F.array(F.lit(True), F.lit(False)))
+                    .otherwise(F.array(F.lit(True))))
+        j = j.withColumn("_matched", F.explode(variants))
+        matched = F.col("_matched")
+        rows = (j.withColumn("emit_rec_id", F.when(matched, F.greatest("emit_rec_id", rec))
+                             .otherwise(F.col("emit_rec_id")))
+                .withColumn("_anchor", F.when(matched, F.greatest("_anchor", ts))
+                            .otherwise(F.col("_anchor")))
+                .withColumn(rec, F.when(matched, F.col(rec)))
+                .withColumn(ts, F.when(matched, F.col(ts)))
+                .withColumn(payload, F.when(matched, F.col(payload)))
+                .drop("_first", "_rank", "_matched"))
         done.append(f"{p}_rec_id")
     return rows.select(F.col("req_key").alias("pay_key"), _path().alias("path"),
                        *REC_ID_COLS, "emit_rec_id")

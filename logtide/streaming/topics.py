@@ -56,6 +56,9 @@ def incremental_ingest_run(spark: SparkSession, landing_dir: str, target: str,
                            checkpoint: str, max_files_per_trigger: int = 1,
                            glob: str = "*.parquet") -> None:
     """One incremental run: reads only files not read before, in bites of at
-    most ``max_files_per_trigger`` files, and appends each new record once."""
+    most ``max_files_per_trigger`` files, and appends each new record once.
+
+    ``landing_dir`` may be a glob of folders (``landing/*``) into which new
+    arrivals land as files."""
     scan_run(spark, landing_dir, "payment_records", target, checkpoint, glob=glob,
              max_files_per_trigger=max_files_per_trigger, distinct=True)
