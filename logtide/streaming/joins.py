@@ -1,11 +1,12 @@
 """Stream-stream interval joins with bounded state.
 
-Both inputs carry a 24-hour watermark (the largest event time seen on either
-input, minus the retention), so join state is evicted once no record that is
-not late can still match, and a late record is ignored entirely.  Settled
-unmatched rows are emitted when the watermark closes their window; to close
-every window at the end of the input, the job lands an end-of-input marker
-in its control folder and runs once more.
+A first stage drops late records exactly (:mod:`logtide.streaming.lateness`).
+The join stage then carries a 24-hour watermark on both inputs (the largest
+event time seen on either input, minus the retention), so join state is
+evicted once no record that is not late can still match.  Settled unmatched
+rows are emitted when the watermark closes their window; to close every
+window at the end of the input, the job lands an end-of-input marker in its
+control folder and runs both stages once more.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from logtide.functions.labels import (MISSING_CLICK, MISSING_IMPRESSION, MISSING_STAGE,
                                       join_status_label)
 from logtide.plans.payment_sla import REC_ID_COLS, STAGES, last_path
-from logtide.streaming.runner import StreamDirs, new_stream_dirs, run_available, topic_with_control
+from logtide.streaming.lateness import clean_stream, drop_late_run
+from logtide.streaming.runner import StreamDirs, new_stream_dirs, run_available
 
 RETENTION = "24 hours"
 WINDOW_SECONDS = 5
@@ -51,14 +53,26 @@ def _within(t: Column, anchor: Column, seconds: int) -> Column:
 
 # ------------------------------------------------------------- ad status
 
+AD_TOPICS = ["impressions", "clickthroughs"]
+
+
+def _run_stages(spark: SparkSession, base_dir: str, tables: list[str], dirs: StreamDirs,
+                writer, close: bool, marker_table: str, marker: dict, stream_opts: dict) -> None:
+    drop_late_run(spark, base_dir, tables, dirs, **stream_opts)
+    run_available(writer, dirs.checkpoint)
+    if close:
+        dirs.close_input(spark, marker_table, **marker)
+        drop_late_run(spark, base_dir, tables, dirs, **stream_opts)
+        run_available(writer, dirs.checkpoint)
+
+
 def settled_ad_status_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
                           retention: str = RETENTION, close: bool = True, **stream_opts) -> None:
     """Full outer interval join of the impression and click streams, labelled."""
     _use_max_watermark(spark)
     sides = []
     for table, p in (("impressions", "imp"), ("clickthroughs", "click")):
-        recs = _records(topic_with_control(spark, base_dir, table, dirs, **stream_opts),
-                        "ad_key", "status", retention)
+        recs = _records(clean_stream(spark, dirs, table), "ad_key", "status", retention)
         sides.append(recs.select(F.col("ad_key").alias(f"{p}_ad_key"),
                                  F.col("rec_id").alias(f"{p}_rec_id"),
                                  F.col("ts").alias(f"{p}_ts"),
@@ -71,10 +85,7 @@ def settled_ad_status_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
                         join_status_label([F.col("imp_status"), F.col("click_status")],
                                           [MISSING_IMPRESSION, MISSING_CLICK]).alias("status"))
     writer = out.writeStream.format("parquet").option("path", dirs.sink)
-    run_available(writer, dirs.checkpoint)
-    if close:
-        dirs.close_input(spark, "impressions")
-        run_available(writer, dirs.checkpoint)
+    _run_stages(spark, base_dir, AD_TOPICS, dirs, writer, close, "impressions", {}, stream_opts)
 
 
 def ad_status_settled_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,7 +107,7 @@ def payment_paths_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
     -w .. i*w of the request), which is what lets the state be evicted.
     """
     _use_max_watermark(spark)
-    stream = topic_with_control(spark, base_dir, "stage_events", dirs, **stream_opts)
+    stream = clean_stream(spark, dirs, "stage_events")
     sides = []
     for topic, p, _ in STAGES:
         recs = _records(stream.where(F.col("topic") == topic), "pay_key", "payload", retention)
@@ -121,10 +132,8 @@ def payment_paths_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
                                         [MISSING_STAGE] * len(STAGES)).alias("path"),
                       *REC_ID_COLS)
     writer = out.writeStream.format("parquet").option("path", dirs.sink)
-    run_available(writer, dirs.checkpoint)
-    if close:
-        dirs.close_input(spark, "stage_events", topic=STAGES[0][0])
-        run_available(writer, dirs.checkpoint)
+    _run_stages(spark, base_dir, ["stage_events"], dirs, writer, close, "stage_events",
+                {"topic": STAGES[0][0]}, stream_opts)
 
 
 def payment_sla_stream(spark: SparkSession, base_dir: str) -> DataFrame:
