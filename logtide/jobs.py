@@ -49,7 +49,7 @@ JOBS: dict[str, Job] = {
         regions_stream.user_region_table_stream,
         regions_stream.coalesced_region_updates_stream,
         records.payment_json_ingest_stream, records.order_enrichment_stream,
-        joins.ad_status_settled_stream, joins.payment_sla_stream,
+        joins.ad_status_stream, joins.ad_status_settled_stream, joins.payment_sla_stream,
     ]
 }
 

@@ -143,3 +143,107 @@ def payment_sla_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = spark.read.schema("pay_key string, path string, " + ", ".join(
         f"{c} long" for c in REC_ID_COLS)).parquet(dirs.sink)
     return last_path(rows)
+
+
+# ------------------------------------------------------ eager ad status
+
+EAGER_OUT = "ad_key string, imp_rec_id long, click_rec_id long, status string, emit_rec_id long"
+EAGER_STATE = "buffer string"
+BUCKET_SECONDS = 900
+HASH_PARTS = 4
+
+
+def _eager_group(window_us: int, bucket_us: int):
+    """State function of one (time bucket, ad-hash part) group; see
+    :func:`eager_ad_status_run`."""
+    import json
+
+    import pandas as pd
+
+    def step(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        bucket = int(key[0])
+        buffer = json.loads(state.get[0]) if state.exists else {}
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(["rec_id", "side"])
+        out = []
+        for ad_key, side, rec_id, ts_us, status, home in rows[
+                ["ad_key", "side", "rec_id", "ts_us", "status", "home"]].itertuples(index=False):
+            rec_id, ts_us, side = int(rec_id), int(ts_us), int(side)
+            seen = buffer.setdefault(ad_key, [])
+            if home:
+                matches = [b for b in seen if b[0] != side and abs(b[2] - ts_us) <= window_us]
+                for b in matches:
+                    imp, clk = ((rec_id, status), (b[1], b[3])) if side == 0 else \
+                        ((b[1], b[3]), (rec_id, status))
+                    out.append((ad_key, imp[0], clk[0], f"{imp[1]}/{clk[1]}", rec_id))
+                if not matches:
+                    if side == 0:
+                        out.append((ad_key, rec_id, None, f"{status}/{MISSING_CLICK}", rec_id))
+                    else:
+                        out.append((ad_key, None, rec_id, f"{MISSING_IMPRESSION}/{status}", rec_id))
+            seen.append([side, rec_id, ts_us, status])
+        state.update((json.dumps(buffer),))
+        closes_ms = ((bucket + 1) * bucket_us + window_us) // 1000 + 1
+        state.setTimeoutTimestamp(int(max(closes_ms, state.getCurrentWatermarkMs() + 1)))
+        if out:
+            yield pd.DataFrame(out, columns=["ad_key", "imp_rec_id", "click_rec_id",
+                                             "status", "emit_rec_id"]).astype(
+                {"imp_rec_id": "Int64", "click_rec_id": "Int64"})
+    return step
+
+
+def eager_ad_status_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
+                        retention: str = RETENTION, bucket_seconds: int = BUCKET_SECONDS,
+                        hash_parts: int = HASH_PARTS, **stream_opts) -> None:
+    """The live ad-status feed on the two streams, with bounded, skew-split state.
+
+    Records are grouped by time bucket and a hash part of the ad key, so a hot
+    ad is split across time buckets and quiet ads share groups.  Each record
+    is processed in its home bucket and also buffered, as a look-up copy only,
+    in a neighbouring bucket when it lies within the window of the boundary,
+    so every earlier record that can match a record is in that record's home
+    group.  A group processes its new records in arrival order: a record
+    emits one pair per buffered matching record of the other side (same ad),
+    or, with none, its provisional row.  A group's state is dropped once the
+    watermark has passed its bucket plus the window, after which no record
+    that is not late can land in it.  ``bucket_seconds`` and ``hash_parts``
+    size the groups: raise ``hash_parts`` as the event rate grows.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    from logtide.session import ship_package
+
+    ship_package(spark)
+    _use_max_watermark(spark)
+    window_us, bucket_us = WINDOW_SECONDS * 1_000_000, bucket_seconds * 1_000_000
+    sides = []
+    for side, table in enumerate(AD_TOPICS):
+        recs = _records(clean_stream(spark, dirs, table), "ad_key", "status", retention)
+        sides.append(recs.select("ad_key", F.lit(side).alias("side"), "rec_id", "ts",
+                                 F.unix_micros("ts").alias("ts_us"), "status"))
+    events = sides[0].unionByName(sides[1])
+    home = F.floor(F.col("ts_us") / F.lit(bucket_us)).cast("long")
+    offset = F.col("ts_us") - home * F.lit(bucket_us)
+    copies = F.filter(F.array(
+        F.struct(home.alias("bucket"), F.lit(True).alias("home")),
+        F.when(offset <= window_us, F.struct((home - 1).alias("bucket"), F.lit(False).alias("home"))),
+        F.when(F.lit(bucket_us) - offset <= window_us,
+               F.struct((home + 1).alias("bucket"), F.lit(False).alias("home")))),
+        lambda c: c.isNotNull())
+    spread = events.withColumn("_c", F.explode(copies)).select(
+        "_c.bucket", F.pmod(F.xxhash64("ad_key"), F.lit(hash_parts)).alias("part"),
+        "ad_key", "side", "rec_id", "ts", "ts_us", "status", "_c.home")
+    feed = spread.groupBy("bucket", "part").applyInPandasWithState(
+        _eager_group(window_us, bucket_us), EAGER_OUT, EAGER_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout)
+    writer = feed.writeStream.format("parquet").option("path", dirs.sink)
+    drop_late_run(spark, base_dir, AD_TOPICS, dirs, **stream_opts)
+    run_available(writer, dirs.checkpoint)
+
+
+def ad_status_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row the streaming eager ad-status feed emitted, read back."""
+    dirs = new_stream_dirs(spark, "ad-eager")
+    eager_ad_status_run(spark, base_dir, dirs)
+    return spark.read.schema(EAGER_OUT).parquet(dirs.sink)
