@@ -28,12 +28,13 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     """Stream the files of table ``name`` landing in ``base_dir``.
 
     ``glob`` selects the files of this topic inside a shared folder; it
-    defaults to ``<name>.parquet``.  Pass ``glob="*.parquet"`` when
-    ``base_dir`` is a folder holding only this topic's part files.
+    defaults to ``<name>.parquet`` and may name the table as ``{table}``
+    (``"{table}-*.parquet"``).  Pass ``glob="*.parquet"`` when ``base_dir``
+    is a folder holding only this topic's part files.
     ``max_files_per_trigger`` bounds each micro-batch.
     """
     reader = (spark.readStream.schema(schema_of(name))
-              .option("pathGlobFilter", glob or f"{name}.parquet"))
+              .option("pathGlobFilter", (glob or "{table}.parquet").format(table=name)))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(base_dir.rstrip("/"))
