@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, functions as F
 def distinct_records(df: DataFrame, id_col: str = "rec_id") -> DataFrame:
     """One row per record: rows sharing ``id_col`` are redelivered copies.
 
-    Copies are identical, so keeping any one is exact.  The shuffle is on
-    the near-unique record id and cannot skew.
+    Copies are identical in every column, so a plain ``distinct`` is exact;
+    it runs as a hash aggregate with map-side partial de-duplication (a
+    ``dropDuplicates`` on the id alone would carry the other columns in
+    sort-based aggregation buffers).  The shuffle hashes whole records, which
+    are near-unique, so it cannot skew.  ``id_col`` names the identity the
+    caller relies on.
     """
-    return df.dropDuplicates([id_col])
+    if id_col not in df.columns:
+        raise ValueError(f"no record id column {id_col!r}")
+    return df.distinct()
 
 
 def keyed_records(df: DataFrame, key_cols: list[str], id_col: str = "rec_id",

@@ -36,15 +36,21 @@ def range_bucket(df: DataFrame, order_col: str,
 
 
 def keyed_running_sum(df: DataFrame, keys: list[str], order_cols: list[str],
-                      value_col: str, bucket: Column, out_col: str) -> DataFrame:
+                      value_col: str, bucket: Column, out_col: str,
+                      distinct_rows: bool = False) -> DataFrame:
     """Adds ``out_col``: the sum of ``value_col`` over rows of the same key up to
     and including this one, in ``order_cols`` order.
 
     ``bucket`` must be non-decreasing in the order (see :func:`range_bucket`).
-    Keys must not be NULL; order values must be unique within a key.
+    Keys must not be NULL; order values must be unique within a key.  With
+    ``distinct_rows`` identical rows (redelivered copies) count once; they
+    share key and bucket, so they are removed inside the one shuffle the
+    scan needs anyway.
     """
     b = "_scan_bucket"
     data = df.withColumn(b, bucket)
+    if distinct_rows:
+        data = data.repartition(*keys, b).distinct()
     w_local = (Window.partitionBy(*keys, b).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = data.withColumn("_local_sum", F.sum(value_col).over(w_local))

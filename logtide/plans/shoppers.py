@@ -72,8 +72,10 @@ def order_enrichment_of(orders: DataFrame, shoppers: DataFrame, catalog: DataFra
     cur = current_shoppers_of(shoppers).select(
         "shopper_id", *[F.col(f"profile.{c}").alias(c) for c in ("display_name", "city", "tier")])
     products = catalog.select("product_id", "title", "category", "unit_price")
-    facts = distinct_records(orders, "order_id").where(
-        F.col("shopper_id").isNotNull() & F.col("product_id").isNotNull())
+    # Copies of an order are identical, so the NULL-id filter may run first and
+    # reach the scan.
+    facts = distinct_records(orders.where(
+        F.col("shopper_id").isNotNull() & F.col("product_id").isNotNull()), "order_id")
     with_product = join_dimension(facts, products, "product_id", "inner", catalog_broadcast_rows)
     enriched = with_product.join(cur, "shopper_id", "inner")
     return enriched.select("order_id", "ordered_at", "shopper_id", "product_id", "quantity",

@@ -25,9 +25,12 @@ def running_count_of(feed: DataFrame, keys: list[str],
     Skew-safe: a word holding a large share of the feed is counted in many
     rec_id ranges in parallel and stitched with per-range offsets.
     """
-    recs = keyed_records(feed, ["word"]).withColumn("_one", F.lit(1))
+    recs = (feed.where(F.col("word").isNotNull())
+            .select("rec_id", *[k for k in keys if k != "word"], "word")
+            .withColumn("_one", F.lit(1)))
     bucket = range_bucket(recs, "rec_id", rows_per_bucket)
-    counted = keyed_running_sum(recs, keys, ["rec_id"], "_one", bucket, "running_count")
+    counted = keyed_running_sum(recs, keys, ["rec_id"], "_one", bucket, "running_count",
+                                distinct_rows=True)
     return counted.drop("_one")
 
 
