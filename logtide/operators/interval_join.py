@@ -35,29 +35,42 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
 
     ``how`` is ``inner``, ``left`` (every left row, right side NULL when it
     has no match) or ``full`` (also every unmatched right row, left side
-    NULL); ``full`` needs ``right_id``, a column identifying right rows.
+    NULL).  ``right_id`` is accepted for callers that name the right rows'
+    identity; the full join does not need it.
     Column names of the two sides must not clash.  NULL keys never match.
     """
     within_us = int(round(within_seconds * 1_000_000))
     width = int(round((bucket_seconds or within_seconds) * 1_000_000)) or 1
     if how == "full":
-        if right_id is None:
-            raise ValueError("a full interval join needs right_id")
+        # Every left row with its matches (or alone), plus the right rows that
+        # match nothing.  The second part is its own bucketed anti-join with
+        # the roles swapped (right rows in one bucket, left keys and times
+        # copied), so neither part has to be computed twice.
         matched = interval_join(left, right, left_key, right_key, left_time,
                                 right_time, within_seconds, "left",
                                 bucket_seconds=bucket_seconds)
-        hit = matched.where(F.col(right_id).isNotNull()).select(right_id)
-        lonely = right.join(hit, right_id, "left_anti")
+        probe = left.select(F.col(left_key).alias("_ij_pkey"), F.col(left_time).alias("_ij_pts"))
+        lonely = _bucketed(right, probe, right_key, "_ij_pkey", right_time, "_ij_pts",
+                           within_us, width, "left_anti")
         return matched.unionByName(lonely, allowMissingColumns=True)
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported interval join type {how!r}")
+    return _bucketed(left, right, left_key, right_key, left_time, right_time,
+                     within_us, width, how)
 
-    lb = left.withColumn(_LB, _floor_div(_micros(left_time), width))
-    r_us = _micros(right_time)
-    rb = right.withColumn(
+
+def _bucketed(single: DataFrame, copied: DataFrame, single_key: str, copied_key: str,
+              single_time: str, copied_time: str, within_us: int, width: int,
+              how: str) -> DataFrame:
+    """``single`` rows sit in the bucket of their time; ``copied`` rows go to every
+    bucket their ±within range touches; ``how`` keeps ``single`` rows whole."""
+    lb = single.withColumn(_LB, _floor_div(_micros(single_time), width))
+    r_us = _micros(copied_time)
+    rb = copied.withColumn(
         _RB, F.explode(F.sequence(_floor_div(r_us - F.lit(within_us), width),
                                   _floor_div(r_us + F.lit(within_us), width))))
-    cond = ((lb[left_key] == rb[right_key]) & (lb[_LB] == rb[_RB])
-            & (F.abs(F.unix_micros(rb[right_time]) - F.unix_micros(lb[left_time]))
+    cond = ((lb[single_key] == rb[copied_key]) & (lb[_LB] == rb[_RB])
+            & (F.abs(F.unix_micros(rb[copied_time]) - F.unix_micros(lb[single_time]))
                <= F.lit(within_us)))
-    return lb.join(rb, cond, how).drop(_LB, _RB)
+    joined = lb.join(rb, cond, how)
+    return joined.drop(_LB, _RB) if how != "left_anti" else joined.drop(_LB)

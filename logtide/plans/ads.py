@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from logtide.functions.labels import MISSING_CLICK, MISSING_IMPRESSION, join_status_label
 from logtide.operators.interval_join import interval_join
 from logtide.operators.records import keyed_records
+from logtide.session import work_root
 from logtide.sources.topics import read_table
 
 WINDOW_SECONDS = 5.0
@@ -103,7 +104,12 @@ def eager_feed_from_joined(full: DataFrame) -> DataFrame:
 
 def ad_status_feed_of(impressions: DataFrame, clicks: DataFrame,
                       within_seconds: float = WINDOW_SECONDS) -> DataFrame:
-    return eager_feed_from_joined(joined_of(impressions, clicks, "full", within_seconds))
+    """The live feed.  The full join feeds three derived parts, so it is
+    written once to the checkpoint folder instead of being recomputed (and
+    its inputs re-read) for each part."""
+    full = joined_of(impressions, clicks, "full", within_seconds)
+    work_root(full.sparkSession)
+    return eager_feed_from_joined(full.checkpoint(eager=True))
 
 
 def latest_status_of(feed: DataFrame) -> DataFrame:
