@@ -39,7 +39,7 @@ JOBS: dict[str, Job] = {
         shoppers.shopper_profile_changes, shoppers.shoppers_per_city,
         payment_records.payment_json_export, payment_records.payment_json_ingest,
         payment_records.payment_publish_readback, payment_records.raw_records_typed,
-        payment_records.key_routed_write,
+        payment_records.key_routed_write, payment_records.text_record_sequence,
         topics.impressions_stream_scan, topics.impressions_dedup_stream,
         topics.topic_backfill_typed,
         words_stream.running_word_count_stream, words_stream.word_totals_stream,

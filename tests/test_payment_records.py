@@ -203,3 +203,11 @@ def test_fanout_matches_unicode_case_mapping(spark, sf_small):
     for rec_id, w in feed.items():
         assert got[("upper", rec_id)] == (None if w is None else w.upper())
         assert got[("lower", rec_id)] == (None if w is None else w.lower())
+
+
+def test_text_records_are_rejected_as_payments(spark, sf_tiny):
+    got = payment_records.text_record_sequence(spark, sf_tiny).collect()
+    n = read_table(spark, sf_tiny, "payment_records").count()
+    assert sorted(r.rec_id for r in got) == list(range(n))
+    assert all(r.value_text == f"RECORD:{r.rec_id}" and r.payment is None and r.rejected
+               for r in got)
