@@ -42,7 +42,7 @@ def publish_records(records: DataFrame, topic_dir: str) -> str:
 def decode_records_of(records: DataFrame) -> DataFrame:
     """rec_id, pay_id, payment and rejected for every distinct raw record."""
     payment, rejected = decode_payment(F.col("rec_value"))
-    return distinct_records(records).select(
+    return distinct_records(records, columns=["rec_key", "rec_value"]).select(
         "rec_id", be_bytes_to_long("rec_key").alias("pay_id"),
         payment.alias("payment"), rejected.alias("rejected"))
 
@@ -67,7 +67,8 @@ def raw_records_typed_of(records: DataFrame) -> DataFrame:
 
 
 def routed_records_of(records: DataFrame, partitions: int = ROUTING_PARTITIONS) -> DataFrame:
-    recs = distinct_records(records).withColumn("pay_id", be_bytes_to_long("rec_key"))
+    recs = (distinct_records(records, columns=["rec_key"])
+            .withColumn("pay_id", be_bytes_to_long("rec_key")))
     return recs.withColumn("route_part", route_partition("pay_id", partitions))
 
 

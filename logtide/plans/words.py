@@ -50,13 +50,16 @@ def running_word_count_per_partition_of(feed: DataFrame,
 
 def word_totals_of(feed: DataFrame) -> DataFrame:
     """Final count per word (partial aggregation absorbs hot words)."""
-    return (keyed_records(feed, ["word"]).groupBy("word")
+    return (keyed_records(feed, ["word"], columns=["word"]).groupBy("word")
             .agg(F.count(F.lit(1)).alias("total")))
 
 
 def fanout_branches_of(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(upper, lower) branches: every record, NULL words included."""
-    recs = distinct_records(feed)
+    return _branches(distinct_records(feed, columns=["word"]))
+
+
+def _branches(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
     upper = recs.select(F.lit("upper").alias("branch"), "rec_id",
                         upper_case("word").alias("value"))
     lower = recs.select(F.lit("lower").alias("branch"), "rec_id",
@@ -72,15 +75,16 @@ def fanout_to_sinks(feed: DataFrame, upper_path: str, lower_path: str) -> None:
     overwrites its own folder, so a retried run leaves both unchanged.
     """
     work_root(feed.sparkSession)
-    recs = distinct_records(feed).checkpoint(eager=True)
-    upper, lower = fanout_branches_of(recs)
+    recs = distinct_records(feed, columns=["word"]).checkpoint(eager=True)
+    upper, lower = _branches(recs)
     write_table(upper, upper_path)
     write_table(lower, lower_path)
 
 
 def word_records_to_raw_of(feed: DataFrame) -> DataFrame:
     """Raw message-log form: 8-byte big-endian key and UTF-8 value bytes."""
-    return distinct_records(feed).select(long_to_be_bytes("rec_id").alias("rec_key"),
+    return distinct_records(feed, columns=["word"]).select(
+        long_to_be_bytes("rec_id").alias("rec_key"),
                                          text_to_utf8("word").alias("rec_value"))
 
 
