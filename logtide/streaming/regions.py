@@ -29,27 +29,36 @@ USER_STATE = "region string, last_rec_id long"
 
 def _user_changes(key: tuple, batches: Iterator[pd.DataFrame],
                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Applies one user's new records in rec_id order and emits the changes."""
+    """Applies one user's new records in rec_id order and emits the changes.
+
+    A user's records in one batch are few, so plain Python over the column
+    arrays is cheaper here than whole-frame pandas operations."""
     current, last = state.get if state.exists else (None, None)
-    recs = pd.concat(list(batches), ignore_index=True)
-    recs = recs.drop_duplicates("rec_id").sort_values("rec_id")
+    frames = list(batches)
+    recs = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    ids = recs["rec_id"].to_numpy()
+    order = ids.argsort(kind="stable")
+    regions_ = recs["region"].to_numpy(dtype=object)
+    stamps = recs["ts"].to_numpy()
+    out_ids, out_ts, out_old, out_new = [], [], [], []
+    for i in order:
+        rec_id = int(ids[i])
+        if last is not None and rec_id <= last:
+            continue                      # a copy, or a record applied before
+        new = regions_[i]
+        new = None if new is None or new != new else new
+        if new != current:
+            out_ids.append(rec_id)
+            out_ts.append(stamps[i])
+            out_old.append(current)
+            out_new.append(new)
+            current = new
+        last = rec_id
     if last is not None:
-        recs = recs[recs["rec_id"] > last]
-    if not len(recs):
-        return
-    new = recs["region"].astype(object).where(recs["region"].notna(), None)
-    old = new.shift(1).astype(object)
-    old.iloc[0] = current
-    old = old.where(old.notna(), None)
-    same = (old == new) | (old.isna() & new.isna())
-    state.update((new.iloc[-1], int(recs["rec_id"].iloc[-1])))
-    changed = ~same.to_numpy()
-    if changed.any():
-        yield pd.DataFrame({"user_name": key[0],
-                            "rec_id": recs["rec_id"].to_numpy()[changed],
-                            "ts": recs["ts"].to_numpy()[changed],
-                            "old_region": old.to_numpy()[changed],
-                            "new_region": new.to_numpy()[changed]})
+        state.update((current, last))
+    if out_ids:
+        yield pd.DataFrame({"user_name": [key[0]] * len(out_ids), "rec_id": out_ids,
+                            "ts": out_ts, "old_region": out_old, "new_region": out_new})
 
 
 def change_stream(spark: SparkSession, source_dir: str, glob: str | None = None,

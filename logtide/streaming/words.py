@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -24,14 +25,13 @@ def _count_words(key: tuple, batches: Iterator[pd.DataFrame],
     """Counts one word's new records in rec_id order.  Records at or below the
     last counted rec_id (copies, replays) are neither counted nor emitted."""
     count, last = state.get if state.exists else (0, None)
-    recs = pd.concat(list(batches), ignore_index=True)
-    recs = recs.drop_duplicates("rec_id").sort_values("rec_id")
+    ids = np.unique(np.concatenate([b["rec_id"].to_numpy() for b in batches]))
     if last is not None:
-        recs = recs[recs["rec_id"] > last]
-    if len(recs):
-        running = count + pd.RangeIndex(1, len(recs) + 1).to_numpy()
-        state.update((int(running[-1]), int(recs["rec_id"].iloc[-1])))
-        yield pd.DataFrame({"rec_id": recs["rec_id"].to_numpy(), "word": key[0],
+        ids = ids[ids > last]
+    if len(ids):
+        running = count + np.arange(1, len(ids) + 1, dtype=np.int64)
+        state.update((int(running[-1]), int(ids[-1])))
+        yield pd.DataFrame({"rec_id": ids, "word": [key[0]] * len(ids),
                             "running_count": running})
 
 
