@@ -35,7 +35,7 @@ JOBS: dict[str, Job] = {
         payment_sla.stage_topics_ingest,
         words.running_word_count, words.running_word_count_per_partition, words.word_totals,
         words.fanout_case_copies, words.word_records_to_raw,
-        shoppers.order_enrichment, shoppers.shopper_key_lookup, shoppers.shopper_current_table,
+        shoppers.order_enrichment, shoppers.order_enrichment_as_of, shoppers.shopper_key_lookup, shoppers.shopper_current_table,
         shoppers.shopper_profile_changes, shoppers.shoppers_per_city,
         payment_records.payment_json_export, payment_records.payment_json_ingest,
         payment_records.payment_publish_readback, payment_records.raw_records_typed,

@@ -87,3 +87,34 @@ def keyed_lag(df: DataFrame, keys: list[str], order_cols: list[str],
     return (out.withColumn(out_col, F.when(F.col("_first"), F.col("_carry"))
                            .otherwise(F.col("_prev")))
             .drop("_prev", "_first", "_carry", b))
+
+
+def keyed_fill_forward(df: DataFrame, keys: list[str], order_cols: list[str],
+                       value_col: str, bucket: Column, out_col: str) -> DataFrame:
+    """Adds ``out_col``: the last non-NULL ``value_col`` of the same key at or
+    before this row, in ``order_cols`` order (an as-of lookup).
+
+    Rows that only look up carry a NULL ``value_col``; rows that set a value
+    carry it (wrap a value that may itself be NULL, such as a delete, in a
+    struct).  Each (key, bucket) is filled in its own task and seeded with the
+    last value of the key's earlier buckets.  Keys must not be NULL.
+    """
+    b = "_scan_bucket"
+    data = df.withColumn(b, bucket)
+    w_local = (Window.partitionBy(*keys, b).orderBy(*order_cols)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = data.withColumn("_fill", F.last(value_col, ignorenulls=True).over(w_local))
+    last = (data.where(F.col(value_col).isNotNull()).groupBy(*keys, b)
+            .agg(F.max(F.struct(*[F.col(c) for c in order_cols],
+                                F.col(value_col).alias("_v"))).alias("_last")))
+    # One summary row per (key, bucket), buckets holding only look-ups
+    # included, so the seed is the last value of any earlier bucket.
+    per_bucket = (data.select(*keys, b).distinct()
+                  .join(last.select(*keys, b, F.col("_last._v").alias("_v")), [*keys, b], "left"))
+    w_prior = (Window.partitionBy(*keys).orderBy(b)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    seeded = per_bucket.select(*keys, b, F.last("_v", ignorenulls=True).over(w_prior)
+                               .alias("_seed"))
+    out = local.join(seeded, [*keys, b], "left")
+    return (out.withColumn(out_col, F.coalesce(F.col("_fill"), F.col("_seed")))
+            .drop("_fill", "_seed", b))

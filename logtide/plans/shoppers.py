@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logtide.operators.dimensions import join_dimension
 from logtide.operators.records import distinct_records
-from logtide.operators.scans import DEFAULT_ROWS_PER_BUCKET, range_bucket
+from logtide.operators.scans import DEFAULT_ROWS_PER_BUCKET, keyed_fill_forward, range_bucket
 from logtide.operators.tables import latest_by_key, snapshot, table_changes
 from logtide.sources.topics import read_table
 
 PROFILE_FIELDS = ["display_name", "email", "city", "tier"]
+PROFILE_DDL = "struct<display_name:string,email:string,city:string,tier:string>"
 # The catalog is documented never to exceed this many rows, so it may be broadcast.
 CATALOG_BROADCAST_ROWS = 1_000_000
 
@@ -161,3 +162,71 @@ WITH ordered AS (
 SELECT shopper_id, updated_at, old_profile, profile AS new_profile FROM ordered
 WHERE old_profile IS DISTINCT FROM profile
 """
+
+
+# ------------------------------------------------------- as-of enrichment
+
+def order_enrichment_as_of_of(orders: DataFrame, shoppers: DataFrame, catalog: DataFrame,
+                              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                              catalog_broadcast_rows: int = CATALOG_BROADCAST_ROWS) -> DataFrame:
+    """Orders with the shopper profile that was current when each order was
+    placed (the latest version with ``updated_at`` at or before ``ordered_at``,
+    ties to the greatest profile), and the product.  Inner joins: an order
+    whose shopper had no live profile then, or whose product is unknown, is
+    dropped.
+
+    Orders and versions are merged into one time line per shopper and the
+    profile is filled forward, split by time range so a very active shopper
+    is filled in parallel; no order is paired with more than its one version.
+    """
+    facts = distinct_records(orders.where(
+        F.col("shopper_id").isNotNull() & F.col("product_id").isNotNull()), "order_id")
+    order_cols = facts.columns
+    versions = shoppers.where(F.col("shopper_id").isNotNull()).select(
+        "shopper_id", F.col("updated_at").alias("_t"), F.lit(0).alias("_kind"),
+        F.struct(F.col("profile").alias("p")).alias("_version"), "profile")
+    lookups = facts.select(
+        "shopper_id", F.col("ordered_at").alias("_t"), F.lit(1).alias("_kind"),
+        F.lit(None).cast("struct<p:" + PROFILE_DDL + ">").alias("_version"),
+        F.lit(None).cast(PROFILE_DDL).alias("profile"), "order_id")
+    line = versions.unionByName(lookups, allowMissingColumns=True).withColumn(
+        "_us", F.unix_micros("_t"))
+    bucket = range_bucket(line, "_us", rows_per_bucket)
+    filled = keyed_fill_forward(line, ["shopper_id"], ["_t", "_kind", "profile", "order_id"],
+                                "_version", bucket, "_as_of")
+    at_order = filled.where(F.col("_kind") == 1).select(
+        "order_id", F.col("_as_of.p").alias("_p"))
+    live = at_order.where(F.col("_p").isNotNull())
+    products = catalog.select("product_id", "title", "category", "unit_price")
+    enriched = (join_dimension(facts, products, "product_id", "inner", catalog_broadcast_rows)
+                .join(live, "order_id", "inner"))
+    return enriched.select(*order_cols, *[F.col(f"_p.{c}").alias(c)
+                                          for c in ("display_name", "city", "tier")],
+                           "title", "category", "unit_price").select(
+        "order_id", "ordered_at", "shopper_id", "product_id", "quantity", "order_status",
+        "display_name", "city", "tier", "title", "category", "unit_price")
+
+
+def order_enrichment_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders enriched with the shopper profile current when they were placed."""
+    return order_enrichment_as_of_of(read_table(spark, base_dir, "purchase_orders"),
+                                     read_table(spark, base_dir, "shoppers"),
+                                     read_table(spark, base_dir, "catalog"))
+
+
+ORDER_ENRICHMENT_AS_OF_SQL = """
+WITH o AS (SELECT DISTINCT * FROM purchase_orders
+           WHERE shopper_id IS NOT NULL AND product_id IS NOT NULL),
+cand AS (
+  SELECT o.order_id, s.profile,
+         row_number() OVER (PARTITION BY o.order_id ORDER BY s.updated_at DESC,
+           s.profile IS NULL ASC,
+           s.profile.display_name DESC NULLS LAST, s.profile.email DESC NULLS LAST,
+           s.profile.city DESC NULLS LAST, s.profile.tier DESC NULLS LAST) AS rn
+  FROM o JOIN shoppers s ON s.shopper_id = o.shopper_id AND s.updated_at <= o.ordered_at),
+current_then AS (SELECT order_id, profile FROM cand WHERE rn = 1 AND profile IS NOT NULL)
+SELECT o.order_id, o.ordered_at, o.shopper_id, o.product_id, o.quantity, o.order_status,
+       a.profile.display_name AS display_name, a.profile.city AS city, a.profile.tier AS tier,
+       p.title, p.category, p.unit_price
+FROM o JOIN current_then a ON a.order_id = o.order_id JOIN catalog p ON p.product_id = o.product_id
+"""

@@ -32,6 +32,7 @@ CASES = [
     (words.running_word_count_per_partition, words.RUNNING_WORD_COUNT_PER_PARTITION_SQL),
     (words.word_totals, words.WORD_TOTALS_SQL),
     (shoppers.order_enrichment, shoppers.ORDER_ENRICHMENT_SQL),
+    (shoppers.order_enrichment_as_of, shoppers.ORDER_ENRICHMENT_AS_OF_SQL),
     (shoppers.shopper_key_lookup, shoppers.SHOPPER_KEY_LOOKUP_SQL),
     (shoppers.shopper_current_table, shoppers.SHOPPER_CURRENT_TABLE_SQL),
     (shoppers.shopper_profile_changes, shoppers.SHOPPER_PROFILE_CHANGES_SQL),

@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from logtide.operators.scans import keyed_lag, keyed_running_sum, range_bucket
+from logtide.operators.scans import keyed_fill_forward, keyed_lag, keyed_running_sum, range_bucket
 from logtide.plans import regions
 
 T0 = dt.datetime(2026, 11, 1)
@@ -95,3 +95,23 @@ def test_bucketed_scans_equal_plain_scans(spark):
         assert sums[(k, o)] == acc[k]
         assert lags[(k, o)] == prev.get(k)
         prev[k] = s
+
+
+def test_bucketed_fill_forward_equals_plain_scan(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(500):
+        key = "hot" if rnd.random() < 0.5 else f"k{rnd.randint(0, 5)}"
+        sets = rnd.random() < 0.2
+        # a set row carries a struct, possibly around a NULL (a delete)
+        value = (rnd.choice(["x", "y", None]),) if sets else None
+        rows.append((key, i * 2 + 1, value))
+    df = spark.createDataFrame(rows, "k string, o bigint, v struct<p:string>")
+    bucket = range_bucket(df, "o", rows_per_bucket=13)
+    got = {(r.k, r.o): (tuple(r.f) if r.f is not None else None)
+           for r in keyed_fill_forward(df, ["k"], ["o"], "v", bucket, "f").collect()}
+    seen = {}
+    for k, o, v in sorted(rows, key=lambda r: r[1]):
+        if v is not None:
+            seen[k] = v
+        assert got[(k, o)] == seen.get(k)
