@@ -216,3 +216,42 @@ def test_enrichment_stream(spark, sf):
                            max_files_per_trigger=1)
     got = spark.read.parquet(dirs.sink)
     assert rows_of(got) == rows_of(shoppers.order_enrichment(spark, sf))
+
+
+def test_incremental_ingest_stopped_midway(spark, sf):
+    src = _folder("landing-stop")
+    dirs = _stream_dirs()
+    land(sf, "payment_records", src, 6)
+    # a run that is stopped after its first bite ...
+    first = (topics.stream_table(spark, src, "payment_records", "*.parquet", 1)
+             .dropDuplicates(["rec_id"]).writeStream.format("parquet")
+             .option("path", dirs.sink).option("checkpointLocation", dirs.checkpoint)
+             .trigger(processingTime="1 second").start())
+    try:
+        while not first.recentProgress or first.recentProgress[-1]["numInputRows"] == 0:
+            first.awaitTermination(0.5)
+    finally:
+        first.stop()
+    # ... and a rerun that goes on from where it stopped
+    topics.incremental_ingest_run(spark, src, dirs.sink, dirs.checkpoint)
+    got = topics.read_sink(spark, dirs.sink, "payment_records")
+    want = read_table(spark, sf, "payment_records").dropDuplicates(["rec_id"])
+    assert rows_of(got) == rows_of(want)
+
+
+def test_coalesced_updates_on_a_flush_trigger(spark, sf):
+    src = _folder("regions-flush")
+    land(sf, "region_updates", src, 2)
+    dirs = _stream_dirs()
+    query = sregions.coalesced_run(spark, src, dirs.sink, dirs.checkpoint, flush_seconds=1,
+                                   glob="*.parquet")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    flushed = read_batches(spark, dirs.sink, "user_name string, region string, rec_id long")
+    # the last flushed change of each user is the user's last change
+    last = last_per_key(flushed, ["user_name"], ["batch_id", "rec_id"], ["region"])
+    changes = regions.user_region_changelog(spark, sf)
+    want = last_per_key(changes, ["user_name"], ["rec_id"], ["new_region"])
+    assert rows_of(last) == rows_of(want)
