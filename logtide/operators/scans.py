@@ -54,7 +54,9 @@ def keyed_running_sum(df: DataFrame, keys: list[str], order_cols: list[str],
     w_local = (Window.partitionBy(*keys, b).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = data.withColumn("_local_sum", F.sum(value_col).over(w_local))
-    totals = data.groupBy(*keys, b).agg(F.sum(value_col).alias("_bucket_sum"))
+    # Summaries come from the windowed rows, which are already partitioned by
+    # (key, bucket): no second scan and no second shuffle of the data.
+    totals = local.groupBy(*keys, b).agg(F.sum(value_col).alias("_bucket_sum"))
     w_prior = (Window.partitionBy(*keys).orderBy(b)
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = (totals.withColumn("_offset", F.coalesce(F.sum("_bucket_sum").over(w_prior),
@@ -78,7 +80,7 @@ def keyed_lag(df: DataFrame, keys: list[str], order_cols: list[str],
     w_local = Window.partitionBy(*keys, b).orderBy(*order_cols)
     local = (data.withColumn("_prev", F.lag(value_col).over(w_local))
              .withColumn("_first", F.row_number().over(w_local) == 1))
-    last = data.groupBy(*keys, b).agg(
+    last = local.groupBy(*keys, b).agg(
         F.max(F.struct(*[F.col(c) for c in order_cols],
                        F.col(value_col).alias("_v"))).alias("_last"))
     w_b = Window.partitionBy(*keys).orderBy(b)
@@ -104,12 +106,12 @@ def keyed_fill_forward(df: DataFrame, keys: list[str], order_cols: list[str],
     w_local = (Window.partitionBy(*keys, b).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = data.withColumn("_fill", F.last(value_col, ignorenulls=True).over(w_local))
-    last = (data.where(F.col(value_col).isNotNull()).groupBy(*keys, b)
+    last = (local.where(F.col(value_col).isNotNull()).groupBy(*keys, b)
             .agg(F.max(F.struct(*[F.col(c) for c in order_cols],
                                 F.col(value_col).alias("_v"))).alias("_last")))
     # One summary row per (key, bucket), buckets holding only look-ups
     # included, so the seed is the last value of any earlier bucket.
-    per_bucket = (data.select(*keys, b).distinct()
+    per_bucket = (local.select(*keys, b).distinct()
                   .join(last.select(*keys, b, F.col("_last._v").alias("_v")), [*keys, b], "left"))
     w_prior = (Window.partitionBy(*keys).orderBy(b)
                .rowsBetween(Window.unboundedPreceding, -1))
