@@ -46,3 +46,11 @@ def test_running_count_bucketed_equals_plain(spark, sf_tiny):
     fine = words.running_word_count_of(feed, rows_per_bucket=25)
     plain = words.running_word_count_of(feed)
     assert sorted(fine.collect()) == sorted(plain.collect())
+
+
+def test_case_mapping_ignores_the_jvm_locale(spark):
+    from logtide.functions.text import lower_case, upper_case
+    df = spark.createDataFrame([("istanbul ı İ ß",), (None,)], "w string")
+    rows = df.select(upper_case("w").alias("u"), lower_case("w").alias("l")).collect()
+    assert rows[0].u == "istanbul ı İ ß".upper() and rows[0].l == "istanbul ı İ ß".lower()
+    assert rows[1].u is None and rows[1].l is None
