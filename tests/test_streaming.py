@@ -32,7 +32,8 @@ def land(src_dir: str, table: str, dest: str, parts: int, only: range | None = N
         pq.write_table(t.slice(lo, hi - lo), os.path.join(dest, f"{table}-{i:03d}.parquet"))
 
 
-def land_together(src_dir: str, tables: list[str], dest: str, parts: int) -> None:
+def land_together(src_dir: str, tables: list[str], dest: str, parts: int,
+                  only: range | None = None) -> None:
     """Writes several topics that share one arrival clock as ``parts`` arrivals:
     arrival i holds every table's records of the i-th rec_id range, so the
     files of one arrival land before any record that arrived later."""
@@ -41,7 +42,7 @@ def land_together(src_dir: str, tables: list[str], dest: str, parts: int) -> Non
     ids = sorted({v for d in data.values() for v in d.column("rec_id").to_pylist()})
     cuts = [ids[len(ids) * i // parts] for i in range(1, parts)]
     bounds = [None, *cuts, None]
-    for i in range(parts):
+    for i in (only if only is not None else range(parts)):
         for t, d in data.items():
             keep = pc.greater_equal(d.column("rec_id"), bounds[i]) if bounds[i] else None
             if bounds[i + 1] is not None:
@@ -255,3 +256,19 @@ def test_coalesced_updates_on_a_flush_trigger(spark, sf):
     changes = regions.user_region_changelog(spark, sf)
     want = last_per_key(changes, ["user_name"], ["rec_id"], ["new_region"])
     assert rows_of(last) == rows_of(want)
+
+
+def test_settled_join_resumes_across_runs(spark, sf):
+    src = _folder("ads-restart")
+    tables = ["impressions", "clickthroughs"]
+    dirs = _stream_dirs()
+    opts = dict(glob="{table}-*.parquet", max_files_per_trigger=2)
+    land_together(sf, tables, src, 3, only=range(2))
+    joins.settled_ad_status_run(spark, src, dirs, close=False, **opts)
+    land_together(sf, tables, src, 3, only=range(2, 3))
+    joins.settled_ad_status_run(spark, src, dirs, close=True, **opts)
+    got = spark.read.schema("ad_key string, imp_rec_id long, click_rec_id long, "
+                            "status string").parquet(dirs.sink)
+    clean = _ad_inputs(spark, sf)
+    assert rows_of(got) == rows_of(ads.ad_status_settled_of(clean["impressions"],
+                                                            clean["clickthroughs"]))
