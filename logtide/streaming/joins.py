@@ -19,7 +19,7 @@ from logtide.plans.payment_sla import REC_ID_COLS, STAGES, last_path
 from logtide.streaming.lateness import clean_stream, drop_late_run
 from logtide.streaming.runner import StreamDirs, new_stream_dirs, run_available
 
-RETENTION = "24 hours"
+RETENTION_SECONDS = 24 * 3600
 WINDOW_SECONDS = 5
 
 
@@ -33,11 +33,11 @@ def _kept(*cols: str) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def _records(stream: DataFrame, key: str, value: str, retention: str) -> DataFrame:
+def _records(stream: DataFrame, key: str, value: str, retention_seconds: int) -> DataFrame:
     """Watermarked, de-duplicated records with a key and a value.  Copies share
     rec_id and ts, so keying the de-duplication by both is exact while its state
     is bounded by the watermark."""
-    return (stream.withWatermark("ts", retention)
+    return (stream.withWatermark("ts", f"{retention_seconds} seconds")
             .dropDuplicates(["rec_id", "ts"])
             .where(_kept(key, value)))
 
@@ -57,22 +57,25 @@ AD_TOPICS = ["impressions", "clickthroughs"]
 
 
 def _run_stages(spark: SparkSession, base_dir: str, tables: list[str], dirs: StreamDirs,
-                writer, close: bool, marker_table: str, marker: dict, stream_opts: dict) -> None:
-    drop_late_run(spark, base_dir, tables, dirs, **stream_opts)
+                writer, close: bool, marker_table: str, marker: dict,
+                retention_seconds: int, stream_opts: dict) -> None:
+    drop_late_run(spark, base_dir, tables, dirs, retention_seconds, **stream_opts)
     run_available(writer, dirs.checkpoint)
     if close:
         dirs.close_input(spark, marker_table, **marker)
-        drop_late_run(spark, base_dir, tables, dirs, **stream_opts)
+        drop_late_run(spark, base_dir, tables, dirs, retention_seconds, **stream_opts)
         run_available(writer, dirs.checkpoint)
 
 
 def settled_ad_status_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
-                          retention: str = RETENTION, close: bool = True, **stream_opts) -> None:
+                          retention_seconds: int = RETENTION_SECONDS, close: bool = True,
+                          **stream_opts) -> None:
     """Full outer interval join of the impression and click streams, labelled."""
     _use_max_watermark(spark)
     sides = []
     for table, p in (("impressions", "imp"), ("clickthroughs", "click")):
-        recs = _records(clean_stream(spark, dirs, table), "ad_key", "status", retention)
+        recs = _records(clean_stream(spark, dirs, table), "ad_key", "status",
+                        retention_seconds)
         sides.append(recs.select(F.col("ad_key").alias(f"{p}_ad_key"),
                                  F.col("rec_id").alias(f"{p}_rec_id"),
                                  F.col("ts").alias(f"{p}_ts"),
@@ -85,7 +88,8 @@ def settled_ad_status_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
                         join_status_label([F.col("imp_status"), F.col("click_status")],
                                           [MISSING_IMPRESSION, MISSING_CLICK]).alias("status"))
     writer = out.writeStream.format("parquet").option("path", dirs.sink)
-    _run_stages(spark, base_dir, AD_TOPICS, dirs, writer, close, "impressions", {}, stream_opts)
+    _run_stages(spark, base_dir, AD_TOPICS, dirs, writer, close, "impressions", {},
+                retention_seconds, stream_opts)
 
 
 def ad_status_settled_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,7 +103,8 @@ def ad_status_settled_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # ----------------------------------------------------------- payment SLA
 
 def payment_paths_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
-                      retention: str = RETENTION, close: bool = True, **stream_opts) -> None:
+                      retention_seconds: int = RETENTION_SECONDS, close: bool = True,
+                      **stream_opts) -> None:
     """Chained left interval joins of the five stage streams (moving anchor).
 
     The anchor is carried as microseconds; next to the anchor condition each
@@ -110,7 +115,8 @@ def payment_paths_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
     stream = clean_stream(spark, dirs, "stage_events")
     sides = []
     for topic, p, _ in STAGES:
-        recs = _records(stream.where(F.col("topic") == topic), "pay_key", "payload", retention)
+        recs = _records(stream.where(F.col("topic") == topic), "pay_key", "payload",
+                        retention_seconds)
         sides.append(recs.select(F.col("pay_key").alias(f"{p}_key"),
                                  F.col("rec_id").alias(f"{p}_rec_id"),
                                  F.col("ts").alias(f"{p}_ts"),
@@ -133,7 +139,7 @@ def payment_paths_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
                       *REC_ID_COLS)
     writer = out.writeStream.format("parquet").option("path", dirs.sink)
     _run_stages(spark, base_dir, ["stage_events"], dirs, writer, close, "stage_events",
-                {"topic": STAGES[0][0]}, stream_opts)
+                {"topic": STAGES[0][0]}, retention_seconds, stream_opts)
 
 
 def payment_sla_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,7 +201,8 @@ def _eager_group(window_us: int, bucket_us: int):
 
 
 def eager_ad_status_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
-                        retention: str = RETENTION, bucket_seconds: int = BUCKET_SECONDS,
+                        retention_seconds: int = RETENTION_SECONDS,
+                        bucket_seconds: int = BUCKET_SECONDS,
                         hash_parts: int = HASH_PARTS, **stream_opts) -> None:
     """The live ad-status feed on the two streams, with bounded, skew-split state.
 
@@ -219,7 +226,8 @@ def eager_ad_status_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
     window_us, bucket_us = WINDOW_SECONDS * 1_000_000, bucket_seconds * 1_000_000
     sides = []
     for side, table in enumerate(AD_TOPICS):
-        recs = _records(clean_stream(spark, dirs, table), "ad_key", "status", retention)
+        recs = _records(clean_stream(spark, dirs, table), "ad_key", "status",
+                        retention_seconds)
         sides.append(recs.select("ad_key", F.lit(side).alias("side"), "rec_id", "ts",
                                  F.unix_micros("ts").alias("ts_us"), "status"))
     events = sides[0].unionByName(sides[1])
@@ -238,7 +246,7 @@ def eager_ad_status_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
         _eager_group(window_us, bucket_us), EAGER_OUT, EAGER_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     writer = feed.writeStream.format("parquet").option("path", dirs.sink)
-    drop_late_run(spark, base_dir, AD_TOPICS, dirs, **stream_opts)
+    drop_late_run(spark, base_dir, AD_TOPICS, dirs, retention_seconds, **stream_opts)
     run_available(writer, dirs.checkpoint)
 
 

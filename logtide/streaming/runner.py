@@ -41,7 +41,12 @@ class StreamDirs:
         return f"{self.root}/control"
 
     def close_input(self, spark: SparkSession, table: str, **values) -> None:
-        """Lands the end-of-input marker for ``table`` in the control folder."""
+        """Lands the end-of-input marker for ``table`` in the control folder.
+
+        This ends the stream: once the marker has been read, every later
+        record is older than the watermark and would be dropped as late.
+        ``values`` fills columns the job filters on before its watermark
+        (such as the topic of a multi-topic dump)."""
         schema = schema_of(table)
         row = {f.name: None for f in schema.fields}
         row.update(rec_id=END_OF_INPUT_REC_ID, ts=END_OF_INPUT_TS, **values)
