@@ -81,3 +81,30 @@ def test_decoding_undoes_encoding(spark, payments):
                 assert (have.sortCode, have.accountNumber, have.currency) == (
                     want[0], want[1], want[3])
                 assert have.balance == (want[2] if want[2] is not None else 0.0)
+
+
+times = st.lists(st.tuples(st.sampled_from(["k", "j", None]), st.integers(0, 40_000_000)),
+                 min_size=0, max_size=20)
+
+
+@settings(max_examples=5, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(times, times, st.sampled_from(["inner", "left", "full"]))
+def test_interval_join_equals_brute_force(spark, left, right, how):
+    from logtide.operators.interval_join import interval_join
+    base = dt.datetime(2026, 11, 1)
+    lrows = [(i, k, base + dt.timedelta(microseconds=us)) for i, (k, us) in enumerate(left)]
+    rrows = [(100 + i, k, base + dt.timedelta(microseconds=us)) for i, (k, us) in enumerate(right)]
+    l_df = spark.createDataFrame(lrows, "lid int, lk string, lt timestamp")
+    r_df = spark.createDataFrame(rrows, "rid int, rk string, rt timestamp")
+    got = [(r.lid, r.rid) for r in interval_join(
+        l_df, r_df, "lk", "rk", "lt", "rt", 5.0, how).select("lid", "rid").collect()]
+    pairs = {(a, b) for a, ka, ta in lrows for b, kb, tb in rrows
+             if ka is not None and ka == kb and abs((tb - ta).total_seconds()) <= 5}
+    want = set(pairs)
+    if how in ("left", "full"):
+        want |= {(a, None) for a, _, _ in lrows if not any(p[0] == a for p in pairs)}
+    if how == "full":
+        want |= {(None, b) for b, _, _ in rrows if not any(p[1] == b for p in pairs)}
+    key = lambda p: (p[0] if p[0] is not None else -1, p[1] if p[1] is not None else -1)
+    assert sorted(got, key=key) == sorted(want, key=key)
