@@ -33,3 +33,16 @@ def test_key_filter_reaches_the_scan(spark, sf_tiny):
     assert "IsNotNull(user_name)" in plan
     feed = words.word_totals(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(word)" in feed and "src_part" not in feed.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_hot_keys_are_split_by_range(spark, sf_tiny):
+    plan = words.running_word_count(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    window_specs = [line for line in plan.splitlines() if "windowspecdefinition(word" in line]
+    assert window_specs and all("_scan_bucket" in line for line in window_specs)
+
+
+def test_interval_join_keys_carry_the_time_bucket(spark, sf_tiny):
+    plan = ads.impression_click_left_pairs(spark, sf_tiny)._jdf.queryExecution() \
+        .executedPlan().toString()
+    join_lines = [line for line in plan.splitlines() if "Join" in line and "imp_ad_key" in line]
+    assert join_lines and all("_ij_lbucket" in line for line in join_lines)
