@@ -59,14 +59,25 @@ def drop_late_run(spark: SparkSession, base_dir: str, tables: list[str], dirs: S
         union = union.unionByName(s)
     max_dir = f"{dirs.root}/clean/_max"
 
-    def clean(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def earlier_max(batch_id: int):
+        """Greatest event time of all earlier batches.  Each batch stores the
+        running maximum, so only the previous batch's value is read."""
+        if batch_id == 0:
+            return None
         try:
+            return (spark.read.schema("max_us long, batch_id long")
+                    .parquet(f"{max_dir}/b{batch_id - 1:012d}").first()[0])
+        except Exception:
             try:
-                prev = (spark.read.schema("max_us long, batch_id long").parquet(f"{max_dir}/*")
+                return (spark.read.schema("max_us long, batch_id long").parquet(f"{max_dir}/*")
                         .where(F.col("batch_id") < batch_id).agg(F.max("max_us")).first()[0])
             except Exception:
-                prev = None
+                return None
+
+    def clean(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            prev = earlier_max(batch_id)
             flagged = _late_flags(batch, prev, retention_seconds, rows_per_bucket).persist()
             for t in tables:
                 (flagged.where((F.col("_table") == t) & ~F.col("_late"))
