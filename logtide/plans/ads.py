@@ -155,7 +155,7 @@ def impression_click_left_pairs(spark: SparkSession, base_dir: str) -> DataFrame
     return impression_click_left_pairs_of(*_inputs(spark, base_dir))
 
 
-# ------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ SQL of the same results (DuckDB dialect)
 
 _JOIN_SQL = """
 WITH imp AS (SELECT DISTINCT rec_id, ts, ad_key, status FROM impressions

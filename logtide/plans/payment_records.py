@@ -121,7 +121,7 @@ def payment_publish_readback(spark: SparkSession, base_dir: str) -> DataFrame:
                        payment.cast(PAYMENT).alias("payment"), rejected.alias("rejected"))
 
 
-# ------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ SQL of the same results (DuckDB dialect)
 
 # 8 big-endian bytes read as an unsigned number, then taken into two's complement.
 _PAY_ID_SQL = ("CASE WHEN octet_length(rec_key) = 8 THEN CAST("

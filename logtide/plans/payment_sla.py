@@ -205,7 +205,7 @@ def stage_topics_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return back.select("topic", "rec_id", "ts", "pay_key", "payload")
 
 
-# ------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ SQL of the same results (DuckDB dialect)
 
 _STAGES_SQL = """
 WITH recs AS (SELECT DISTINCT rec_id, topic, ts, pay_key, payload FROM stage_events

@@ -201,7 +201,7 @@ def coalesced_region_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return coalesced_region_updates_of(_updates(spark, base_dir))
 
 
-# ------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ SQL of the same results (DuckDB dialect)
 # Each statement runs over views named after the tables and states what the
 # job of the same name returns.
 

@@ -114,7 +114,7 @@ def order_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
                                read_table(spark, base_dir, "catalog"))
 
 
-# ------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ SQL of the same results (DuckDB dialect)
 
 _CURRENT_SQL = """
 WITH ranked AS (

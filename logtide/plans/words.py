@@ -121,7 +121,7 @@ def word_records_to_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_records_to_raw_of(_feed(spark, base_dir))
 
 
-# ------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ SQL of the same results (DuckDB dialect)
 
 _WORDS_SQL = """
 WITH recs AS (SELECT DISTINCT rec_id, src_part, word FROM word_feed WHERE word IS NOT NULL)

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what the SQL returns."""
+"""Every job that has a SQL statement of its result returns exactly what the SQL returns."""
 
 from __future__ import annotations
 

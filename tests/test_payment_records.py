@@ -18,7 +18,7 @@ ACCOUNT_FIELDS = ["sortCode", "accountNumber", "balance", "currency"]
 
 
 def _float(v):
-    """Reference reading of a float field: number or numeric text, missing -> 0.0."""
+    """Plain reading of a float field: number or numeric text, missing -> 0.0."""
     if v is None:
         return 0.0
     if isinstance(v, bool) or isinstance(v, (dict, list)):
@@ -35,7 +35,7 @@ def _text(v):
     return None if v is None else str(v)
 
 
-def reference_decode(raw):
+def plain_decode(raw):
     """(payment as nested tuples, rejected) following the strict decoding rules."""
     if raw is None:
         return None, False
@@ -66,14 +66,14 @@ def _tuple(p):
             tuple(p.receiver) if p.receiver else None)
 
 
-def test_ingest_matches_reference_decoder_on_topic(spark, sf_small):
+def test_ingest_matches_plain_decoder_on_topic(spark, sf_small):
     records = read_table(spark, sf_small, "payment_records")
     got = {r.rec_id: (_tuple(r.payment), r.rejected, r.pay_id)
            for r in payment_records.decode_records_of(records).collect()}
     raw = {r.rec_id: r for r in records.collect()}
     assert set(got) == set(raw)
     for rec_id, r in raw.items():
-        want_payment, want_rejected = reference_decode(r.rec_value)
+        want_payment, want_rejected = plain_decode(r.rec_value)
         key = bytes(r.rec_key) if r.rec_key is not None else None
         want_id = int.from_bytes(key, "big", signed=True) if key and len(key) == 8 else None
         assert got[rec_id] == (want_payment, want_rejected, want_id), rec_id
@@ -103,7 +103,7 @@ def test_decoding_rules_on_odd_records(spark):
     got = {r.i: (_tuple(r.p), r.rej) for r in df.select("i", payment.alias("p"),
                                                          rejected.alias("rej")).collect()}
     for i, raw in enumerate(ODD):
-        assert got[i] == reference_decode(raw), ODD[i]
+        assert got[i] == plain_decode(raw), ODD[i]
     assert got[4] == ((0.0, None, None), False)
     assert got[5] == ((10.0, None, None), False)
     assert got[13] == (None, False)
