@@ -31,7 +31,7 @@ JOBS: dict[str, Job] = {
         ads.impression_click_outer_pairs, ads.impression_click_left_pairs,
         payment_sla.payment_sla_paths, payment_sla.payment_sla_root_anchor,
         payment_sla.stage_chain_all_rows, payment_sla.payment_sla_completeness,
-        payment_sla.payment_sla_eager_feed, payment_sla.request_validation_pairs,
+        payment_sla.payment_stage_hops, payment_sla.payment_sla_eager_feed, payment_sla.request_validation_pairs,
         payment_sla.stage_topics_ingest,
         words.running_word_count, words.running_word_count_per_partition, words.word_totals,
         words.fanout_case_copies, words.word_records_to_raw,

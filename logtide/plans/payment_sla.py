@@ -268,3 +268,68 @@ SELECT DISTINCT topic, rec_id, ts, pay_key, payload FROM stage_events
 WHERE topic IN ('pay.requested', 'pay.validated', 'pay.posted', 'pay.sent', 'pay.delivered')
   AND pay_key IS NOT NULL
 """
+
+
+# ------------------------------------------------------------ stage hops
+
+HOP_COLS = [f"{p}_hop_us" for _, p, _ in STAGES[1:]]
+
+
+def payment_stage_hops_of(events: DataFrame, within_seconds: float = WINDOW_SECONDS) -> DataFrame:
+    """For each payment's last known path (moving anchor), the signed time in
+    microseconds from the anchor to each matched stage (NULL when missing):
+    how close each hop came to the window."""
+    recs = stage_records(events)
+    root = _stage(recs, STAGES[0][0], "req")
+    stages = [Stage(_stage(recs, t, p), f"{p}_key", f"{p}_ts") for t, p, _ in STAGES[1:]]
+    paths = chain_join(root, "req_key", "req_ts", stages, within_seconds, "moving")
+    anchor = F.unix_micros("req_ts")
+    hops = []
+    for _, p, _ in STAGES[1:]:
+        t = F.unix_micros(f"{p}_ts")
+        hops.append((t - anchor).alias(f"{p}_hop_us"))
+        anchor = F.when(t.isNotNull(), F.greatest(anchor, t)).otherwise(anchor)
+    rows = paths.select(F.col("req_key").alias("pay_key"), *REC_ID_COLS, *hops)
+    best = F.max(F.struct(*REC_ID_COLS, *HOP_COLS)).alias("_best")
+    last = rows.groupBy("pay_key").agg(best).select(
+        "pay_key", *[f"_best.{c}" for c in REC_ID_COLS + HOP_COLS])
+    return last.select("pay_key", stage_pattern(last).alias("stage_pattern"), *HOP_COLS)
+
+
+def payment_stage_hops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per payment, how far each matched stage of its last path fell from its anchor."""
+    return payment_stage_hops_of(_events(spark, base_dir))
+
+
+PAYMENT_STAGE_HOPS_SQL = _STAGES_SQL + """
+, chain AS (
+  SELECT r.pay_key, r.rec_id AS req_rec_id, v.rec_id AS val_rec_id, p.rec_id AS post_rec_id,
+         s.rec_id AS send_rec_id, d.rec_id AS deliv_rec_id,
+         epoch_us(v.ts) - epoch_us(r.ts) AS val_hop_us,
+         epoch_us(p.ts) - epoch_us(greatest(r.ts, coalesce(v.ts, r.ts))) AS post_hop_us,
+         epoch_us(s.ts) - epoch_us(greatest(r.ts, coalesce(v.ts, r.ts), coalesce(p.ts, r.ts)))
+           AS send_hop_us,
+         epoch_us(d.ts) - epoch_us(greatest(r.ts, coalesce(v.ts, r.ts), coalesce(p.ts, r.ts),
+                                            coalesce(s.ts, r.ts))) AS deliv_hop_us
+  FROM r
+  LEFT JOIN v ON v.pay_key = r.pay_key AND abs(epoch_us(v.ts) - epoch_us(r.ts)) <= 5000000
+  LEFT JOIN p ON p.pay_key = r.pay_key
+    AND abs(epoch_us(p.ts) - epoch_us(greatest(r.ts, coalesce(v.ts, r.ts)))) <= 5000000
+  LEFT JOIN s ON s.pay_key = r.pay_key
+    AND abs(epoch_us(s.ts) - epoch_us(greatest(r.ts, coalesce(v.ts, r.ts),
+                                               coalesce(p.ts, r.ts)))) <= 5000000
+  LEFT JOIN d ON d.pay_key = r.pay_key
+    AND abs(epoch_us(d.ts) - epoch_us(greatest(r.ts, coalesce(v.ts, r.ts), coalesce(p.ts, r.ts),
+                                               coalesce(s.ts, r.ts)))) <= 5000000),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pay_key ORDER BY
+           req_rec_id DESC NULLS LAST, val_rec_id DESC NULLS LAST, post_rec_id DESC NULLS LAST,
+           send_rec_id DESC NULLS LAST, deliv_rec_id DESC NULLS LAST) AS rn FROM chain)
+         WHERE rn = 1)
+SELECT pay_key,
+    'R' || CASE WHEN val_rec_id IS NULL THEN '-' ELSE 'V' END
+        || CASE WHEN post_rec_id IS NULL THEN '-' ELSE 'P' END
+        || CASE WHEN send_rec_id IS NULL THEN '-' ELSE 'S' END
+        || CASE WHEN deliv_rec_id IS NULL THEN '-' ELSE 'D' END AS stage_pattern,
+    val_hop_us, post_hop_us, send_hop_us, deliv_hop_us
+FROM best
+"""
