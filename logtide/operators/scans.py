@@ -26,6 +26,11 @@ def range_bucket(df: DataFrame, order_col: str,
     single column.
     """
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
+    return bucket_from_stats(order_col, lo, hi, n, rows_per_bucket)
+
+
+def bucket_from_stats(order_col: str, lo, hi, n, rows_per_bucket: int) -> Column:
+    """:func:`range_bucket` from already known minimum, maximum and count."""
     if not n:
         return F.lit(0).cast("long")
     buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
