@@ -28,16 +28,15 @@ def _floor_div(x: Column, w: int) -> Column:
 
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                   left_time: str, right_time: str, within_seconds: float,
-                  how: str = "inner", right_id: str | None = None,
-                  bucket_seconds: float | None = None) -> DataFrame:
+                  how: str = "inner", bucket_seconds: float | None = None) -> DataFrame:
     """Joins ``left`` and ``right`` where the keys are equal and
     ``|right_time - left_time| <= within_seconds``.
 
     ``how`` is ``inner``, ``left`` (every left row, right side NULL when it
     has no match) or ``full`` (also every unmatched right row, left side
-    NULL).  ``right_id`` is accepted for callers that name the right rows'
-    identity; the full join does not need it.
-    Column names of the two sides must not clash.  NULL keys never match.
+    NULL).  ``bucket_seconds`` sets the time-bucket width (default: the
+    window).  Column names of the two sides must not clash.  NULL keys never
+    match.
     """
     within_us = int(round(within_seconds * 1_000_000))
     width = int(round((bucket_seconds or within_seconds) * 1_000_000)) or 1

@@ -42,7 +42,7 @@ def joined_of(impressions: DataFrame, clicks: DataFrame, how: str,
     """Interval-joined impressions and clicks (``how``: inner, left or full)."""
     j = interval_join(_side(impressions, "imp"), _side(clicks, "click"),
                       "imp_ad_key", "click_ad_key", "imp_ts", "click_ts",
-                      within_seconds, how, right_id="click_rec_id")
+                      within_seconds, how)
     return j.select(F.coalesce("imp_ad_key", "click_ad_key").alias("ad_key"),
                     "imp_rec_id", "imp_ts", "imp_status",
                     "click_rec_id", "click_ts", "click_status")
