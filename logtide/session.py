@@ -56,6 +56,9 @@ def work_root(spark: SparkSession) -> str:
     error rather than a silent machine-local path.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        # named in the session settings after the context started
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
