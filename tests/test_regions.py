@@ -115,3 +115,19 @@ def test_bucketed_fill_forward_equals_plain_scan(spark):
         if v is not None:
             seen[k] = v
         assert got[(k, o)] == seen.get(k)
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    # one key holds a third of the rows
+    n = 30_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(
+            F.concat(F.lit("k"), (F.col("id") % 97).cast("string"))).alias("k"),
+        (F.col("id") * 7).alias("o"), F.lit(1).alias("v"))
+    bucket = range_bucket(df, "o", rows_per_bucket=1_000)
+    out = keyed_running_sum(df, ["k"], ["o"], "v", bucket, "acc")
+    spread = (out.where(F.col("k") == "hot").select(F.spark_partition_id().alias("p"))
+              .distinct().count())
+    assert spread > 1
+    top = out.where(F.col("k") == "hot").agg(F.max("acc")).first()[0]
+    assert top == n // 3
