@@ -155,8 +155,7 @@ def payment_sla_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 EAGER_OUT = "ad_key string, imp_rec_id long, click_rec_id long, status string, emit_rec_id long"
 EAGER_STATE = "buffer string"
-BUCKET_SECONDS = 900
-HASH_PARTS = 4
+BUCKET_SECONDS = 3600
 
 
 def _eager_group(window_us: int, bucket_us: int):
@@ -200,10 +199,24 @@ def _eager_group(window_us: int, bucket_us: int):
     return step
 
 
+def _group_params(spark: SparkSession, dirs: StreamDirs, bucket_seconds: int,
+                  hash_parts: int | None) -> tuple[int, int]:
+    """Group sizing stored beside the checkpoint: the first run's choice wins."""
+    path = f"{dirs.root}/group-params"
+    try:
+        row = spark.read.parquet(path).first()
+        return int(row.bucket_seconds), int(row.hash_parts)
+    except Exception:
+        parts = hash_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (spark.createDataFrame([(bucket_seconds, parts)], "bucket_seconds int, hash_parts int")
+         .write.mode("overwrite").parquet(path))
+        return bucket_seconds, parts
+
+
 def eager_ad_status_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
                         retention_seconds: int = RETENTION_SECONDS,
                         bucket_seconds: int = BUCKET_SECONDS,
-                        hash_parts: int = HASH_PARTS, **stream_opts) -> None:
+                        hash_parts: int | None = None, **stream_opts) -> None:
     """The live ad-status feed on the two streams, with bounded, skew-split state.
 
     Records are grouped by time bucket and a hash part of the ad key, so a hot
@@ -216,13 +229,17 @@ def eager_ad_status_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
     or, with none, its provisional row.  A group's state is dropped once the
     watermark has passed its bucket plus the window, after which no record
     that is not late can land in it.  ``bucket_seconds`` and ``hash_parts``
-    size the groups: raise ``hash_parts`` as the event rate grows.
+    size the groups; ``hash_parts`` defaults to the session's shuffle
+    partitions, so one time bucket still spreads over every task.  Both are
+    kept with the checkpoint at the first run and reused on every restart,
+    since the state is keyed by them.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
     from logtide.session import ship_package
 
     ship_package(spark)
     _use_max_watermark(spark)
+    bucket_seconds, hash_parts = _group_params(spark, dirs, bucket_seconds, hash_parts)
     window_us, bucket_us = WINDOW_SECONDS * 1_000_000, bucket_seconds * 1_000_000
     sides = []
     for side, table in enumerate(AD_TOPICS):
