@@ -79,6 +79,7 @@ def test_ingest_matches_plain_decoder_on_topic(spark, sf_small):
         assert got[rec_id] == (want_payment, want_rejected, want_id), rec_id
 
 
+# Deliberately malformed payment records, made up for the test.
 ODD = [
     b'RECORD:0',                                                     # not JSON
     b'{"amount":"z","sender":null}',                                 # non-numeric amount
