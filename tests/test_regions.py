@@ -131,3 +131,20 @@ def test_hot_key_is_spread_over_tasks(spark):
     assert spread > 1
     top = out.where(F.col("k") == "hot").agg(F.max("acc")).first()[0]
     assert top == n // 3
+
+
+def test_versioned_merge_replays_cleanly(spark):
+    import tempfile
+    from logtide.sources.sinks import VersionedTable
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="logtide-table-"))
+    first = _updates(spark, MOVES)
+    regions.merge_into_table(table, first, 0)
+    later = spark.createDataFrame(
+        [(10, T0, "bob", None), (11, T0, "zoe", "lon"), (3, T0, "alice", "edn")],
+        "rec_id bigint, ts timestamp, user_name string, region string")
+    once = sorted(map(tuple, regions.merge_into_table(table, later, 1).collect()))
+    again = sorted(map(tuple, regions.merge_into_table(table, later, 1).collect()))
+    assert once == again
+    # a record older than the applied one changes nothing; a delete removes the user
+    assert ("alice", "lon", 6) in once and all(r[0] != "bob" for r in once)
+    assert ("zoe", "lon", 11) in once
