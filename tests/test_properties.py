@@ -68,8 +68,20 @@ def test_decoding_undoes_encoding(spark, payments):
     encoded = df.select("i", F.encode(payment_to_json(F.col("amount"), F.col("sender"),
                                                       F.col("receiver")), "UTF-8").alias("v"))
     payment, rejected = decode_payment(F.col("v"))
-    got = {r.i: (r.p, r.rej) for r in encoded.select("i", payment.alias("p"),
-                                                      rejected.alias("rej")).collect()}
+    rows = encoded.select("i", "v", payment.alias("p"), rejected.alias("rej")).collect()
+    got = {r.i: (r.p, r.rej) for r in rows}
+    import json
+    for r in rows:
+        # any JSON reader sees the same fields and texts
+        obj = json.loads(bytes(r.v).decode("utf-8"))
+        assert list(obj) == ["amount", "sender", "receiver"]
+        want = payments[r.i]
+        for side, acc in (("sender", want[1]), ("receiver", want[2])):
+            if acc is None:
+                assert obj[side] is None
+            else:
+                assert (obj[side]["sortCode"], obj[side]["accountNumber"],
+                        obj[side]["currency"]) == (acc[0], acc[1], acc[3])
     for i, (amount, sender, receiver) in enumerate(payments):
         p, rej = got[i]
         assert not rej
