@@ -212,3 +212,16 @@ def test_text_records_are_rejected_as_payments(spark, sf_tiny):
     assert sorted(r.rec_id for r in got) == list(range(n))
     assert all(r.value_text == f"RECORD:{r.rec_id}" and r.payment is None and r.rejected
                for r in got)
+
+
+def test_ingest_writes_accepted_and_quarantined(spark, sf_tiny):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="logtide-ingest-")
+    records = read_table(spark, sf_tiny, "payment_records")
+    payment_records.ingest_payments(records, f"{out}/accepted", f"{out}/quarantine")
+    ok = spark.read.parquet(f"{out}/accepted")
+    bad = spark.read.parquet(f"{out}/quarantine")
+    decoded = payment_records.decode_records_of(records)
+    assert ok.count() + bad.count() == decoded.count()
+    assert bad.count() == decoded.where("rejected").count()
+    assert "rec_value" in bad.columns and bad.where("rec_value is null").count() == 0
