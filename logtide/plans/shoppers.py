@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logtide.operators.dimensions import join_dimension
 from logtide.operators.records import distinct_records
-from logtide.operators.scans import DEFAULT_ROWS_PER_BUCKET, keyed_fill_forward, range_bucket
-from logtide.operators.tables import latest_by_key, snapshot, table_changes
+from logtide.operators.scans import (DEFAULT_ROWS_PER_BUCKET, keyed_fill_forward,
+                                     keyed_running_sum, range_bucket)
+from logtide.operators.tables import count_deltas, latest_by_key, snapshot, table_changes
 from logtide.sources.topics import read_table
 
 PROFILE_FIELDS = ["display_name", "email", "city", "tier"]
@@ -230,3 +231,30 @@ SELECT o.order_id, o.ordered_at, o.shopper_id, o.product_id, o.quantity, o.order
        p.title, p.category, p.unit_price
 FROM o JOIN current_then a ON a.order_id = o.order_id JOIN catalog p ON p.product_id = o.product_id
 """
+
+
+# ------------------------------------------------------- city count steps
+
+def city_count_changelog_of(shoppers: DataFrame,
+                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Every step of the current-shopper count per city as profiles change
+    city or are deleted: city, the step's updated_at and shopper_id, and
+    shopper_count right after it (0 when emptied).  Steps of one city are
+    ordered by (updated_at, shopper_id, new profile); a change that keeps the
+    city gives no step."""
+    changes = shopper_profile_changes_of(shoppers, rows_per_bucket).select(
+        "shopper_id", "updated_at", F.col("new_profile").alias("_new"),
+        F.col("old_profile.city").alias("old_city"), F.col("new_profile.city").alias("new_city"))
+    moves = changes.where(~F.col("old_city").eqNullSafe(F.col("new_city")))
+    deltas = count_deltas(moves, "old_city", "new_city", "city",
+                          ["shopper_id", "updated_at", "_new"]).withColumn(
+        "_t", F.unix_micros("updated_at"))
+    bucket = range_bucket(deltas, "_t", rows_per_bucket)
+    steps = keyed_running_sum(deltas, ["city"], ["updated_at", "shopper_id", "_new"], "delta",
+                              bucket, "shopper_count")
+    return steps.select("city", "updated_at", "shopper_id", "shopper_count")
+
+
+def city_count_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each step of the shopper count per city as profiles move or are deleted."""
+    return city_count_changelog_of(read_table(spark, base_dir, "shoppers"))
