@@ -23,13 +23,22 @@ def _folder(prefix: str) -> str:
     return tempfile.mkdtemp(prefix=f"logtide-{prefix}-")
 
 
+def _stamp(path: str, i: int) -> None:
+    """File streams take files in modification-time order (millisecond
+    resolution), so each arrival gets its own, later time."""
+    t = 1_800_000_000 + 10 * i
+    os.utime(path, (t, t))
+
+
 def land(src_dir: str, table: str, dest: str, parts: int, only: range | None = None) -> None:
     """Writes ``table`` into ``dest`` as ``parts`` files in rec_id order."""
     t = pq.read_table(os.path.join(src_dir, f"{table}.parquet")).sort_by("rec_id")
     n = t.num_rows
     for i in (only if only is not None else range(parts)):
         lo, hi = n * i // parts, n * (i + 1) // parts
-        pq.write_table(t.slice(lo, hi - lo), os.path.join(dest, f"{table}-{i:03d}.parquet"))
+        path = os.path.join(dest, f"{table}-{i:03d}.parquet")
+        pq.write_table(t.slice(lo, hi - lo), path)
+        _stamp(path, i)
 
 
 def land_together(src_dir: str, tables: list[str], dest: str, parts: int,
@@ -49,7 +58,9 @@ def land_together(src_dir: str, tables: list[str], dest: str, parts: int,
                 below = pc.less(d.column("rec_id"), bounds[i + 1])
                 keep = below if keep is None else pc.and_(keep, below)
             part = d.filter(keep) if keep is not None else d
-            pq.write_table(part.sort_by("rec_id"), os.path.join(dest, f"{t}-{i:03d}.parquet"))
+            path = os.path.join(dest, f"{t}-{i:03d}.parquet")
+            pq.write_table(part.sort_by("rec_id"), path)
+            _stamp(path, i)
 
 
 @pytest.fixture(scope="module")
@@ -212,6 +223,8 @@ def test_enrichment_stream(spark, sf):
     t = pq.read_table(os.path.join(sf, "purchase_orders.parquet"))
     pq.write_table(t, os.path.join(src, "purchase_orders-000.parquet"))
     pq.write_table(t.slice(0, 20), os.path.join(src, "purchase_orders-001.parquet"))  # copies
+    _stamp(os.path.join(src, "purchase_orders-000.parquet"), 0)
+    _stamp(os.path.join(src, "purchase_orders-001.parquet"), 1)
     dirs = _stream_dirs()
     records.enrichment_run(spark, src, sf, dirs.sink, dirs.checkpoint, glob="*.parquet",
                            max_files_per_trigger=1)
