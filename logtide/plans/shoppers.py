@@ -258,3 +258,29 @@ def city_count_changelog_of(shoppers: DataFrame,
 def city_count_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each step of the shopper count per city as profiles move or are deleted."""
     return city_count_changelog_of(read_table(spark, base_dir, "shoppers"))
+
+
+CITY_COUNT_CHANGELOG_SQL = """
+WITH ordered AS (
+  SELECT shopper_id, updated_at, profile,
+         lag(profile) OVER (PARTITION BY shopper_id ORDER BY updated_at,
+           profile IS NOT NULL, profile.display_name NULLS FIRST, profile.email NULLS FIRST,
+           profile.city NULLS FIRST, profile.tier NULLS FIRST) AS old_profile
+  FROM shoppers WHERE shopper_id IS NOT NULL),
+changes AS (SELECT shopper_id, updated_at, profile AS new_profile,
+                   old_profile.city AS old_city, profile.city AS new_city
+            FROM ordered WHERE old_profile IS DISTINCT FROM profile),
+moves AS (SELECT * FROM changes WHERE old_city IS DISTINCT FROM new_city),
+deltas AS (SELECT old_city AS city, updated_at, shopper_id, new_profile, -1 AS d
+           FROM moves WHERE old_city IS NOT NULL
+           UNION ALL
+           SELECT new_city, updated_at, shopper_id, new_profile, 1
+           FROM moves WHERE new_city IS NOT NULL)
+SELECT city, updated_at, shopper_id,
+       CAST(sum(d) OVER (PARTITION BY city ORDER BY updated_at, shopper_id,
+             new_profile IS NOT NULL, new_profile.display_name NULLS FIRST,
+             new_profile.email NULLS FIRST, new_profile.city NULLS FIRST,
+             new_profile.tier NULLS FIRST
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS shopper_count
+FROM deltas
+"""

@@ -38,6 +38,7 @@ CASES = [
     (shoppers.shopper_current_table, shoppers.SHOPPER_CURRENT_TABLE_SQL),
     (shoppers.shopper_profile_changes, shoppers.SHOPPER_PROFILE_CHANGES_SQL),
     (shoppers.shoppers_per_city, shoppers.SHOPPERS_PER_CITY_SQL),
+    (shoppers.city_count_changelog, shoppers.CITY_COUNT_CHANGELOG_SQL),
     (payment_records.key_routed_write, payment_records.KEY_ROUTED_WRITE_SQL),
 ]
 
