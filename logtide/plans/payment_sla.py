@@ -333,3 +333,38 @@ SELECT pay_key,
     val_hop_us, post_hop_us, send_hop_us, deliv_hop_us
 FROM best
 """
+
+
+def _eager_feed_sql() -> str:
+    """SQL of :func:`eager_stage_feed_of`: one pair of CTEs per stage."""
+    parts = [_STAGES_SQL, """
+, p0 AS (SELECT row_number() OVER () AS rid, pay_key, payload AS req_payload,
+                rec_id AS req_rec_id, rec_id AS emit_rec_id, epoch_us(ts) AS anchor_us FROM r)"""]
+    carried = ["pay_key", "req_payload", "req_rec_id"]
+    for i, (alias, p) in enumerate((("v", "val"), ("p", "post"), ("s", "send"), ("d", "deliv")),
+                                   start=1):
+        prev, cols = f"p{i - 1}", ", ".join(f"q.{c}" for c in carried)
+        parts.append(f"""
+, m{i} AS (SELECT q.*, x.rec_id AS x_rec_id, x.payload AS x_payload, epoch_us(x.ts) AS x_us
+          FROM {prev} q JOIN {alias} x ON x.pay_key = q.pay_key
+           AND abs(epoch_us(x.ts) - q.anchor_us) <= 5000000),
+u{i} AS (
+  SELECT {cols}, x_payload AS {p}_payload, x_rec_id AS {p}_rec_id,
+         greatest(q.emit_rec_id, x_rec_id) AS emit_rec_id, greatest(q.anchor_us, x_us) AS anchor_us
+  FROM m{i} q
+  UNION ALL
+  SELECT {cols}, NULL, NULL, q.emit_rec_id, q.anchor_us FROM {prev} q
+  WHERE NOT EXISTS (SELECT 1 FROM m{i} m WHERE m.rid = q.rid AND m.x_rec_id < q.emit_rec_id)),
+p{i} AS (SELECT row_number() OVER () AS rid, * FROM u{i})""")
+        carried += [f"{p}_payload", f"{p}_rec_id"]
+    parts.append("""
+SELECT pay_key,
+       req_payload || '/' || coalesce(val_payload, 'NULL') || '/' || coalesce(post_payload, 'NULL')
+         || '/' || coalesce(send_payload, 'NULL') || '/' || coalesce(deliv_payload, 'NULL') AS path,
+       req_rec_id, val_rec_id, post_rec_id, send_rec_id, deliv_rec_id, emit_rec_id
+FROM p4
+""")
+    return "".join(parts)
+
+
+PAYMENT_SLA_EAGER_FEED_SQL = _eager_feed_sql()

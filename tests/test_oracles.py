@@ -27,6 +27,7 @@ CASES = [
     (payment_sla.stage_chain_all_rows, payment_sla.STAGE_CHAIN_ALL_ROWS_SQL),
     (payment_sla.payment_sla_completeness, payment_sla.PAYMENT_SLA_COMPLETENESS_SQL),
     (payment_sla.payment_stage_hops, payment_sla.PAYMENT_STAGE_HOPS_SQL),
+    (payment_sla.payment_sla_eager_feed, payment_sla.PAYMENT_SLA_EAGER_FEED_SQL),
     (payment_sla.request_validation_pairs, payment_sla.REQUEST_VALIDATION_PAIRS_SQL),
     (payment_sla.stage_topics_ingest, payment_sla.STAGE_TOPICS_INGEST_SQL),
     (words.running_word_count, words.RUNNING_WORD_COUNT_SQL),
