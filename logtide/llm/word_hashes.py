@@ -16,8 +16,10 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACES = np.zeros(256, dtype=bool)
+SPACES[[9, 10, 11, 12, 13, 32]] = True
+#: White space and every other ASCII character but letters and digits.
+NOT_LETTERS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -79,14 +81,14 @@ class Words:
     ``first[r]`` to ``first[r + 1]``.  A null text has no words.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, gaps: np.ndarray = SPACES):
         texts = pa.concat_arrays([texts.cast(pa.large_string())])
         offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
         data = texts.buffers()[2]
         raw = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
         self.offsets = offsets - offsets[0]
         self.data = raw[offsets[0]:offsets[-1]]
-        space = _SPACE[self.data]
+        space = gaps[self.data]
         word = ~space
         begins = word.copy()
         begins[1:] &= space[:-1]
@@ -100,7 +102,13 @@ class Words:
         self.ends = np.flatnonzero(ends) + 1
         self.first = np.searchsorted(self.starts, self.offsets)
         source = _LOWER[self.data] if lower else self.data
-        self.hashes = _range_hashes(_BYTE_VALUES[source], self.starts, self.ends, _BYTE_BASE)
+        self._values = _BYTE_VALUES[source]
+        self.hashes = _range_hashes(self._values, self.starts, self.ends, _BYTE_BASE)
+
+    def prefix_hashes(self, n_bytes: int) -> np.ndarray:
+        """Fingerprints of the first ``n_bytes`` of every word."""
+        ends = np.minimum(self.starts + n_bytes, self.ends)
+        return mix(_range_hashes(self._values, self.starts, ends, _BYTE_BASE))
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
