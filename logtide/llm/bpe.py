@@ -4,7 +4,8 @@ A text is split into words, and each distinct word is merged once.  Short words
 of equal length are merged together: one row per word holds its part
 boundaries as part ids and, beside them, the ranks of adjacent parts.  Each
 step finds every row's lowest rank, deletes that boundary and looks up the two
-ranks next to it.
+ranks next to it.  Words, ids and decoded bytes stay in numpy arrays; no Python
+object is made per word.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ import hashlib
 import heapq
 import json
 import os
-from functools import lru_cache
+from functools import cache, lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +23,63 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from .text_batches import map_texts
-
-#: How byte-level BPE files split a text into words.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from .word_hashes import byte_hashes
 
 SHORT_BYTES = 48
 CACHED_WORDS = 300_000
-_NO_RANK = np.int64(1 << 40)
+_NO_RANK = np.int32(1 << 30)
+_SPACE, _LETTER, _NUMBER, _OTHER, _END = range(5)
+
+
+@cache
+def character_kinds() -> np.ndarray:
+    """White space, letter, number or other, for every code point."""
+    kinds = np.full(0x110000, _OTHER, dtype=np.uint8)
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    for kind, pattern in ((_SPACE, r"\s+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
+        for m in regex.finditer(pattern, every):
+            first, last = ord(m[0][0]), ord(m[0][-1])
+            kinds[first:last + 1] = kind
+    return kinds
+
+
+def word_starts(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where words begin in joined texts; each text is followed by one filler at ``ends``.
+
+    A word is a run of letters, of numbers or of other characters, with the
+    space before it; or one of 's 't 're 've 'm 'll 'd after a letter, a number
+    or other white space than a space.  White space left over is a word of its
+    own, but its last character stands alone before more text.
+    """
+    kinds = character_kinds()[codes]
+    kinds[ends] = _END
+    before = np.concatenate([[_END], kinds[:-1]]).astype(np.uint8)
+    after = np.concatenate([kinds[1:], [_END]]).astype(np.uint8)
+    space = kinds == _SPACE
+    starts = kinds != before
+    starts[ends] = True
+    plain = codes == 32
+    # The last white space before more text begins a word; a space also takes the text in.
+    starts |= space & (after != _SPACE) & (after != _END)
+    joined = np.flatnonzero(plain & space & (after != _SPACE) & (after != _END)) + 1
+    starts[joined] = False
+    quotes = np.flatnonzero(codes == 39)
+    quotes = quotes[quotes + 1 < len(codes)]
+    free = (before[quotes] != _OTHER) & ~((before[quotes] == _SPACE) & (codes[quotes - 1] == 32))
+    quotes = quotes[free]
+    one, two = codes[quotes + 1], codes[np.minimum(quotes + 2, len(codes) - 1)]
+    short = np.isin(one, [ord(c) for c in "stmd"])
+    long = ((one == ord("r")) | (one == ord("v"))) & (two == ord("e")) | (one == ord("l")) & (two == ord("l"))
+    for tails, size in ((quotes[short], 2), (quotes[long], 3)):
+        starts[tails + 1] = False
+        starts[tails + size] = True
+    return np.flatnonzero(starts)
+
+
+def gather(pool: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ranges of ``pool`` given by their starts and sizes, one after another."""
+    ends = np.cumsum(sizes)
+    return pool[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 def byte_letters() -> dict[str, int]:
@@ -57,41 +109,46 @@ class BytePairEncoder:
                 self.token_bytes[i] = bytes(letters[c] for c in token)
         for token, i in self.special.items():
             self.token_bytes[i] = token.encode()
-        self.id_text = [str(i) for i in range(size)]
-        self.byte_ids = np.array([vocabulary[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])])
+        self.bytes_at = self._pool(self.token_bytes)
+        self.text_at = self._pool([b"%d," % i for i in range(size)])
+        self.byte_ids = np.array([vocabulary[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])], dtype=np.int32)
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         pairs = np.array([(vocabulary[a] << 20) | vocabulary[b] for a, b in merges], dtype=np.int64)
         order = np.argsort(pairs)
-        self.pairs, self.ranks = pairs[order], order.astype(np.int64)
-        self.merged = np.array([vocabulary[a + b] for a, b in merges], dtype=np.int64)
-        self.words = regex.compile(WORD_PATTERN)
+        self.pairs, self.ranks = pairs[order], order.astype(np.int32)
+        self.merged = np.array([vocabulary[a + b] for a, b in merges], dtype=np.int32)
         self.split = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
-        self.cache: dict[str, bytes] = {}
+        self._forget()
+
+    @staticmethod
+    def _pool(values: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sizes = np.array([len(v) for v in values])
+        return np.frombuffer(b"".join(values), np.uint8), np.cumsum(sizes) - sizes, sizes
+
+    def _forget(self) -> None:
+        """Empties the cache: word fingerprint to its place, and the ids at each place."""
+        self.known: dict[int, int] = {}
+        self.ids, self.at, self.sizes = (np.zeros(0, np.int64) for _ in range(3))
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pair = (left << 20) | right
+        pair = (left.astype(np.int64) << 20) | right
         at = np.searchsorted(self.pairs, pair)
         at[at == len(self.pairs)] = 0
         return np.where(self.pairs[at] == pair, self.ranks[at], _NO_RANK)
 
-    def _merge_short(self, words: list[bytes]) -> list[bytes]:
-        """Ids of words of one length, merged side by side, each in 32 bits."""
-        parts = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)].reshape(len(words), -1)
-        done = [b""] * len(words)
-        rows = np.arange(len(words))
-
-        def finish(rows: np.ndarray, parts: np.ndarray) -> None:
-            ids, size = parts.astype("<u4").tobytes(), 4 * parts.shape[1]
-            for i, row in enumerate(rows.tolist()):
-                done[row] = ids[i * size:i * size + size]
+    def _merge_short(self, words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Merges words of one length, a row of bytes each, side by side.
 
+        Returns row numbers and the ids of those rows, by number of ids.
+        """
+        parts, rows, done = self.byte_ids[words], np.arange(len(words)), []
         ranks = self._rank(parts[:, :-1], parts[:, 1:])
         while parts.shape[1] > 1:
             at = ranks.argmin(axis=1)
             low = ranks[np.arange(len(at)), at]
             ended = low == _NO_RANK
             if ended.any():
-                finish(rows[ended], parts[ended])
+                done.append((rows[ended], parts[ended]))
                 rows, parts, ranks, at, low = (x[~ended] for x in (rows, parts, ranks, at, low))
                 if not len(rows):
                     return done
@@ -104,12 +161,11 @@ class BytePairEncoder:
             left, right = np.flatnonzero(at > 0), np.flatnonzero(at < width - 1)
             ranks[left, at[left] - 1] = self._rank(parts[left, at[left] - 1], parts[left, at[left]])
             ranks[right, at[right]] = self._rank(parts[right, at[right]], parts[right, at[right] + 1])
-        finish(rows, parts)
-        return done
+        return [*done, (rows, parts)]
 
-    def _merge_long(self, word: bytes) -> bytes:
+    def _merge_long(self, word: np.ndarray) -> np.ndarray:
         """Ids of one long word: a queue of ranks over linked parts."""
-        parts = self.byte_ids[np.frombuffer(word, np.uint8)]
+        parts = self.byte_ids[word]
         n = len(parts)
         first = self._rank(parts[:-1], parts[1:])
         ids, after, before = parts.tolist(), list(range(1, n + 1)), list(range(-1, n - 1))
@@ -129,44 +185,73 @@ class BytePairEncoder:
                     r = int(self._rank(np.array([ids[a]]), np.array([ids[b]]))[0])
                     if r != _NO_RANK:
                         heapq.heappush(queue, (r, a, ids[a], ids[b]))
-        return np.array([i for i in ids if i >= 0], dtype="<u4").tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        """Adds words to the cache, each as its ids in 32 bits."""
-        by_length: dict[int, tuple[list[str], list[bytes]]] = {}
-        for word in words:
-            raw = word.encode()
-            group = by_length.setdefault(len(raw), ([], []))
-            group[0].append(word)
-            group[1].append(raw)
-        for length, (group, raws) in by_length.items():
-            merged = map(self._merge_long, raws) if length > SHORT_BYTES else self._merge_short(raws)
-            self.cache.update(zip(group, merged))
+        return np.array([i for i in ids if i >= 0], dtype=np.int64)
+
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Merges new distinct words, given as ranges of ``data``, and returns their cache places."""
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        for size in np.unique(sizes).tolist():
+            rows = np.flatnonzero(sizes == size)
+            if size > SHORT_BYTES:
+                found += [(rows[i:i + 1], self._merge_long(data[starts[r]:starts[r] + size])[None])
+                          for i, r in enumerate(rows.tolist())]
+            else:
+                words = data[starts[rows][:, None] + np.arange(size)]
+                found += [(rows[part], ids) for part, ids in self._merge_short(words) if len(part)]
+        counts = np.concatenate([np.full(len(rows), ids.shape[1]) for rows, ids in found])
+        places = np.empty(len(hashes), dtype=np.int64)
+        places[np.concatenate([rows for rows, _ in found])] = len(self.at) + np.arange(len(counts))
+        self.known.update(zip(hashes.tolist(), places.tolist()))
+        self.at = np.concatenate([self.at, len(self.ids) + np.cumsum(counts) - counts])
+        self.sizes = np.concatenate([self.sizes, counts])
+        self.ids = np.concatenate([self.ids, *(ids.ravel() for _, ids in found)])
+        return places
+
+    def _encode_plain(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of texts in which special tokens count as ordinary text."""
+        joined = "\0".join(texts) + "\0"
+        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        data = np.frombuffer(joined.encode(), np.uint8)
+        ends = np.cumsum([len(t) + 1 for t in texts]) - 1
+        starts = word_starts(codes, ends)
+        widths = 1 + (codes > 0x7F).astype(np.int64) + (codes > 0x7FF) + (codes > 0xFFFF)
+        places = np.concatenate([[0], np.cumsum(widths)])
+        begins, stops = places[starts], places[np.append(starts[1:], len(codes))]
+        hashes, at, word = np.unique(byte_hashes(data, begins, stops), return_index=True, return_inverse=True)
+        if len(self.known) + len(hashes) > CACHED_WORDS:
+            self._forget()
+        cached = np.fromiter(map(self.known.get, hashes.tolist(), repeat(-1)), np.int64, len(hashes))
+        new = np.flatnonzero(cached < 0)
+        if len(new):
+            cached[new] = self._learn(hashes[new], data, begins[at[new]], (stops - begins)[at[new]])
+        cached = cached[word]
+        fillers = np.searchsorted(starts, ends)
+        sizes = self.sizes[cached]
+        sizes[fillers] = 0
+        ids = gather(self.ids, self.at[cached], sizes)
+        return np.split(ids, np.cumsum(sizes)[fillers][:-1])
 
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; the strings of special tokens become their ids."""
-        found: list[list[str | int]] = []
-        for text in texts:
-            at, words = 0, []
-            for m in self.split.finditer(text) if self.special else ():
-                words += self.words.findall(text[at:m.start()])
-                words.append(self.special[m[0]])
-                at = m.end()
-            found.append(words + self.words.findall(text[at:] if at else text))
-        distinct = set().union(*found)
-        ids = {w: np.array([w], "<u4").tobytes() for w in self.special.values() if w in distinct}
-        distinct.difference_update(ids)
-        new = distinct.difference(self.cache)
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache.clear()
-            new = distinct
-        self._learn(new)
-        known = self.cache | ids if ids else self.cache
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in found]
-
-    def decode(self, ids: list[int]) -> str:
+        if not texts:
+            return []
+        marked = [i for i, t in enumerate(texts) if self.special and self.split.search(t)]
+        out = self._encode_plain(texts)
+        for i in marked:
+            pieces = self._encode_plain(self.split.split(texts[i]))
+            special = [np.array([self.special[s]]) for s in self.split.findall(texts[i])]
+            out[i] = np.concatenate([pieces[0], *(x for pair in zip(special, pieces[1:]) for x in pair)])
+        return out
+
+    def decode(self, ids: np.ndarray) -> str:
         """Text of ids, special tokens included; bytes that form no character become U+FFFD."""
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+        pool, starts, sizes = self.bytes_at
+        return gather(pool, starts[ids], sizes[ids]).tobytes().decode("utf-8", "replace")
+
+    def decimal(self, ids: np.ndarray) -> bytes:
+        """The ids in decimal, joined by commas."""
+        pool, starts, sizes = self.text_at
+        return gather(pool, starts[ids], sizes[ids])[:-1].tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -198,10 +283,9 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         encoder = load_encoder(tokenizer)
         counts, digests, decoded = [], [], []
-        for found in encoder.encode_batch([t or "" for t in batch.column(1).to_pylist()]):
-            ids = found.tolist()
+        for ids in encoder.encode_batch([t or "" for t in batch.column(1).to_pylist()]):
             counts.append(len(ids))
-            digests.append(hashlib.sha256(",".join(map(encoder.id_text.__getitem__, ids)).encode()).hexdigest())
+            digests.append(hashlib.sha256(encoder.decimal(ids)).hexdigest())
             decoded.append(hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
         return pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.string()),
                                 pa.array(decoded, pa.string())],

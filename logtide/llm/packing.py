@@ -16,43 +16,23 @@ offset they take.  Pieces are numbered within their length and joined to it.
 
 from __future__ import annotations
 
-import json
 import os
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtide.session import work_root
 
-from .bpe import WORD_PATTERN, byte_letters
+from .bpe import load_encoder
 from .text_batches import map_texts
 
 GROUPS = 250
 
 
-@lru_cache(maxsize=2)
-def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a tokenizers file, with its special tokens.
-
-    Its merged tokens must be numbered in the order of their merges.
-    """
-    with open(path, encoding="utf-8") as f:
-        spec = json.load(f)
-    letters, special = byte_letters(), {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-    vocabulary = {k: v for k, v in spec["model"]["vocab"].items() if k not in special}
-    made = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
-    if made != sorted(made) or made[0] < 256:
-        raise ValueError(f"the ids of {path} are not in the order of its merges")
-    return tiktoken.Encoding("packing", pat_str=WORD_PATTERN, special_tokens=special,
-                             mergeable_ranks={bytes(letters[c] for c in k): v for k, v in vocabulary.items()})
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Documents as runs of at most ``capacity`` tokens, with a checksum of their ids.
 
@@ -60,10 +40,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
     every piece but the first is full.
     """
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoding = load_tokenizer(tokenizer)
         owner, columns = [], ([], [], [], [])
-        for row, text in enumerate(batch.column(1).to_pylist()):
-            ids = np.array(encoding.encode(text or "", allowed_special="all") + [end_id], dtype="<u4")
+        texts = [t or "" for t in batch.column(1).to_pylist()]
+        for row, found in enumerate(load_encoder(tokenizer).encode_batch(texts)):
+            ids = np.append(found, end_id).astype("<u4")
             starts = range((len(ids) - 1) % capacity + 1 - capacity, len(ids), capacity)
             for piece, start in enumerate(starts):
                 begin, end = max(start, 0), start + capacity

@@ -64,6 +64,11 @@ def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base
     return mix(h + (ends - starts).astype(np.uint64))
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Fingerprint of each ``data[start:end]`` of a byte array."""
+    return _range_hashes(_BYTE_VALUES[data], starts, ends, _BYTE_BASE)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``slice_bytes`` of text each; a longer text stands alone."""
     sizes = np.nan_to_num(np.asarray(pa.compute.binary_length(texts).to_numpy(zero_copy_only=False),
