@@ -38,11 +38,12 @@ def _shared_key_hash(line: Column, min_chars: int) -> Column:
     return F.when(~short, F.xxhash64(line_key(line)))
 
 
-def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
+                      carry: tuple[str, ...] = ()) -> DataFrame:
     """Texts without the lines that at least ``min_docs`` documents hold.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A key
-    of at least ``min_chars`` code points found in ``min_docs`` documents loses
+    ``docs`` needs ``doc_id`` and ``text``; of its other columns, those named in
+    ``carry`` are returned as they are and the rest ignored.  A key of at least ``min_chars`` code points found in ``min_docs`` documents loses
     all its lines except those of the largest ``doc_id`` holding it.  Returns
     one row per input row: ``doc_id``, ``text`` (the lines left, joined by line
     feeds), ``n_lines`` before dropping and ``n_dropped``.
@@ -51,7 +52,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -
     as one document.  A row without ``doc_id`` is returned whole and counts for
     no key.  An empty table gives an empty result.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *carry)
     hashes = F.transform(F.split("text", "\n", -1), lambda x: _shared_key_hash(x, min_chars))
     holders = (
         texts.where(F.col("doc_id").isNotNull())
@@ -76,7 +77,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -
     n_lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
     return (
         texts.join(unwanted, "doc_id", "left")
-        .select("doc_id", "text", F.when(F.col("unwanted").isNotNull(), left).alias("left"))
+        .select("doc_id", "text", F.when(F.col("unwanted").isNotNull(), left).alias("left"), *carry)
         .select(
             "doc_id",
             F.when(F.col("left").isNull(), F.col("text"))
@@ -84,6 +85,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -
             n_lines.cast("long").alias("n_lines"),
             F.when(F.col("left").isNull(), F.lit(0))
             .otherwise(n_lines - F.size("left")).cast("long").alias("n_dropped"),
+            *carry,
         )
     )
 

@@ -144,6 +144,16 @@ def score_quality(docs: DataFrame, net: ConvNet, threshold: float = 0.3) -> Data
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def keep_good(docs: DataFrame, net: ConvNet, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores at least ``threshold``."""
+    at = docs.columns.index("text")
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(net.score(batch.column(at)) >= threshold))
+
+    return map_texts(docs, run, docs.schema, slice_bytes=1 << 18)
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of the ids is held out of training."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")

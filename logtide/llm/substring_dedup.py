@@ -86,11 +86,11 @@ def _cut(text: str, words: Words, row: int, drop: np.ndarray) -> tuple[str, str]
     return b"".join([*left, raw[at:]]).decode(), plain.decode()
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, window: int = 50, carry: tuple[str, ...] = ()) -> DataFrame:
     """Texts without the words of any ``window``-word run that an earlier document holds.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A word
-    goes if some run of ``window`` words covering it also occurs in a document
+    ``docs`` needs ``doc_id`` and ``text``; of its other columns, those named in
+    ``carry`` are returned as they are and the rest ignored.  A word goes if some run of ``window`` words covering it also occurs in a document
     with a smaller ``doc_id``; runs are judged on the texts as given.  Returns
     one row per input row: ``doc_id``, ``text`` (unchanged if nothing was
     removed, else without the removed words and the white space after them),
@@ -102,8 +102,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     work_root(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    given = docs.select("doc_id", "text")
-    texts = given.where(F.col("doc_id").isNotNull())
+    given = docs.select("doc_id", "text", *carry)
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    carried = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
 
     def anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, _, _, found = _windows(Words(batch.column(1)), window)
@@ -134,8 +135,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             digests.append(hashlib.sha256(plain.encode()).hexdigest())
         removed = np.concatenate([[0], np.cumsum(drop)])[words.first]
         return pa.record_batch([batch.column(0), pa.array(left, pa.string()), pa.array(words.counts(), pa.int64()),
-                                pa.array(np.diff(removed), pa.int64()), pa.array(digests, pa.string())],
-                               names=["doc_id", "text", "n_words", "n_removed", "kept_sha256"])
+                                pa.array(np.diff(removed), pa.int64()), pa.array(digests, pa.string()),
+                                *batch.columns[3:]],
+                               names=["doc_id", "text", "n_words", "n_removed", "kept_sha256", *carry])
 
     held = map_texts(texts, anchors, f"anchor long, doc_id {kind}").checkpoint()
     routes = (held.join(_repeats(held, "anchor"), "anchor")
@@ -143,8 +145,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     runs = map_texts(texts.join(routes, "doc_id"), compared, f"run long, doc_id {kind}")
     removed = (runs.join(_repeats(runs, "run"), "run").where(F.col("doc_id") > F.col("earliest"))
                .groupBy("doc_id").agg(F.collect_set("run").alias("runs")))
-    return map_texts(given.join(removed, "doc_id", "left"), cut,
-                     f"doc_id {kind}, text string, n_words long, n_removed long, kept_sha256 string")
+    return map_texts(given.join(removed, "doc_id", "left").select("doc_id", "text", "runs", *carry), cut,
+                     f"doc_id {kind}, text string, n_words long, n_removed long, kept_sha256 string{carried}")
 
 
 def document_passage_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logtide.session import ship_package
 
 from .word_hashes import text_slices
 
 
-def map_texts(rows: DataFrame, function: Callable[..., pa.RecordBatch], schema: str,
+def map_texts(rows: DataFrame, function: Callable[..., pa.RecordBatch], schema: str | StructType,
               text: str = "text", slice_bytes: int = 1 << 20) -> DataFrame:
     """Applies ``function`` to record batches that hold about ``slice_bytes`` of text.
 
