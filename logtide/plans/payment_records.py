@@ -134,26 +134,3 @@ SELECT DISTINCT rec_id, {_PAY_ID_SQL} AS pay_id,
        CAST(((({_PAY_ID_SQL}) % 50) + 50) % 50 AS INTEGER) AS route_part
 FROM payment_records
 """
-
-
-# ------------------------------------------------------- text record demo
-
-def text_records_of(spark: SparkSession, n: int) -> DataFrame:
-    """Keyed text records ``(i, "RECORD:i")`` for ``0 <= i < n``, in raw form."""
-    return spark.range(n).select(
-        F.col("id").alias("rec_id"), long_to_be_bytes("id").alias("rec_key"),
-        F.encode(F.concat(F.lit("RECORD:"), F.col("id").cast("string")), "UTF-8").alias("rec_value"))
-
-
-def text_record_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
-    """As many text records as the raw payment topic holds, published to a
-    topic folder, read back and decoded as payments: text is not a payment,
-    so every record comes back with a NULL payment and the reject flag."""
-    n = read_table(spark, base_dir, "payment_records").count()
-    topic = new_work_dir(spark, "text-topic")
-    publish_records(text_records_of(spark, n), topic)
-    back = spark.read.schema("rec_key binary, rec_value binary").parquet(topic)
-    payment, rejected = decode_payment(F.col("rec_value"))
-    return back.select(be_bytes_to_long("rec_key").alias("rec_id"),
-                       utf8_to_text("rec_value").alias("value_text"),
-                       payment.alias("payment"), rejected.alias("rejected"))

@@ -121,8 +121,9 @@ def coalesced_region_updates_of(updates: DataFrame,
 def merge_latest_of(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Merges changelog records into a latest-region table (user_name, region,
     rec_id): per user the batch record with the greatest rec_id replaces the
-    target row unless the target already holds a later one; a NULL region
-    removes the row.  Merging the same batch twice changes nothing."""
+    target row unless the target already holds a later one.  A deleted user stays
+    as a row with a NULL region, so that an old copy arriving later does not bring
+    the user back.  Merging the same batch twice changes nothing."""
     incoming = latest_by_key(keyed_updates(batch), ["user_name"], ["rec_id"], ["region"])
     t = target.select("user_name", F.col("region").alias("t_region"),
                       F.col("rec_id").alias("t_rec_id"))
@@ -130,11 +131,18 @@ def merge_latest_of(target: DataFrame, batch: DataFrame) -> DataFrame:
                         F.col("rec_id").alias("b_rec_id"))
     take_batch = F.col("b_rec_id").isNotNull() & (
         F.col("t_rec_id").isNull() | (F.col("b_rec_id") >= F.col("t_rec_id")))
-    merged = t.join(b, "user_name", "full_outer").select(
+    return t.join(b, "user_name", "full_outer").select(
         "user_name",
         F.when(take_batch, F.col("b_region")).otherwise(F.col("t_region")).alias("region"),
         F.when(take_batch, F.col("b_rec_id")).otherwise(F.col("t_rec_id")).alias("rec_id"))
-    return merged.where(F.col("region").isNotNull())
+
+
+def current_users(table: VersionedTable) -> DataFrame:
+    """The users of the last committed version, without the deleted ones."""
+    rows = table.read()
+    if rows is None:
+        rows = table.spark.createDataFrame([], "user_name string, region string, rec_id bigint")
+    return rows.where(F.col("region").isNotNull()).select("user_name", "region", "rec_id")
 
 
 def merge_into_table(table: VersionedTable, batch: DataFrame, version: int) -> DataFrame:
@@ -147,7 +155,7 @@ def merge_into_table(table: VersionedTable, batch: DataFrame, version: int) -> D
             [], "user_name string, region string, rec_id bigint")
     merged = merge_latest_of(base.select("user_name", "region", "rec_id"), batch)
     table.commit(merged, version)
-    return table.read(version)
+    return current_users(table)
 
 
 # ------------------------------------------------------- jobs on a folder

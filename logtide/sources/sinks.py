@@ -6,9 +6,21 @@ job and a retried overwrite of the same folder leaves the same content.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if nothing is there; any other fault is raised."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> str:
     """Writes ``df`` as a Parquet table folder and returns the path."""
@@ -33,10 +45,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def _committed(self):
-        try:
-            return self.spark.read.parquet(f"{self.path}/_commits/*")
-        except Exception:
-            return None
+        return read_if_present(self.spark, f"{self.path}/_commits/*", "version long")
 
     def latest_version(self, below: int | None = None) -> int | None:
         commits = self._committed()

@@ -27,14 +27,17 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
                  ) -> DataFrame:
     """Stream the files of table ``name`` landing in ``base_dir``.
 
-    ``glob`` selects the files of this topic inside a shared folder; it
-    defaults to ``<name>.parquet`` and may name the table as ``{table}``
-    (``"{table}-*.parquet"``).  Pass ``glob="*.parquet"`` when ``base_dir``
+    Without ``glob`` the topic is ``<name>.parquet``, a file or a folder of part
+    files; files added to the folder later are read too.  ``glob`` instead
+    selects the topic's files inside a shared folder, and may name the table as
+    ``{table}`` (``"{table}-*.parquet"``).  Pass ``glob="*.parquet"`` when ``base_dir``
     is a folder holding only this topic's part files.
     ``max_files_per_trigger`` bounds each micro-batch.
     """
-    reader = (spark.readStream.schema(schema_of(name))
-              .option("pathGlobFilter", (glob or "{table}.parquet").format(table=name)))
+    reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir.rstrip("/"))
+    if glob:
+        return reader.option("pathGlobFilter", glob.format(table=name)).parquet(base_dir.rstrip("/"))
+    # A pattern that matches the name alone: a plain path would have to be a folder.
+    return reader.parquet(f"{table_path(base_dir, name)[:-1]}[t]")

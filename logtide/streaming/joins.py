@@ -11,11 +11,15 @@ control folder and runs both stages once more.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from logtide.functions.labels import (MISSING_CLICK, MISSING_IMPRESSION, MISSING_STAGE,
                                       join_status_label)
 from logtide.plans.payment_sla import REC_ID_COLS, STAGES, last_path
+from logtide.sources.sinks import read_if_present
 from logtide.streaming.lateness import clean_stream, drop_late_run
 from logtide.streaming.runner import StreamDirs, new_stream_dirs, run_available
 
@@ -36,14 +40,24 @@ def _kept(*cols: str) -> Column:
 def _records(stream: DataFrame, key: str, value: str, retention_seconds: int) -> DataFrame:
     """Watermarked, de-duplicated records with a key and a value.  Copies share
     rec_id and ts, so keying the de-duplication by both is exact while its state
-    is bounded by the watermark."""
-    return (stream.withWatermark("ts", f"{retention_seconds} seconds")
+    is bounded by the watermark.  A record exactly as old as the retention is not
+    late, but one at the watermark is dropped, hence the second more."""
+    return (stream.withWatermark("ts", f"{retention_seconds + 1} seconds")
             .dropDuplicates(["rec_id", "ts"])
             .where(_kept(key, value)))
 
 
-def _use_max_watermark(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "max")
+@contextmanager
+def _max_watermark(spark: SparkSession) -> Iterator[None]:
+    """The watermark follows the faster input while a query starts in here; other
+    queries of the session keep their own policy."""
+    name = "spark.sql.streaming.multipleWatermarkPolicy"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "max")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def _within(t: Column, anchor: Column, seconds: int) -> Column:
@@ -60,18 +74,19 @@ def _run_stages(spark: SparkSession, base_dir: str, tables: list[str], dirs: Str
                 writer, close: bool, marker_table: str, marker: dict,
                 retention_seconds: int, stream_opts: dict) -> None:
     drop_late_run(spark, base_dir, tables, dirs, retention_seconds, **stream_opts)
-    run_available(writer, dirs.checkpoint)
+    with _max_watermark(spark):
+        run_available(writer, dirs.checkpoint)
     if close:
         dirs.close_input(spark, marker_table, **marker)
         drop_late_run(spark, base_dir, tables, dirs, retention_seconds, **stream_opts)
-        run_available(writer, dirs.checkpoint)
+        with _max_watermark(spark):
+            run_available(writer, dirs.checkpoint)
 
 
 def settled_ad_status_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
                           retention_seconds: int = RETENTION_SECONDS, close: bool = True,
                           **stream_opts) -> None:
     """Full outer interval join of the impression and click streams, labelled."""
-    _use_max_watermark(spark)
     sides = []
     for table, p in (("impressions", "imp"), ("clickthroughs", "click")):
         recs = _records(clean_stream(spark, dirs, table), "ad_key", "status",
@@ -111,7 +126,6 @@ def payment_paths_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
     join states the bound it implies on the request time (a stage lies within
     -w .. i*w of the request), which is what lets the state be evicted.
     """
-    _use_max_watermark(spark)
     stream = clean_stream(spark, dirs, "stage_events")
     sides = []
     for topic, p, _ in STAGES:
@@ -203,14 +217,14 @@ def _group_params(spark: SparkSession, dirs: StreamDirs, bucket_seconds: int,
                   hash_parts: int | None) -> tuple[int, int]:
     """Group sizing stored beside the checkpoint: the first run's choice wins."""
     path = f"{dirs.root}/group-params"
-    try:
-        row = spark.read.parquet(path).first()
-        return int(row.bucket_seconds), int(row.hash_parts)
-    except Exception:
-        parts = hash_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (spark.createDataFrame([(bucket_seconds, parts)], "bucket_seconds int, hash_parts int")
-         .write.mode("overwrite").parquet(path))
-        return bucket_seconds, parts
+    schema = "bucket_seconds int, hash_parts int"
+    stored = read_if_present(spark, path, schema)
+    if stored is not None:
+        row = stored.first()
+        return row.bucket_seconds, row.hash_parts
+    parts = hash_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.createDataFrame([(bucket_seconds, parts)], schema).write.mode("overwrite").parquet(path)
+    return bucket_seconds, parts
 
 
 def eager_ad_status_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
@@ -238,7 +252,6 @@ def eager_ad_status_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
     from logtide.session import ship_package
 
     ship_package(spark)
-    _use_max_watermark(spark)
     bucket_seconds, hash_parts = _group_params(spark, dirs, bucket_seconds, hash_parts)
     window_us, bucket_us = WINDOW_SECONDS * 1_000_000, bucket_seconds * 1_000_000
     sides = []
@@ -264,7 +277,8 @@ def eager_ad_status_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
         GroupStateTimeout.EventTimeTimeout)
     writer = feed.writeStream.format("parquet").option("path", dirs.sink)
     drop_late_run(spark, base_dir, AD_TOPICS, dirs, retention_seconds, **stream_opts)
-    run_available(writer, dirs.checkpoint)
+    with _max_watermark(spark):
+        run_available(writer, dirs.checkpoint)
 
 
 def ad_status_stream(spark: SparkSession, base_dir: str) -> DataFrame:

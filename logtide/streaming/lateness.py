@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from logtide.operators.scans import range_bucket
+from logtide.sources.sinks import read_if_present
 from logtide.sources.topics import stream_table
 from logtide.streaming.runner import StreamDirs, run_available, topic_with_control
 
@@ -64,15 +65,14 @@ def drop_late_run(spark: SparkSession, base_dir: str, tables: list[str], dirs: S
         running maximum, so only the previous batch's value is read."""
         if batch_id == 0:
             return None
-        try:
-            return (spark.read.schema("max_us long, batch_id long")
-                    .parquet(f"{max_dir}/b{batch_id - 1:012d}").first()[0])
-        except Exception:
-            try:
-                return (spark.read.schema("max_us long, batch_id long").parquet(f"{max_dir}/*")
-                        .where(F.col("batch_id") < batch_id).agg(F.max("max_us")).first()[0])
-            except Exception:
-                return None
+        schema = "max_us long, batch_id long"
+        before = read_if_present(spark, f"{max_dir}/b{batch_id - 1:012d}", schema)
+        if before is not None:
+            return before.first()[0]
+        # Batches without records leave gaps in the numbering.
+        earlier = read_if_present(spark, f"{max_dir}/*", schema)
+        return None if earlier is None else (
+            earlier.where(F.col("batch_id") < batch_id).agg(F.max("max_us")).first()[0])
 
     def clean(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logtide.operators.tables import count_deltas, latest_by_key
-from logtide.plans.regions import LARGE_REGION_MIN_USERS, merge_into_table
+from logtide.plans.regions import LARGE_REGION_MIN_USERS, current_users, merge_into_table
 from logtide.session import ship_package
 from logtide.sources.sinks import VersionedTable
 from logtide.sources.topics import stream_table
@@ -159,10 +159,7 @@ def user_region_table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest-region table maintained from the stream, as last committed."""
     dirs = new_stream_dirs(spark, "user-table")
     table_run(spark, base_dir, dirs.sink, dirs.checkpoint)
-    current = VersionedTable(spark, dirs.sink).read()
-    if current is None:
-        return spark.createDataFrame([], "user_name string, region string, rec_id bigint")
-    return current.select("user_name", "region", "rec_id")
+    return current_users(VersionedTable(spark, dirs.sink))
 
 
 def coalesced_region_updates_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ decoders on the whole test topic and on hand-made odd records."""
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from logtide.functions.payments import decode_payment
+from logtide.functions.payments import decode_payment, shortest_float
 from logtide.functions.records import (be_bytes_to_long, long_to_be_bytes, route_partition,
                                        utf8_to_text)
 from logtide.plans import payment_records, words
@@ -17,12 +19,17 @@ from logtide.sources.topics import read_table
 ACCOUNT_FIELDS = ["sortCode", "accountNumber", "balance", "currency"]
 
 
+NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
+
+
 def _float(v):
     """Plain reading of a float field: number or numeric text, missing -> 0.0."""
     if v is None:
         return 0.0
     if isinstance(v, bool) or isinstance(v, (dict, list)):
         raise ValueError("not a number")
+    if not NUMBER.fullmatch(str(v).strip()):
+        raise ValueError("not a number")
     f = np.float32(float(str(v).strip()))
     if not np.isfinite(f):
         raise ValueError("not finite")
@@ -95,6 +102,16 @@ ODD = [
     b'{"amount":NaN}',                                               # non-numeric number
     b'{"amount":1,"se\xff\xfender":null}',                           # invalid UTF-8
     None,                                                            # NULL value
+    b'{"amount":1}{"amount":2}',                                     # two objects
+    b'{"amount":1},{"amount":2}',                                    # two objects, a comma between
+    b'{"amount":1} x}',                                              # text after the object
+    b'{"amount":1}]x',                                               # a bracket after the object
+    b'\n\t{"amount":3}\r\n ',                                        # white space around it
+    b'{"sender":{"sortCode":{"a":1}}}',                              # an object for text
+    b'{"sender":{"sortCode":["a"]}}',                                # a list for text
+    b'{"amount":"10f"}',                                             # a number with a suffix
+    b'{"receiver":{"balance":"1d"}}',                                # the same in an account
+    b'{"amount":" 1.5e1 "}',                                         # a number with spaces
 ]
 
 
@@ -108,6 +125,10 @@ def test_decoding_rules_on_odd_records(spark):
     assert got[4] == ((0.0, None, None), False)
     assert got[5] == ((10.0, None, None), False)
     assert got[13] == (None, False)
+    for i in (14, 15, 16, 17, 19, 20, 21, 22):
+        assert got[i] == (None, True), ODD[i]
+    assert got[18] == ((3.0, None, None), False)
+    assert got[23] == ((15.0, None, None), False)
 
 
 def test_export_text_of_documented_payment(spark):
@@ -206,14 +227,6 @@ def test_fanout_matches_unicode_case_mapping(spark, sf_small):
         assert got[("lower", rec_id)] == (None if w is None else w.lower())
 
 
-def test_text_records_are_rejected_as_payments(spark, sf_tiny):
-    got = payment_records.text_record_sequence(spark, sf_tiny).collect()
-    n = read_table(spark, sf_tiny, "payment_records").count()
-    assert sorted(r.rec_id for r in got) == list(range(n))
-    assert all(r.value_text == f"RECORD:{r.rec_id}" and r.payment is None and r.rejected
-               for r in got)
-
-
 def test_ingest_writes_accepted_and_quarantined(spark, sf_tiny):
     import tempfile
     out = tempfile.mkdtemp(prefix="logtide-ingest-")
@@ -225,3 +238,13 @@ def test_ingest_writes_accepted_and_quarantined(spark, sf_tiny):
     assert ok.count() + bad.count() == decoded.count()
     assert bad.count() == decoded.where("rejected").count()
     assert "rec_value" in bad.columns and bad.where("rec_value is null").count() == 0
+
+
+def test_floats_of_any_size_are_shortest(spark):
+    bits = np.random.default_rng(4).integers(0, 2 ** 32, 100_000, dtype=np.uint32)
+    floats = bits.view(np.float32)
+    floats = floats[np.isfinite(floats)]
+    rows = spark.createDataFrame(pd.DataFrame({"x": floats}), "x float")
+    got = rows.select("x", shortest_float(F.col("x")).alias("s")).toPandas()
+    wrong = [(x, s, _java_float(x)) for x, s in zip(got["x"], got["s"]) if s != _java_float(x)]
+    assert not wrong, wrong[:5]

@@ -124,7 +124,7 @@ def test_region_streams_equal_batch(spark, sf):
     tab = _stream_dirs()
     sregions.table_run(spark, src, tab.sink, tab.checkpoint, **opts)
     from logtide.sources.sinks import VersionedTable
-    table = VersionedTable(spark, tab.sink).read().select("user_name", "region", "rec_id")
+    table = regions.current_users(VersionedTable(spark, tab.sink))
     assert rows_of(table) == rows_of(regions.latest_user_region(spark, sf).drop("ts"))
 
 
