@@ -61,6 +61,11 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.path}/data/version={v}")
 
+    def read_below(self, version: int, schema: str) -> DataFrame:
+        """The last version committed before ``version``; empty if there is none."""
+        below = self.latest_version(below=version)
+        return self.spark.createDataFrame([], schema) if below is None else self.read(below)
+
     def commit(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/data/version={version}")
         (self.spark.range(1).select(F.lit(version).cast("long").alias("version"))

@@ -1,98 +1,121 @@
 """Streaming users-per-region jobs.
 
-Each user's current region is durable keyed state.  A record changes the
+Each user's last record is kept in a versioned table.  A record changes the
 user's region from old to new (a rewrite of the same value, a delete of an
 absent user, a copy or a replayed record changes nothing); changes become
--1/+1 steps per region that a streaming aggregate sums in update form.
+-1/+1 steps per region.  Every batch runs the same skew-safe operators as the
+batch jobs, so a user that never stops updating is spread over several tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter
 
-from logtide.operators.tables import count_deltas, latest_by_key
-from logtide.plans.regions import LARGE_REGION_MIN_USERS, current_users, merge_into_table
-from logtide.session import ship_package
+from logtide.functions.records import long_to_be_bytes
+from logtide.operators.scans import range_bucket
+from logtide.operators.tables import count_deltas, latest_by_key, running_counts, table_changes
+from logtide.plans.regions import LARGE_REGION_MIN_USERS, current_users, keyed_updates, merge_into_table
 from logtide.sources.sinks import VersionedTable
 from logtide.sources.topics import stream_table
 from logtide.streaming.runner import (last_per_key, new_stream_dirs, read_batches,
                                       run_available, write_batch)
 
-CHANGE_OUT = ("user_name string, rec_id long, ts timestamp, old_region string, "
-              "new_region string")
-USER_STATE = "region string, last_rec_id long"
-
-
-def _user_changes(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    """Applies one user's new records in rec_id order and emits the changes.
-
-    A user's records in one batch are few, so plain Python over the column
-    arrays is cheaper here than whole-frame pandas operations."""
-    current, last = state.get if state.exists else (None, None)
-    frames = list(batches)
-    recs = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    ids = recs["rec_id"].to_numpy()
-    order = ids.argsort(kind="stable")
-    regions_ = recs["region"].to_numpy(dtype=object)
-    stamps = recs["ts"].to_numpy()
-    out_ids, out_ts, out_old, out_new = [], [], [], []
-    for i in order:
-        rec_id = int(ids[i])
-        if last is not None and rec_id <= last:
-            continue                      # a copy, or a record applied before
-        new = regions_[i]
-        new = None if new is None or new != new else new
-        if new != current:
-            out_ids.append(rec_id)
-            out_ts.append(stamps[i])
-            out_old.append(current)
-            out_new.append(new)
-            current = new
-        last = rec_id
-    if last is not None:
-        state.update((current, last))
-    if out_ids:
-        yield pd.DataFrame({"user_name": [key[0]] * len(out_ids), "rec_id": out_ids,
-                            "ts": out_ts, "old_region": out_old, "new_region": out_new})
-
-
-def change_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The changelog stream turned into old/new change events (append form)."""
-    ship_package(spark)
-    updates = (stream_table(spark, source_dir, "region_updates", glob, max_files_per_trigger)
-               .where(F.col("user_name").isNotNull()))
-    return updates.groupBy("user_name").applyInPandasWithState(
-        _user_changes, CHANGE_OUT, USER_STATE, "append", GroupStateTimeout.NoTimeout)
+USERS = "user_name string, region string, rec_id bigint"
 
 
-def changelog_run(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
-                  **stream_opts) -> None:
-    changes = change_stream(spark, source_dir, **stream_opts).drop("ts")
-    run_available(changes.writeStream.format("parquet").option("path", sink), checkpoint)
+def changes_of_batch(batch: DataFrame, users: DataFrame) -> DataFrame:
+    """Change events of new records, given each user's last applied record.
+
+    A record not later than that one changes nothing.  The last value of each
+    user in the batch joins the records as a first row to compare with.
+    """
+    last = users.select("user_name", F.col("region").alias("_region"), F.col("rec_id").alias("_last"))
+    new = (keyed_updates(batch).select("user_name", "rec_id", "ts", "region").join(last, "user_name", "left")
+           .where(F.col("_last").isNull() | (F.col("rec_id") > F.col("_last"))))
+    seeds = (new.where(F.col("_last").isNotNull())
+             .select("user_name", F.col("_last").alias("rec_id"), F.lit(None).cast("timestamp").alias("ts"),
+                     F.col("_region").alias("region"), F.lit(True).alias("_seed")).distinct())
+    rows = new.drop("_region", "_last").withColumn("_seed", F.lit(False)).unionByName(seeds)
+    changes = table_changes(rows, ["user_name"], ["rec_id"], "region", range_bucket(batch, "rec_id"),
+                            "old_region", "new_region")
+    return changes.where(~F.col("_seed")).drop("_seed")
+
+
+def changes_writer(spark: SparkSession, source_dir: str, checkpoint: str,
+                   publish: Callable[[DataFrame, int], None], glob: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataStreamWriter:
+    """Turns the changelog stream into change events and hands each batch's to ``publish``.
+
+    The users' last values are a versioned table beside the checkpoint, committed
+    after the batch is published; a replayed batch starts from the same version.
+    """
+    users = VersionedTable(spark, f"{checkpoint}-users")
 
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        changes = changes_of_batch(batch, users.read_below(batch_id, USERS)).persist()
+        try:
+            publish(changes, batch_id)
+            merge_into_table(users, batch, batch_id)
+        finally:
+            changes.unpersist()
+            batch.unpersist()
 
-def _region_counts(changes: DataFrame) -> DataFrame:
-    deltas = count_deltas(changes, "old_region", "new_region", "region", ["rec_id"])
-    return deltas.groupBy("region").agg(F.sum("delta").cast("long").alias("user_count"))
+    stream = (stream_table(spark, source_dir, "region_updates", glob, max_files_per_trigger)
+              .where(F.col("user_name").isNotNull()))
+    return stream.writeStream.foreachBatch(step)
+
+
+def changelog_run(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
+                  **stream_opts) -> None:
+    run_available(changes_writer(spark, source_dir, checkpoint, lambda changes, batch_id: write_batch(
+        changes.select("user_name", "rec_id", "old_region", "new_region"), sink, batch_id), **stream_opts), checkpoint)
 
 
 def region_counts_run(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
                       min_users: int | None = None, **stream_opts) -> None:
-    """Count updates per batch in update form; with ``min_users`` a count
-    below it is published as a tombstone (NULL)."""
-    counts = _region_counts(change_stream(spark, source_dir, **stream_opts))
-    if min_users is not None:
-        counts = counts.withColumn("user_count", F.when(F.col("user_count") >= min_users,
-                                                        F.col("user_count")))
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id)))
-    run_available(writer, checkpoint)
+    """New counts of the regions that each batch touched; with ``min_users`` a
+    count below it is published as a tombstone (NULL)."""
+    counts = VersionedTable(spark, f"{checkpoint}-counts")
+
+    def publish(changes: DataFrame, batch_id: int) -> None:
+        before = counts.read_below(batch_id, "region string, user_count long, touched boolean")
+        deltas = count_deltas(changes, "old_region", "new_region", "region", ["rec_id"])
+        now = (before.select("region", "user_count", F.lit(False).alias("touched"))
+               .unionByName(deltas.select("region", F.col("delta").cast("long").alias("user_count"),
+                                          F.lit(True).alias("touched")))
+               .groupBy("region").agg(F.sum("user_count").alias("user_count"), F.max("touched").alias("touched")))
+        counts.commit(now, batch_id)
+        updates = counts.read(batch_id).where("touched").drop("touched")
+        if min_users is not None:
+            updates = updates.withColumn("user_count", F.when(F.col("user_count") >= min_users, F.col("user_count")))
+        write_batch(updates, sink, batch_id)
+
+    run_available(changes_writer(spark, source_dir, checkpoint, publish, **stream_opts), checkpoint)
+
+
+def large_regions_topic_run(spark: SparkSession, source_dir: str, topic: str, checkpoint: str,
+                            min_users: int = LARGE_REGION_MIN_USERS, **stream_opts) -> None:
+    """Publishes every count step that leaves a region at ``min_users`` or more, as a
+    raw record: the region's UTF-8 bytes and the count in 8 big-endian bytes."""
+    counts = VersionedTable(spark, f"{checkpoint}-counts")
+
+    def publish(changes: DataFrame, batch_id: int) -> None:
+        before = counts.read_below(batch_id, "region string, before long")
+        deltas = count_deltas(changes, "old_region", "new_region", "region", ["rec_id"])
+        steps = running_counts(deltas, "region", "rec_id", range_bucket(changes, "rec_id"), "user_count")
+        count = F.col("user_count") + F.coalesce("before", F.lit(0))
+        records = (steps.join(before, "region", "left").where(count >= min_users)
+                   .select("rec_id", F.encode("region", "UTF-8").alias("rec_key"),
+                           long_to_be_bytes(count).alias("rec_value")))
+        write_batch(records, topic, batch_id)
+        counts.commit(before.unionByName(deltas.select("region", F.col("delta").cast("long").alias("before")))
+                      .groupBy("region").agg(F.sum("before").alias("before")), batch_id)
+
+    run_available(changes_writer(spark, source_dir, checkpoint, publish, **stream_opts), checkpoint)
 
 
 def table_run(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
@@ -113,14 +136,12 @@ def coalesced_run(spark: SparkSession, source_dir: str, sink: str, checkpoint: s
     flush collapsed to the latest.  With ``flush_seconds`` the query keeps
     running on a processing-time trigger and is returned; without it, what is
     available is flushed once and the call returns when done."""
-    changes = change_stream(spark, source_dir, **stream_opts)
-
-    def flush(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_by_key(batch, ["user_name"], ["rec_id"], ["new_region"])
+    def flush(changes: DataFrame, batch_id: int) -> None:
+        latest = latest_by_key(changes, ["user_name"], ["rec_id"], ["new_region"])
         write_batch(latest.select("user_name", F.col("new_region").alias("region"), "rec_id"),
                     sink, batch_id)
 
-    writer = changes.writeStream.foreachBatch(flush)
+    writer = changes_writer(spark, source_dir, checkpoint, flush, **stream_opts)
     if flush_seconds:
         return (writer.option("checkpointLocation", checkpoint)
                 .trigger(processingTime=f"{flush_seconds} seconds").start())
@@ -131,11 +152,11 @@ def coalesced_run(spark: SparkSession, source_dir: str, sink: str, checkpoint: s
 # ------------------------------------------------------- jobs on a folder
 
 def user_region_changelog_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All change events emitted by the keyed-state changelog stream."""
+    """All change events that the changelog stream emitted."""
     dirs = new_stream_dirs(spark, "user-changes")
     changelog_run(spark, base_dir, dirs.sink, dirs.checkpoint)
-    return spark.read.schema("user_name string, rec_id long, old_region string, "
-                             "new_region string").parquet(dirs.sink)
+    return read_batches(spark, dirs.sink, "user_name string, rec_id long, old_region string, "
+                                          "new_region string").drop("batch_id")
 
 
 def region_count_changelog_stream(spark: SparkSession, base_dir: str) -> DataFrame:

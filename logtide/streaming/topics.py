@@ -3,30 +3,58 @@ bounded drain (backfill) and incremental ingest in bounded bites."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from logtide.sources.schemas import schema_of
 from logtide.sources.topics import stream_table
-from logtide.streaming.runner import new_stream_dirs, run_available
+from logtide.sources.sinks import read_if_present
+from logtide.streaming.runner import new_stream_dirs, run_available, write_batch
+
+
+def not_yet_written(batch: DataFrame, sink: str, batch_id: int) -> DataFrame:
+    """One row per record of ``batch`` that no earlier batch wrote to ``sink``.
+
+    Only written records in the batch's own ``rec_id`` range are looked at, so
+    no list of seen ids has to be kept.
+    """
+    batch = batch.dropDuplicates(["rec_id"])
+    written = read_if_present(batch.sparkSession, sink, "rec_id long, batch_id long")
+    lowest, highest = batch.agg(F.min("rec_id"), F.max("rec_id")).first()
+    if written is None or lowest is None:
+        return batch
+    earlier = written.where((F.col("batch_id") < batch_id) & F.col("rec_id").between(lowest, highest))
+    return batch.join(earlier.select("rec_id"), "rec_id", "left_anti")
+
+
+def copy_writer(stream: DataFrame, sink: str, distinct: bool) -> DataStreamWriter:
+    """Writes each batch to a folder of its own, which a replayed batch overwrites."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_batch(not_yet_written(batch, sink, batch_id) if distinct else batch, sink, batch_id)
+        finally:
+            batch.unpersist()
+
+    return stream.writeStream.foreachBatch(write)
 
 
 def scan_run(spark: SparkSession, source_dir: str, table: str, sink: str, checkpoint: str,
              glob: str | None = None, max_files_per_trigger: int | None = None,
              distinct: bool = False) -> None:
-    """Copies the topic's records to a file sink (exactly once via its commit log).
+    """Copies the topic's records to a sink of one folder per batch.
 
     With ``distinct`` a record (``rec_id``) is written once however many
-    copies arrive, in whatever batch or run; the seen ids are kept as state.
-    Files landing after a run are picked up by the next run.
+    copies arrive, in whatever batch or run.  Files landing after a run are
+    picked up by the next run, which may ask for ``distinct`` where the first
+    did not.
     """
     stream = stream_table(spark, source_dir, table, glob, max_files_per_trigger)
-    if distinct:
-        stream = stream.dropDuplicates(["rec_id"])
-    run_available(stream.writeStream.format("parquet").option("path", sink), checkpoint)
+    run_available(copy_writer(stream, sink, distinct), checkpoint)
 
 
 def read_sink(spark: SparkSession, sink: str, table: str) -> DataFrame:
-    return spark.read.schema(schema_of(table)).parquet(sink)
+    return spark.read.schema(schema_of(table)).parquet(sink).select(schema_of(table).fieldNames())
 
 
 def impressions_stream_scan(spark: SparkSession, base_dir: str) -> DataFrame:

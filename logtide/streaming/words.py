@@ -1,49 +1,46 @@
-"""Streaming word jobs: running count with keyed state, totals in update
+"""Streaming word jobs: running count, totals in update
 form, and the two-branch case fan-out."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from logtide.plans.words import fanout_branches_of
-from logtide.session import ship_package
+from logtide.plans.words import fanout_branches_of, running_count_of
+from logtide.sources.sinks import VersionedTable
 from logtide.sources.topics import stream_table
 from logtide.streaming.runner import (new_stream_dirs, read_batches, run_available,
                                       write_batch, last_per_key)
+from logtide.streaming.topics import not_yet_written
 
 RUNNING_OUT = "rec_id long, word string, running_count long"
-RUNNING_STATE = "count long, last_rec_id long"
-
-
-def _count_words(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    """Counts one word's new records in rec_id order.  Records at or below the
-    last counted rec_id (copies, replays) are neither counted nor emitted."""
-    count, last = state.get if state.exists else (0, None)
-    ids = np.unique(np.concatenate([b["rec_id"].to_numpy() for b in batches]))
-    if last is not None:
-        ids = ids[ids > last]
-    if len(ids):
-        running = count + np.arange(1, len(ids) + 1, dtype=np.int64)
-        state.update((int(running[-1]), int(ids[-1])))
-        yield pd.DataFrame({"rec_id": ids, "word": [key[0]] * len(ids),
-                            "running_count": running})
 
 
 def running_count_run(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
                       glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Running word count with durable per-word state, one output per record."""
-    ship_package(spark)
+    """Running word count, one output per record, going on from earlier batches.
+
+    A table beside the checkpoint holds every word's total after each batch.  A
+    batch counts its own records with the skew-safe scan and adds those totals.
+    A record that arrives after later ones is counted when it arrives.
+    """
+    totals = VersionedTable(spark, f"{checkpoint}-totals")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            before = totals.read_below(batch_id, "word string, total long")
+            new = not_yet_written(batch, sink, batch_id)
+            counted = running_count_of(new, ["word"]).join(before, "word", "left")
+            write_batch(counted.select("rec_id", "word", (F.col("running_count") + F.coalesce(
+                "total", F.lit(0))).alias("running_count")), sink, batch_id)
+            added = new.groupBy("word").agg(F.count("*").alias("total"))
+            totals.commit(before.unionByName(added).groupBy("word").agg(F.sum("total").alias("total")), batch_id)
+        finally:
+            batch.unpersist()
+
     words = (stream_table(spark, source_dir, "word_feed", glob, max_files_per_trigger)
              .where(F.col("word").isNotNull()).select("rec_id", "word"))
-    counted = words.groupBy("word").applyInPandasWithState(
-        _count_words, RUNNING_OUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_available(counted.writeStream.format("parquet").option("path", sink), checkpoint)
+    run_available(words.writeStream.foreachBatch(count), checkpoint)
 
 
 def totals_run(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
@@ -84,7 +81,7 @@ def running_word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running word count on the word stream, read back from its sink."""
     dirs = new_stream_dirs(spark, "running-words")
     running_count_run(spark, base_dir, dirs.sink, dirs.checkpoint)
-    return spark.read.schema(RUNNING_OUT).parquet(dirs.sink)
+    return read_batches(spark, dirs.sink, RUNNING_OUT).drop("batch_id")
 
 
 def word_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:

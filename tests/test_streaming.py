@@ -4,13 +4,16 @@ from the checkpoint with files that landed in between."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from logtide.plans import ads, payment_records, payment_sla, regions, shoppers, words
+from logtide.sources.sinks import VersionedTable
 from logtide.sources.topics import read_table
 from logtide.streaming import joins, lateness, records, topics
 from logtide.streaming import regions as sregions
@@ -82,7 +85,7 @@ def test_running_count_with_restart(spark, sf):
     swords.running_count_run(spark, src, dirs.sink, dirs.checkpoint, glob="*.parquet",
                              max_files_per_trigger=1)
     swords.running_count_run(spark, src, dirs.sink, dirs.checkpoint, glob="*.parquet")
-    got = spark.read.schema(swords.RUNNING_OUT).parquet(dirs.sink)
+    got = read_batches(spark, dirs.sink, swords.RUNNING_OUT).drop("batch_id")
     assert rows_of(got) == rows_of(words.running_word_count(spark, sf))
 
 
@@ -111,8 +114,8 @@ def test_region_streams_equal_batch(spark, sf):
     opts = dict(glob="*.parquet", max_files_per_trigger=1)
     ch = _stream_dirs()
     sregions.changelog_run(spark, src, ch.sink, ch.checkpoint, **opts)
-    changes = spark.read.schema("user_name string, rec_id long, old_region string, "
-                                "new_region string").parquet(ch.sink)
+    changes = read_batches(spark, ch.sink, "user_name string, rec_id long, old_region string, "
+                                           "new_region string").drop("batch_id")
     assert rows_of(changes) == rows_of(regions.user_region_changelog(spark, sf))
     cnt = _stream_dirs()
     sregions.region_counts_run(spark, src, cnt.sink, cnt.checkpoint, **opts)
@@ -123,7 +126,6 @@ def test_region_streams_equal_batch(spark, sf):
     assert rows_of(final) == rows_of(want)
     tab = _stream_dirs()
     sregions.table_run(spark, src, tab.sink, tab.checkpoint, **opts)
-    from logtide.sources.sinks import VersionedTable
     table = regions.current_users(VersionedTable(spark, tab.sink))
     assert rows_of(table) == rows_of(regions.latest_user_region(spark, sf).drop("ts"))
 
@@ -237,9 +239,9 @@ def test_incremental_ingest_stopped_midway(spark, sf):
     dirs = _stream_dirs()
     land(sf, "payment_records", src, 6)
     # a run that is stopped after its first bite ...
-    first = (topics.stream_table(spark, src, "payment_records", "*.parquet", 1)
-             .dropDuplicates(["rec_id"]).writeStream.format("parquet")
-             .option("path", dirs.sink).option("checkpointLocation", dirs.checkpoint)
+    first = (topics.copy_writer(topics.stream_table(spark, src, "payment_records", "*.parquet", 1),
+                                dirs.sink, distinct=True)
+             .option("checkpointLocation", dirs.checkpoint)
              .trigger(processingTime="1 second").start())
     try:
         while not first.recentProgress or first.recentProgress[-1]["numInputRows"] == 0:
@@ -285,3 +287,97 @@ def test_settled_join_resumes_across_runs(spark, sf):
     clean = _ad_inputs(spark, sf)
     assert rows_of(got) == rows_of(ads.ad_status_settled_of(clean["impressions"],
                                                             clean["clickthroughs"]))
+
+
+@pytest.mark.parametrize("folder", [False, True])
+def test_a_topic_is_one_file_or_a_folder(spark, sf, folder):
+    base = _folder("layout")
+    name = os.path.join(base, "payment_records.parquet")
+    table = pq.read_table(os.path.join(sf, "payment_records.parquet"))
+    if folder:
+        os.mkdir(name)
+        half = table.num_rows // 2
+        pq.write_table(table.slice(0, half), os.path.join(name, "a.parquet"))
+    else:
+        pq.write_table(table, name)
+    dirs = _stream_dirs()
+    # a backfill, then incremental runs from where it ended
+    topics.scan_run(spark, base, "payment_records", dirs.sink, dirs.checkpoint)
+    if folder:
+        pq.write_table(table.slice(half), os.path.join(name, "b.parquet"))
+        topics.scan_run(spark, base, "payment_records", dirs.sink, dirs.checkpoint, distinct=True)
+    got = topics.read_sink(spark, dirs.sink, "payment_records")
+    want = read_table(spark, base, "payment_records")
+    assert rows_of(got.distinct()) == rows_of(want.distinct())
+
+
+def _updates(spark, rows):
+    stamp = dt.datetime(2026, 11, 1)
+    return spark.createDataFrame([(i, stamp, u, r) for i, u, r in rows],
+                                 "rec_id long, ts timestamp, user_name string, region string")
+
+
+def test_an_old_copy_does_not_bring_a_deleted_user_back(spark):
+    table = VersionedTable(spark, _folder("tombstones"))
+    for version, row in enumerate([(5, "ann", "eu"), (10, "ann", None), (5, "ann", "eu")]):
+        left = regions.merge_into_table(table, _updates(spark, [row]), version)
+    assert left.count() == 0
+
+
+def test_a_read_fault_is_no_empty_table(spark, monkeypatch):
+    table = VersionedTable(spark, _folder("fault"))
+    regions.merge_into_table(table, _updates(spark, [(1, "ann", "eu"), (2, "bob", "us")]), 0)
+
+    def fail(*args, **kwargs):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr("pyspark.sql.readwriter.DataFrameReader.parquet", fail)
+        with pytest.raises(OSError):
+            regions.merge_into_table(table, _updates(spark, [(3, "cat", "eu")]), 1)
+    assert regions.current_users(table).count() == 2
+
+
+def test_records_out_of_order_are_counted(spark):
+    src, dirs = _folder("order"), _stream_dirs()
+    stamp = dt.datetime(2026, 11, 1)
+    for i, ids in enumerate([[10], [5, 11, 10]]):
+        rows = pa.table({"rec_id": ids, "ts": [stamp] * len(ids), "src_part": pa.array([0] * len(ids), pa.int32()),
+                         "word": ["a"] * len(ids)})
+        path = os.path.join(src, f"{i}.parquet")
+        pq.write_table(rows, path)
+        _stamp(path, i)
+        swords.running_count_run(spark, src, dirs.sink, dirs.checkpoint, glob="*.parquet")
+    got = read_batches(spark, dirs.sink, swords.RUNNING_OUT).drop("batch_id")
+    assert rows_of(got) == [(10, "a", 1), (11, "a", 3), (5, "a", 2)]
+
+
+def test_a_record_as_old_as_the_retention_is_joined(spark):
+    src, dirs = _folder("edge"), _stream_dirs()
+    now = dt.datetime(2026, 11, 3, tzinfo=dt.timezone.utc)
+    day, tick = dt.timedelta(hours=24), dt.timedelta(microseconds=1)
+    arrivals = [[(1, now, "new")], [(2, now - day, "edge"), (3, now - day - tick, "late")]]
+    for i, rows in enumerate(arrivals):
+        for table, status, shown in (("impressions", "shown", rows), ("clickthroughs", "clicked", [])):
+            data = pa.table({"rec_id": pa.array([r[0] for r in shown], pa.int64()),
+                             "ts": pa.array([r[1] for r in shown], pa.timestamp("us", "UTC")),
+                             "ad_key": pa.array([r[2] for r in shown], pa.string()),
+                             "status": pa.array([status] * len(shown), pa.string())})
+            path = os.path.join(src, f"{table}-{i}.parquet")
+            pq.write_table(data, path)
+            _stamp(path, i)
+        joins.settled_ad_status_run(spark, src, dirs, close=i == 1, glob="{table}-*.parquet")
+    got = spark.read.schema("ad_key string, imp_rec_id long, click_rec_id long, status string").parquet(dirs.sink)
+    assert {r.ad_key for r in got.collect()} == {"new", "edge"}
+    assert spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy") == "min"
+
+
+def test_large_regions_topic_equals_the_feed(spark, sf):
+    src, dirs = _folder("topic"), _stream_dirs()
+    for part in range(2):
+        land(sf, "region_updates", src, 2, only=range(part, part + 1))
+        sregions.large_regions_topic_run(spark, src, dirs.sink, dirs.checkpoint, glob="*.parquet")
+    records = read_batches(spark, dirs.sink, "rec_id long, rec_key binary, rec_value binary")
+    got = sorted((r.rec_id, bytes(r.rec_key).decode(), int.from_bytes(r.rec_value, "big")) for r in records.collect())
+    want = sorted((r.rec_id, r.region, r.user_count) for r in regions.large_regions_feed(spark, sf).collect())
+    assert got == want
