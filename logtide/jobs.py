@@ -27,12 +27,12 @@ JOBS: dict[str, Job] = {
         regions.user_region_changelog, regions.region_user_counts,
         regions.region_count_changelog, regions.region_count_filter_changelog,
         regions.rekey_user_to_region, regions.coalesced_region_updates,
-        ads.ad_status_feed, ads.ad_status_settled, ads.ad_status_latest,
+        ads.ad_status_feed, ads.ad_status_settled, ads.ad_status_latest, ads.ad_click_rates,
         ads.impression_click_outer_pairs, ads.impression_click_left_pairs,
         payment_sla.payment_sla_paths, payment_sla.payment_sla_root_anchor,
         payment_sla.stage_chain_all_rows, payment_sla.payment_sla_completeness,
         payment_sla.payment_stage_hops, payment_sla.payment_sla_eager_feed, payment_sla.request_validation_pairs,
-        payment_sla.stage_topics_ingest,
+        payment_sla.stage_topics_ingest, payment_sla.payment_sla_breaches,
         words.running_word_count, words.running_word_count_per_partition, words.word_totals,
         words.fanout_case_copies, words.word_records_to_raw,
         shoppers.order_enrichment, shoppers.order_enrichment_as_of, shoppers.shopper_key_lookup, shoppers.shopper_current_table,
@@ -40,7 +40,7 @@ JOBS: dict[str, Job] = {
         shoppers.city_count_changelog,
         payment_records.payment_json_export, payment_records.payment_json_ingest,
         payment_records.payment_publish_readback, payment_records.raw_records_typed,
-        payment_records.key_routed_write,
+        payment_records.key_routed_write, payment_records.payment_reconciliation,
         topics.impressions_stream_scan, topics.impressions_dedup_stream,
         topics.topic_backfill_typed,
         words_stream.running_word_count_stream, words_stream.word_totals_stream,

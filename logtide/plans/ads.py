@@ -207,3 +207,48 @@ SELECT ad_key, imp_rec_id, click_rec_id, status, emit_rec_id FROM (
          imp_rec_id DESC NULLS LAST, click_rec_id DESC NULLS LAST) AS rn FROM feed)
 WHERE rn = 1
 """
+
+
+# ------------------------------------------------------- click-through report
+
+def _hits(records: DataFrame, others: DataFrame, own: str, other: str, within_seconds: float) -> DataFrame:
+    """Per ad: the records of one side, and how many of them match the other side."""
+    joined = interval_join(records, others, f"{own}_ad_key", f"{other}_ad_key", f"{own}_ts", f"{other}_ts",
+                           within_seconds, "left")
+    # A record with several matches counts once; grouping by record first also splits a hot ad.
+    once = joined.groupBy(F.col(f"{own}_ad_key").alias("ad_key"), f"{own}_rec_id").agg(
+        F.max(F.col(f"{other}_rec_id").isNotNull().cast("long")).alias("hit"))
+    return once.groupBy("ad_key").agg(F.count("*").alias(f"{own}s"), F.sum("hit").alias(f"{own}_hits"))
+
+
+def ad_click_rates_of(impressions: DataFrame, clicks: DataFrame,
+                      within_seconds: float = WINDOW_SECONDS) -> DataFrame:
+    """Per ad: impressions, those clicked, clicks, those without an impression, and the rate."""
+    shown, clicked = _side(impressions, "imp"), _side(clicks, "click")
+    both = _hits(shown, clicked, "imp", "click", within_seconds).join(
+        _hits(clicked, shown, "click", "imp", within_seconds), "ad_key", "full_outer").na.fill(0)
+    return both.select(
+        "ad_key", F.col("imps").alias("impressions"), F.col("imp_hits").alias("clicked"), "clicks",
+        (F.col("clicks") - F.col("click_hits")).alias("lone_clicks"),
+        F.when(F.col("imps") > 0, F.col("imp_hits") / F.col("imps")).alias("click_rate"))
+
+
+def ad_click_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Click-through report per ad, to see which ads work and which clicks lack an impression."""
+    return ad_click_rates_of(*_inputs(spark, base_dir))
+
+
+AD_CLICK_RATES_SQL = """
+WITH i AS (SELECT DISTINCT rec_id, ts, ad_key FROM impressions WHERE ad_key IS NOT NULL AND status IS NOT NULL),
+     c AS (SELECT DISTINCT rec_id, ts, ad_key FROM clickthroughs WHERE ad_key IS NOT NULL AND status IS NOT NULL),
+     pairs AS (SELECT i.rec_id AS imp, c.rec_id AS click FROM i JOIN c ON i.ad_key = c.ad_key
+               AND abs(epoch_us(i.ts) - epoch_us(c.ts)) <= 5000000),
+     a AS (SELECT ad_key, count(*) AS impressions, count(*) FILTER (rec_id IN (SELECT imp FROM pairs)) AS clicked
+           FROM i GROUP BY ad_key),
+     b AS (SELECT ad_key, count(*) AS clicks,
+                  count(*) FILTER (rec_id NOT IN (SELECT click FROM pairs)) AS lone_clicks FROM c GROUP BY ad_key)
+SELECT ad_key, coalesce(impressions, 0) AS impressions, coalesce(clicked, 0) AS clicked,
+       coalesce(clicks, 0) AS clicks, coalesce(lone_clicks, 0) AS lone_clicks,
+       CASE WHEN impressions > 0 THEN clicked / impressions END AS click_rate
+FROM a FULL JOIN b USING (ad_key)
+"""

@@ -7,7 +7,7 @@ topic dump with binary keys (8-byte big-endian longs) and binary JSON values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from logtide.functions.payments import decode_payment, payment_to_json
 from logtide.functions.records import (be_bytes_to_long, long_to_be_bytes, route_partition,
@@ -121,6 +121,39 @@ def payment_publish_readback(spark: SparkSession, base_dir: str) -> DataFrame:
                        payment.cast(PAYMENT).alias("payment"), rejected.alias("rejected"))
 
 
+def payment_reconciliation_of(transfers: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per payment id found as a transfer or as a record key, and how they compare.
+
+    A key's current record is its latest.  The outcome is the first that holds:
+    ``unknown`` (no transfer), ``unpublished`` (no record), ``rejected``,
+    ``empty`` (the record has no value), ``equal`` or ``different``.
+    """
+    def read_back(account: str) -> Column:
+        a = F.col(account)
+        return F.when(a.isNotNull(), F.struct(
+            a["sortCode"].alias("sortCode"), a["accountNumber"].alias("accountNumber"),
+            F.coalesce(a["balance"], F.lit(0).cast("float")).alias("balance"), a["currency"].alias("currency")))
+
+    # What decoding gives for a transfer: missing numbers are 0.0.
+    sent = transfers.select(F.col("transfer_id").alias("payment_id"), F.struct(
+        F.coalesce("amount", F.lit(0).cast("float")).alias("amount"), read_back("sender").alias("sender"),
+        read_back("receiver").alias("receiver")).alias("sent"))
+    current = (decode_records_of(records).where(F.col("pay_id").isNotNull())
+               .groupBy(F.col("pay_id").alias("payment_id"))
+               .agg(F.max(F.struct("rec_id", "rejected", "payment")).alias("last"))
+               .select("payment_id", "last.*"))
+    outcome = (F.when(F.col("sent").isNull(), "unknown").when(F.col("rec_id").isNull(), "unpublished")
+               .when(F.col("rejected"), "rejected").when(F.col("payment").isNull(), "empty")
+               .when(F.col("payment").eqNullSafe(F.col("sent")), "equal").otherwise("different"))
+    return sent.join(current, "payment_id", "full_outer").select("payment_id", "rec_id", outcome.alias("outcome"))
+
+
+def payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transfers against the topic they were published to, to find lost and altered payments."""
+    return payment_reconciliation_of(read_table(spark, base_dir, "transfers"),
+                                     read_table(spark, base_dir, "payment_records"))
+
+
 # ------------------------------------ SQL of the same results (DuckDB dialect)
 
 # 8 big-endian bytes read as an unsigned number, then taken into two's complement.

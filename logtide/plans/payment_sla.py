@@ -368,3 +368,54 @@ FROM p4
 
 
 PAYMENT_SLA_EAGER_FEED_SQL = _eager_feed_sql()
+
+
+# --------------------------------------------------------- missed stages
+
+def payment_sla_breaches_of(events: DataFrame, within_seconds: float = WINDOW_SECONDS) -> DataFrame:
+    """Per payment and stage missing from its last known path: when the stage was
+    due, and the first record of that stage after that time, if any."""
+    recs = stage_records(events)
+    root = _stage(recs, STAGES[0][0], "req")
+    stages = [Stage(_stage(recs, t, p), f"{p}_key", f"{p}_ts") for t, p, _ in STAGES[1:]]
+    paths = chain_join(root, "req_key", "req_ts", stages, within_seconds, "moving")
+    times = [f"{p}_ts" for _, p, _ in STAGES]
+    best = F.max(F.struct(*REC_ID_COLS, *times)).alias("best")
+    last = paths.groupBy(F.col("req_key").alias("pay_key")).agg(best).select("pay_key", "best.*")
+    window = F.make_dt_interval(secs=F.lit(within_seconds))
+    missing = []
+    latest = F.col("req_ts")
+    for topic, p, _ in STAGES[1:]:
+        missing.append(F.when(F.col(f"{p}_rec_id").isNull(),
+                              F.struct(F.lit(topic).alias("stage"), (latest + window).alias("due_at"))))
+        latest = F.greatest(latest, F.col(f"{p}_ts"))
+    due = last.select("pay_key", F.explode(F.array_compact(F.array(*missing))).alias("m")).select("pay_key", "m.*")
+    came = recs.select(F.col("pay_key").alias("key"), F.col("topic"), F.col("ts"))
+    late = (F.col("pay_key") == F.col("key")) & (F.col("stage") == F.col("topic")) & (F.col("ts") > F.col("due_at"))
+    return due.join(came, late, "left").groupBy("pay_key", "stage", "due_at").agg(F.min("ts").alias("late_ts"))
+
+
+def payment_sla_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stage a payment missed within its window, to chase late and lost payments."""
+    return payment_sla_breaches_of(_events(spark, base_dir))
+
+
+PAYMENT_SLA_BREACHES_SQL = f"""
+WITH paths AS ({PAYMENT_SLA_PATHS_SQL}),
+recs AS (SELECT DISTINCT rec_id, topic, ts, pay_key FROM stage_events
+         WHERE pay_key IS NOT NULL AND payload IS NOT NULL),
+t AS (SELECT q.pay_key, r.ts AS t0, v.ts AS t1, p.ts AS t2, s.ts AS t3, d.ts AS t4 FROM paths q
+      JOIN recs r ON r.rec_id = req_rec_id AND r.topic = 'pay.requested'
+      LEFT JOIN recs v ON v.rec_id = val_rec_id AND v.topic = 'pay.validated'
+      LEFT JOIN recs p ON p.rec_id = post_rec_id AND p.topic = 'pay.posted'
+      LEFT JOIN recs s ON s.rec_id = send_rec_id AND s.topic = 'pay.sent'
+      LEFT JOIN recs d ON d.rec_id = deliv_rec_id AND d.topic = 'pay.delivered'),
+due AS (SELECT pay_key, 'pay.validated' AS stage, t0 AS latest FROM t WHERE t1 IS NULL
+        UNION ALL SELECT pay_key, 'pay.posted', greatest(t0, t1) FROM t WHERE t2 IS NULL
+        UNION ALL SELECT pay_key, 'pay.sent', greatest(t0, t1, t2) FROM t WHERE t3 IS NULL
+        UNION ALL SELECT pay_key, 'pay.delivered', greatest(t0, t1, t2, t3) FROM t WHERE t4 IS NULL)
+SELECT pay_key, stage, latest + INTERVAL 5 SECOND AS due_at,
+       (SELECT min(ts) FROM recs WHERE recs.pay_key = due.pay_key AND topic = stage
+        AND ts > latest + INTERVAL 5 SECOND) AS late_ts
+FROM due
+"""

@@ -19,6 +19,7 @@ CASES = [
     (regions.coalesced_region_updates, regions.COALESCED_REGION_UPDATES_SQL),
     (ads.ad_status_feed, ads.AD_STATUS_FEED_SQL),
     (ads.ad_status_settled, ads.AD_STATUS_SETTLED_SQL),
+    (ads.ad_click_rates, ads.AD_CLICK_RATES_SQL),
     (ads.ad_status_latest, ads.AD_STATUS_LATEST_SQL),
     (ads.impression_click_outer_pairs, ads.IMPRESSION_CLICK_OUTER_PAIRS_SQL),
     (ads.impression_click_left_pairs, ads.IMPRESSION_CLICK_LEFT_PAIRS_SQL),
@@ -26,6 +27,7 @@ CASES = [
     (payment_sla.payment_sla_root_anchor, payment_sla.PAYMENT_SLA_ROOT_ANCHOR_SQL),
     (payment_sla.stage_chain_all_rows, payment_sla.STAGE_CHAIN_ALL_ROWS_SQL),
     (payment_sla.payment_sla_completeness, payment_sla.PAYMENT_SLA_COMPLETENESS_SQL),
+    (payment_sla.payment_sla_breaches, payment_sla.PAYMENT_SLA_BREACHES_SQL),
     (payment_sla.payment_stage_hops, payment_sla.PAYMENT_STAGE_HOPS_SQL),
     (payment_sla.payment_sla_eager_feed, payment_sla.PAYMENT_SLA_EAGER_FEED_SQL),
     (payment_sla.request_validation_pairs, payment_sla.REQUEST_VALIDATION_PAIRS_SQL),

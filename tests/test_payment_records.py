@@ -248,3 +248,31 @@ def test_floats_of_any_size_are_shortest(spark):
     got = rows.select("x", shortest_float(F.col("x")).alias("s")).toPandas()
     wrong = [(x, s, _java_float(x)) for x, s in zip(got["x"], got["s"]) if s != _java_float(x)]
     assert not wrong, wrong[:5]
+
+
+def test_reconciliation_outcomes(spark, sf_small):
+    """Each outcome by its own rule, over the plain decoder's reading of the topic."""
+    transfers = {r.transfer_id: r for r in read_table(spark, sf_small, "transfers").collect()}
+    last = {}
+    for r in read_table(spark, sf_small, "payment_records").collect():
+        if r.rec_key is not None and len(r.rec_key) == 8:
+            key = int.from_bytes(r.rec_key, "big", signed=True)
+            if key not in last or r.rec_id > last[key].rec_id:
+                last[key] = r
+
+    def outcome(key):
+        if key not in transfers:
+            return "unknown"
+        if key not in last:
+            return "unpublished"
+        payment, rejected = plain_decode(last[key].rec_value)
+        if rejected or payment is None:
+            return "rejected" if rejected else "empty"
+        t = transfers[key]
+        sides = [None if a is None else (a.sortCode, a.accountNumber, a.balance or 0.0, a.currency)
+                 for a in (t.sender, t.receiver)]
+        return "equal" if payment == (t.amount or 0.0, *sides) else "different"
+
+    want = {k: (last[k].rec_id if k in last else None, outcome(k)) for k in transfers.keys() | last.keys()}
+    got = {r.payment_id: (r.rec_id, r.outcome) for r in payment_records.payment_reconciliation(spark, sf_small).collect()}
+    assert got == want and len({o for _, o in want.values()}) >= 4
