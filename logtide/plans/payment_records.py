@@ -78,7 +78,10 @@ def write_routed(records: DataFrame, out_dir: str,
     cannot be routed go to ``unroutable``."""
     routed = routed_records_of(records, partitions)
     ok = F.col("route_part").isNotNull()
-    write_table(routed.where(ok), f"{out_dir}/routed", partition_by=["route_part"])
+    # A few tasks per folder, so that not every task writes a file to every folder.
+    spread = F.pmod(F.xxhash64("rec_id"), F.lit(4))
+    write_table(routed.where(ok).repartition("route_part", spread), f"{out_dir}/routed",
+                partition_by=["route_part"])
     write_table(routed.where(~ok).drop("route_part"), f"{out_dir}/unroutable")
     return f"{out_dir}/routed", f"{out_dir}/unroutable"
 
@@ -86,13 +89,22 @@ def write_routed(records: DataFrame, out_dir: str,
 # ------------------------------------------------------- jobs on a folder
 
 def payment_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Transfers as keyed JSON payment records."""
-    return payment_json_export_of(read_table(spark, base_dir, "transfers"))
+    """Transfers appended to a topic folder as keyed JSON payment records, read back."""
+    topic = new_work_dir(spark, "payments-export")
+    publish_records(payment_json_export_of(read_table(spark, base_dir, "transfers")), topic)
+    back = spark.read.schema("rec_key binary, rec_value binary").parquet(topic)
+    return back.select(be_bytes_to_long("rec_key").alias("transfer_id"), "rec_key",
+                       F.col("rec_value").cast("string").alias("rec_value"))
 
 
 def payment_json_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw JSON payment records decoded strictly, bad ones flagged."""
-    return decode_records_of(read_table(spark, base_dir, "payment_records"))
+    """Raw JSON payment records decoded strictly: good ones in a table of payments,
+    bad ones with their raw bytes in quarantine, both read back."""
+    work = new_work_dir(spark, "payments-ingest")
+    accepted, quarantine = f"{work}/accepted", f"{work}/quarantine"
+    ingest_payments(read_table(spark, base_dir, "payment_records"), accepted, quarantine)
+    columns = f"rec_id long, pay_id long, payment {PAYMENT.simpleString()}, rejected boolean"
+    return spark.read.schema(columns).parquet(accepted, quarantine)
 
 
 def raw_records_typed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,10 +116,9 @@ def key_routed_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw payment records written into 50 key-routed folders, then read back."""
     routed_dir, reject_dir = write_routed(read_table(spark, base_dir, "payment_records"),
                                           new_work_dir(spark, "routed"))
-    routed = spark.read.parquet(routed_dir).select("rec_id", "pay_id",
-                                                   F.col("route_part").cast("int"))
-    rejects = spark.read.parquet(reject_dir).select(
-        "rec_id", "pay_id", F.lit(None).cast("int").alias("route_part"))
+    routed = spark.read.schema("rec_id long, pay_id long, route_part int").parquet(routed_dir)
+    rejects = spark.read.schema("rec_id long, pay_id long").parquet(reject_dir).withColumn(
+        "route_part", F.lit(None).cast("int"))
     return routed.unionByName(rejects)
 
 
