@@ -145,7 +145,11 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, carry: tuple[str,
     runs = map_texts(texts.join(routes, "doc_id"), compared, f"run long, doc_id {kind}")
     removed = (runs.join(_repeats(runs, "run"), "run").where(F.col("doc_id") > F.col("earliest"))
                .groupBy("doc_id").agg(F.collect_set("run").alias("runs")))
-    return map_texts(given.join(removed, "doc_id", "left").select("doc_id", "text", "runs", *carry), cut,
+    # The same rows and columns as joined above, so that one shuffle of the texts serves both.
+    known = given.where(F.col("doc_id").isNotNull()).join(removed, "doc_id", "left")
+    unknown = given.where(F.col("doc_id").isNull()).withColumn("runs", F.lit(None).cast("array<long>"))
+    columns = ["doc_id", "text", "runs", *carry]
+    return map_texts(known.select(columns).unionByName(unknown.select(columns)), cut,
                      f"doc_id {kind}, text string, n_words long, n_removed long, kept_sha256 string{carried}")
 
 
