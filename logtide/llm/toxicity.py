@@ -15,16 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .text_batches import Adam, fold, labelled_sample, map_texts, sigmoid
-from .word_hashes import NOT_LETTERS, Words
+from .word_hashes import NOT_LETTERS, Words, text_slices
 
 PREFIX_BYTES, FACTORS = 5, 4
 
 
-def term_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row number and term hash of every word and every word beginning."""
-    words = Words(texts, lower=True, gaps=NOT_LETTERS)
-    rows = np.repeat(np.arange(len(texts)), words.counts())
-    return np.concatenate([rows, rows]), np.concatenate([words.hashes, words.prefix_hashes(PREFIX_BYTES)])
+def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row number and term hash of each row's distinct words and word beginnings, in order.
+
+    The texts are taken slice by slice, since the words of a slice need many
+    times the memory of its distinct terms.
+    """
+    found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64))]
+    for start, end in text_slices(texts):
+        words = Words(texts.slice(start, end - start), lower=True, gaps=NOT_LETTERS)
+        rows = np.tile(np.repeat(np.arange(start, end), words.counts()), 2)
+        hashes = np.concatenate([words.hashes, words.prefix_hashes(PREFIX_BYTES)])
+        order = np.lexsort((hashes, rows))
+        rows, hashes = rows[order], hashes[order]
+        new = np.ones(len(rows), dtype=bool)
+        new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
+        found.append((rows[new], hashes[new]))
+    return np.concatenate([r for r, _ in found]), np.concatenate([h for _, h in found])
 
 
 class FactorizationMachine:
@@ -34,16 +46,14 @@ class FactorizationMachine:
         self.terms = np.zeros(0, dtype=np.uint64)
         self.weights = {"bias": np.zeros(1), "linear": np.zeros(0), "pairs": np.zeros((0, FACTORS))}
 
-    def _features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct (row, index of a kept term) of the texts, in row order."""
-        rows, hashes = term_rows(texts)
+    def _known(self, rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row and index of the terms that were kept in training."""
         if not len(self.terms):
             return rows[:0], rows[:0]
         at = np.searchsorted(self.terms, hashes)
         at[at == len(self.terms)] = 0
         known = self.terms[at] == hashes
-        cells = np.unique(rows[known] * len(self.terms) + at[known])
-        return cells // len(self.terms), cells % len(self.terms)
+        return rows[known], at[known]
 
     def _sums(self, rows: np.ndarray, terms: np.ndarray, n: int):
         v = self.weights["pairs"][terms]
@@ -54,15 +64,13 @@ class FactorizationMachine:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability of label 1 for each text; a null text counts as empty."""
-        return sigmoid(self._sums(*self._features(texts), len(texts))[0])
+        return sigmoid(self._sums(*self._known(*text_terms(texts)), len(texts))[0])
 
     def fit(self, sample: pd.DataFrame, max_terms: int, epochs: int = 300, seed: int = 7) -> None:
         """Keeps the terms most tied to either class, then takes full-batch Adam steps."""
         texts, y = pa.array(sample["text"], pa.string()), sample["label"].to_numpy(float)
-        rows, hashes = term_rows(texts)
+        rows, hashes = text_terms(texts)
         terms, index = np.unique(hashes, return_inverse=True)
-        cells = np.unique(rows * len(terms) + index)
-        rows, index = cells // len(terms), cells % len(terms)
         positive = np.bincount(index, y[rows], len(terms))
         negative = np.bincount(index, 1 - y[rows], len(terms))
         rate = (positive + negative) / len(y)
@@ -75,7 +83,7 @@ class FactorizationMachine:
         rng = np.random.default_rng(seed)
         self.weights = {"bias": np.zeros(1), "linear": np.zeros(len(self.terms)),
                         "pairs": rng.normal(0, 0.01, (len(self.terms), FACTORS))}
-        rows, terms = self._features(texts)
+        rows, terms = self._known(rows, hashes)
         adam, n = Adam(self.weights, 0.05), len(self.terms)
         for _ in range(epochs):
             logits, total, v = self._sums(rows, terms, len(y))
