@@ -1,10 +1,12 @@
 """Job registry and command line: run a job over a table folder and write its result.
 
-    python -m logtide <job> <table_folder> <output_folder>
+    python -m logtide <job> <table_folder> <output_folder> [<work_folder>]
 
 writes the job's result as a Parquet table.  Streaming jobs process what is
-available, keep their checkpoints and sinks under ``spark.checkpoint.dir``,
-and the result written is the final table read back from their sinks.
+available, and the result written is the table read back from their sinks.
+They keep their progress in the work folder and go on from it in the next run;
+without one, they start anew under ``spark.checkpoint.dir``.  With one, the
+joins hold unmatched rows back until later records show that nothing can match.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from logtide.plans import ads, payment_records, payment_sla, regions, shoppers,
 from logtide.streaming import joins, records, topics
 from logtide.streaming import regions as regions_stream
 from logtide.streaming import words as words_stream
+from logtide.streaming.runner import WORK_FOLDER
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -57,12 +60,17 @@ JOBS: dict[str, Job] = {
 
 def main(argv: list[str] | None = None) -> int:
     argv = list(sys.argv[1:] if argv is None else argv)
-    if len(argv) != 3 or argv[0] not in JOBS:
+    if len(argv) not in (3, 4) or argv[0] not in JOBS:
         print(__doc__)
         print("jobs:", ", ".join(sorted(JOBS)))
         return 2
     from logtide.session import build_session
-    name, base_dir, out_dir = argv
+    name, base_dir, out_dir, *work = argv
     spark = build_session(app_name=f"logtide-{name}")
-    JOBS[name](spark, base_dir).write.mode("overwrite").parquet(out_dir)
+    if work:
+        spark.conf.set(WORK_FOLDER, work[0])
+    try:
+        JOBS[name](spark, base_dir).write.mode("overwrite").parquet(out_dir)
+    finally:
+        spark.conf.unset(WORK_FOLDER)
     return 0

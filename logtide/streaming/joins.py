@@ -20,6 +20,7 @@ from logtide.functions.labels import (MISSING_CLICK, MISSING_IMPRESSION, MISSING
                                       join_status_label)
 from logtide.plans.payment_sla import REC_ID_COLS, STAGES, last_path
 from logtide.sources.sinks import read_if_present
+from logtide.sources.topics import Source
 from logtide.streaming.lateness import clean_stream, drop_late_run
 from logtide.streaming.runner import StreamDirs, new_stream_dirs, run_available
 
@@ -70,20 +71,20 @@ def _within(t: Column, anchor: Column, seconds: int) -> Column:
 AD_TOPICS = ["impressions", "clickthroughs"]
 
 
-def _run_stages(spark: SparkSession, base_dir: str, tables: list[str], dirs: StreamDirs,
+def _run_stages(spark: SparkSession, source: Source, tables: list[str], dirs: StreamDirs,
                 writer, close: bool, marker_table: str, marker: dict,
                 retention_seconds: int, stream_opts: dict) -> None:
-    drop_late_run(spark, base_dir, tables, dirs, retention_seconds, **stream_opts)
+    drop_late_run(spark, source, tables, dirs, retention_seconds, **stream_opts)
     with _max_watermark(spark):
         run_available(writer, dirs.checkpoint)
     if close:
         dirs.close_input(spark, marker_table, **marker)
-        drop_late_run(spark, base_dir, tables, dirs, retention_seconds, **stream_opts)
+        drop_late_run(spark, source, tables, dirs, retention_seconds, **stream_opts)
         with _max_watermark(spark):
             run_available(writer, dirs.checkpoint)
 
 
-def settled_ad_status_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
+def settled_ad_status_run(spark: SparkSession, source: Source, dirs: StreamDirs,
                           retention_seconds: int = RETENTION_SECONDS, close: bool = True,
                           **stream_opts) -> None:
     """Full outer interval join of the impression and click streams, labelled."""
@@ -103,21 +104,21 @@ def settled_ad_status_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
                         join_status_label([F.col("imp_status"), F.col("click_status")],
                                           [MISSING_IMPRESSION, MISSING_CLICK]).alias("status"))
     writer = out.writeStream.format("parquet").option("path", dirs.sink)
-    _run_stages(spark, base_dir, AD_TOPICS, dirs, writer, close, "impressions", {},
+    _run_stages(spark, source, AD_TOPICS, dirs, writer, close, "impressions", {},
                 retention_seconds, stream_opts)
 
 
 def ad_status_settled_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Settled ad status from the streaming full outer join, read back."""
     dirs = new_stream_dirs(spark, "ad-settled")
-    settled_ad_status_run(spark, base_dir, dirs)
+    settled_ad_status_run(spark, base_dir, dirs, close=not dirs.resumed)
     return spark.read.schema("ad_key string, imp_rec_id long, click_rec_id long, "
                              "status string").parquet(dirs.sink)
 
 
 # ----------------------------------------------------------- payment SLA
 
-def payment_paths_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
+def payment_paths_run(spark: SparkSession, source: Source, dirs: StreamDirs,
                       retention_seconds: int = RETENTION_SECONDS, close: bool = True,
                       **stream_opts) -> None:
     """Chained left interval joins of the five stage streams (moving anchor).
@@ -152,14 +153,14 @@ def payment_paths_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
                                         [MISSING_STAGE] * len(STAGES)).alias("path"),
                       *REC_ID_COLS)
     writer = out.writeStream.format("parquet").option("path", dirs.sink)
-    _run_stages(spark, base_dir, ["stage_events"], dirs, writer, close, "stage_events",
+    _run_stages(spark, source, ["stage_events"], dirs, writer, close, "stage_events",
                 {"topic": STAGES[0][0]}, retention_seconds, stream_opts)
 
 
 def payment_sla_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last path per payment, taken when reading the streaming job's sink."""
     dirs = new_stream_dirs(spark, "payment-sla")
-    payment_paths_run(spark, base_dir, dirs)
+    payment_paths_run(spark, base_dir, dirs, close=not dirs.resumed)
     rows = spark.read.schema("pay_key string, path string, " + ", ".join(
         f"{c} long" for c in REC_ID_COLS)).parquet(dirs.sink)
     return last_path(rows)
@@ -227,7 +228,7 @@ def _group_params(spark: SparkSession, dirs: StreamDirs, bucket_seconds: int,
     return bucket_seconds, parts
 
 
-def eager_ad_status_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
+def eager_ad_status_run(spark: SparkSession, source: Source, dirs: StreamDirs,
                         retention_seconds: int = RETENTION_SECONDS,
                         bucket_seconds: int = BUCKET_SECONDS,
                         hash_parts: int | None = None, **stream_opts) -> None:
@@ -276,7 +277,7 @@ def eager_ad_status_run(spark: SparkSession, base_dir: str, dirs: StreamDirs,
         _eager_group(window_us, bucket_us), EAGER_OUT, EAGER_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     writer = feed.writeStream.format("parquet").option("path", dirs.sink)
-    drop_late_run(spark, base_dir, AD_TOPICS, dirs, retention_seconds, **stream_opts)
+    drop_late_run(spark, source, AD_TOPICS, dirs, retention_seconds, **stream_opts)
     with _max_watermark(spark):
         run_available(writer, dirs.checkpoint)
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from logtide.operators.scans import range_bucket
 from logtide.sources.sinks import read_if_present
-from logtide.sources.topics import stream_table
+from logtide.sources.topics import Source, stream_table
 from logtide.streaming.runner import StreamDirs, run_available, topic_with_control
 
 RETENTION_SECONDS = 24 * 3600
@@ -48,12 +48,12 @@ def _late_flags(batch: DataFrame, earlier_max, retention_seconds: int,
     return flagged.withColumn("_late", late).drop("_us", "_b", "_prior", "_within")
 
 
-def drop_late_run(spark: SparkSession, base_dir: str, tables: list[str], dirs: StreamDirs,
+def drop_late_run(spark: SparkSession, source: Source, tables: list[str], dirs: StreamDirs,
                   retention_seconds: int = RETENTION_SECONDS,
                   rows_per_bucket: int = 2_000_000, **stream_opts) -> None:
     """Streams ``tables`` (with their control folders), drops late records and
     lands the rest under :func:`clean_folder` per table and batch."""
-    streams = [topic_with_control(spark, base_dir, t, dirs, **stream_opts)
+    streams = [topic_with_control(spark, source, t, dirs, **stream_opts)
                .withColumn("_table", F.lit(t)) for t in tables]
     union = streams[0]
     for s in streams[1:]:

@@ -8,20 +8,20 @@ from logtide.functions.payments import decode_payment
 from logtide.functions.records import be_bytes_to_long
 from logtide.plans.shoppers import order_enrichment_of
 from logtide.sources.schemas import PAYMENT
-from logtide.sources.topics import read_table, stream_table
+from logtide.sources.topics import Source, read_table, stream_table
 from logtide.streaming.runner import (new_stream_dirs, read_batches, run_available,
                                       write_batch)
 
 PAYMENT_DDL = PAYMENT.simpleString()
 
 
-def payment_ingest_run(spark: SparkSession, source_dir: str, accepted_sink: str,
+def payment_ingest_run(spark: SparkSession, source: Source, accepted_sink: str,
                        quarantine_sink: str, checkpoint: str, **stream_opts) -> None:
     """Decodes records as they arrive.  Each batch writes accepted payments and
     quarantined records (with their raw bytes) into folders named by batch id,
     so a replayed batch rewrites the same files; seen record ids are state, so
     a copy is ingested once."""
-    records = stream_table(spark, source_dir, "payment_records", **stream_opts)
+    records = stream_table(spark, source, "payment_records", **stream_opts)
     payment, rejected = decode_payment(F.col("rec_value"))
     decoded = records.dropDuplicates(["rec_id"]).select(
         "rec_id", "topic_part", "ts", "rec_key", "rec_value",
@@ -54,12 +54,12 @@ def payment_json_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
                                     F.lit(None).cast(PAYMENT).alias("payment"), "rejected")))
 
 
-def enrichment_run(spark: SparkSession, source_dir: str, dims_dir: str, sink: str,
+def enrichment_run(spark: SparkSession, source: Source, dims_dir: str, sink: str,
                    checkpoint: str, **stream_opts) -> None:
     """Enriches the order stream with the shopper and product tables as they
     are when the run starts (stream-static inner joins).  Order ids seen
     before are state, so a redelivered order is emitted once."""
-    orders = stream_table(spark, source_dir, "purchase_orders", **stream_opts)
+    orders = stream_table(spark, source, "purchase_orders", **stream_opts)
     enriched = order_enrichment_of(orders, read_table(spark, dims_dir, "shoppers"),
                                    read_table(spark, dims_dir, "catalog"))
     run_available(enriched.writeStream.format("parquet").option("path", sink), checkpoint)

@@ -19,7 +19,7 @@ from logtide.operators.scans import range_bucket
 from logtide.operators.tables import count_deltas, latest_by_key, running_counts, table_changes
 from logtide.plans.regions import LARGE_REGION_MIN_USERS, current_users, keyed_updates, merge_into_table
 from logtide.sources.sinks import VersionedTable
-from logtide.sources.topics import stream_table
+from logtide.sources.topics import Source, stream_table
 from logtide.streaming.runner import (last_per_key, new_stream_dirs, read_batches,
                                       run_available, write_batch)
 
@@ -44,7 +44,7 @@ def changes_of_batch(batch: DataFrame, users: DataFrame) -> DataFrame:
     return changes.where(~F.col("_seed")).drop("_seed")
 
 
-def changes_writer(spark: SparkSession, source_dir: str, checkpoint: str,
+def changes_writer(spark: SparkSession, source: Source, checkpoint: str,
                    publish: Callable[[DataFrame, int], None], glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataStreamWriter:
     """Turns the changelog stream into change events and hands each batch's to ``publish``.
@@ -64,18 +64,18 @@ def changes_writer(spark: SparkSession, source_dir: str, checkpoint: str,
             changes.unpersist()
             batch.unpersist()
 
-    stream = (stream_table(spark, source_dir, "region_updates", glob, max_files_per_trigger)
+    stream = (stream_table(spark, source, "region_updates", glob, max_files_per_trigger)
               .where(F.col("user_name").isNotNull()))
     return stream.writeStream.foreachBatch(step)
 
 
-def changelog_run(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
+def changelog_run(spark: SparkSession, source: Source, sink: str, checkpoint: str,
                   **stream_opts) -> None:
-    run_available(changes_writer(spark, source_dir, checkpoint, lambda changes, batch_id: write_batch(
+    run_available(changes_writer(spark, source, checkpoint, lambda changes, batch_id: write_batch(
         changes.select("user_name", "rec_id", "old_region", "new_region"), sink, batch_id), **stream_opts), checkpoint)
 
 
-def region_counts_run(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
+def region_counts_run(spark: SparkSession, source: Source, sink: str, checkpoint: str,
                       min_users: int | None = None, **stream_opts) -> None:
     """New counts of the regions that each batch touched; with ``min_users`` a
     count below it is published as a tombstone (NULL)."""
@@ -94,10 +94,10 @@ def region_counts_run(spark: SparkSession, source_dir: str, sink: str, checkpoin
             updates = updates.withColumn("user_count", F.when(F.col("user_count") >= min_users, F.col("user_count")))
         write_batch(updates, sink, batch_id)
 
-    run_available(changes_writer(spark, source_dir, checkpoint, publish, **stream_opts), checkpoint)
+    run_available(changes_writer(spark, source, checkpoint, publish, **stream_opts), checkpoint)
 
 
-def large_regions_topic_run(spark: SparkSession, source_dir: str, topic: str, checkpoint: str,
+def large_regions_topic_run(spark: SparkSession, source: Source, topic: str, checkpoint: str,
                             min_users: int = LARGE_REGION_MIN_USERS, **stream_opts) -> None:
     """Publishes every count step that leaves a region at ``min_users`` or more, as a
     raw record: the region's UTF-8 bytes and the count in 8 big-endian bytes."""
@@ -115,22 +115,22 @@ def large_regions_topic_run(spark: SparkSession, source_dir: str, topic: str, ch
         counts.commit(before.unionByName(deltas.select("region", F.col("delta").cast("long").alias("before")))
                       .groupBy("region").agg(F.sum("before").alias("before")), batch_id)
 
-    run_available(changes_writer(spark, source_dir, checkpoint, publish, **stream_opts), checkpoint)
+    run_available(changes_writer(spark, source, checkpoint, publish, **stream_opts), checkpoint)
 
 
-def table_run(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
+def table_run(spark: SparkSession, source: Source, table_dir: str, checkpoint: str,
               **stream_opts) -> None:
     """Keeps a latest-region-per-user table: each batch upserts and deletes rows,
     committed as the table version named by the batch id."""
     table = VersionedTable(spark, table_dir)
-    updates = (stream_table(spark, source_dir, "region_updates", **stream_opts)
+    updates = (stream_table(spark, source, "region_updates", **stream_opts)
                .where(F.col("user_name").isNotNull()))
     writer = updates.writeStream.foreachBatch(
         lambda df, batch_id: merge_into_table(table, df, batch_id))
     run_available(writer, checkpoint)
 
 
-def coalesced_run(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
+def coalesced_run(spark: SparkSession, source: Source, sink: str, checkpoint: str,
                   flush_seconds: int | None = None, **stream_opts):
     """Publishes user-region changes once per flush, each user's changes in the
     flush collapsed to the latest.  With ``flush_seconds`` the query keeps
@@ -141,7 +141,7 @@ def coalesced_run(spark: SparkSession, source_dir: str, sink: str, checkpoint: s
         write_batch(latest.select("user_name", F.col("new_region").alias("region"), "rec_id"),
                     sink, batch_id)
 
-    writer = changes_writer(spark, source_dir, checkpoint, flush, **stream_opts)
+    writer = changes_writer(spark, source, checkpoint, flush, **stream_opts)
     if flush_seconds:
         return (writer.option("checkpointLocation", checkpoint)
                 .trigger(processingTime=f"{flush_seconds} seconds").start())

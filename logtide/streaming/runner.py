@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from logtide.session import new_work_dir
 from logtide.sources.schemas import schema_of
-from logtide.sources.topics import stream_table
+from logtide.sources.topics import Source, stream_table
 
 # Far-future event time of the end-of-input marker (see StreamDirs.close_input).
 END_OF_INPUT_TS = dt.datetime(9999, 12, 31, 0, 0, 0)
@@ -27,6 +27,8 @@ class StreamDirs:
     any output because it has no key.
     """
     root: str
+    #: Whether later runs go on from here, so that the input must stay open.
+    resumed: bool = False
 
     @property
     def checkpoint(self) -> str:
@@ -54,15 +56,23 @@ class StreamDirs:
         df.coalesce(1).write.mode("append").parquet(f"{self.control}/{table}")
 
 
+#: Session setting that names the folder where stream jobs keep their progress.
+WORK_FOLDER = "spark.logtide.workFolder"
+
+
 def new_stream_dirs(spark: SparkSession, purpose: str) -> StreamDirs:
+    """Fresh folders for one run, or those of earlier runs under the session's work folder."""
+    kept = spark.conf.get(WORK_FOLDER, None)
+    if kept:
+        return StreamDirs(f"{kept.rstrip('/')}/{purpose}", resumed=True)
     return StreamDirs(new_work_dir(spark, purpose))
 
 
-def topic_with_control(spark: SparkSession, base_dir: str, table: str, dirs: StreamDirs,
+def topic_with_control(spark: SparkSession, source: Source, table: str, dirs: StreamDirs,
                        glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic stream unioned with its control stream (end-of-input markers)."""
-    data = stream_table(spark, base_dir, table, glob, max_files_per_trigger)
+    data = stream_table(spark, source, table, glob, max_files_per_trigger)
     # An empty file makes sure the control folder exists before the stream starts.
     (spark.createDataFrame([], schema_of(table)).write.mode("append")
      .parquet(f"{dirs.control}/{table}"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from logtide.sources.schemas import schema_of
-from logtide.sources.topics import stream_table
+from logtide.sources.topics import Source, stream_table
 from logtide.sources.sinks import read_if_present
 from logtide.streaming.runner import new_stream_dirs, run_available, write_batch
 
@@ -39,7 +39,7 @@ def copy_writer(stream: DataFrame, sink: str, distinct: bool) -> DataStreamWrite
     return stream.writeStream.foreachBatch(write)
 
 
-def scan_run(spark: SparkSession, source_dir: str, table: str, sink: str, checkpoint: str,
+def scan_run(spark: SparkSession, source: Source, table: str, sink: str, checkpoint: str,
              glob: str | None = None, max_files_per_trigger: int | None = None,
              distinct: bool = False) -> None:
     """Copies the topic's records to a sink of one folder per batch.
@@ -49,7 +49,7 @@ def scan_run(spark: SparkSession, source_dir: str, table: str, sink: str, checkp
     picked up by the next run, which may ask for ``distinct`` where the first
     did not.
     """
-    stream = stream_table(spark, source_dir, table, glob, max_files_per_trigger)
+    stream = stream_table(spark, source, table, glob, max_files_per_trigger)
     run_available(copy_writer(stream, sink, distinct), checkpoint)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logtide.plans.words import fanout_branches_of, running_count_of
 from logtide.sources.sinks import VersionedTable
-from logtide.sources.topics import stream_table
+from logtide.sources.topics import Source, stream_table
 from logtide.streaming.runner import (new_stream_dirs, read_batches, run_available,
                                       write_batch, last_per_key)
 from logtide.streaming.topics import not_yet_written
@@ -15,7 +15,7 @@ from logtide.streaming.topics import not_yet_written
 RUNNING_OUT = "rec_id long, word string, running_count long"
 
 
-def running_count_run(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
+def running_count_run(spark: SparkSession, source: Source, sink: str, checkpoint: str,
                       glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """Running word count, one output per record, going on from earlier batches.
 
@@ -38,15 +38,15 @@ def running_count_run(spark: SparkSession, source_dir: str, sink: str, checkpoin
         finally:
             batch.unpersist()
 
-    words = (stream_table(spark, source_dir, "word_feed", glob, max_files_per_trigger)
+    words = (stream_table(spark, source, "word_feed", glob, max_files_per_trigger)
              .where(F.col("word").isNotNull()).select("rec_id", "word"))
     run_available(words.writeStream.foreachBatch(count), checkpoint)
 
 
-def totals_run(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
+def totals_run(spark: SparkSession, source: Source, sink: str, checkpoint: str,
                glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """After each batch, the new total of every word the batch touched."""
-    words = (stream_table(spark, source_dir, "word_feed", glob, max_files_per_trigger)
+    words = (stream_table(spark, source, "word_feed", glob, max_files_per_trigger)
              .where(F.col("word").isNotNull()).dropDuplicates(["rec_id"]))
     totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
     writer = (totals.writeStream.outputMode("update")
@@ -54,7 +54,7 @@ def totals_run(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
     run_available(writer, checkpoint)
 
 
-def fanout_run(spark: SparkSession, source_dir: str, upper_sink: str, lower_sink: str,
+def fanout_run(spark: SparkSession, source: Source, upper_sink: str, lower_sink: str,
                checkpoint: str, glob: str | None = None,
                max_files_per_trigger: int | None = None) -> None:
     """One read of the word stream feeding an upper-case and a lower-case sink.
@@ -62,7 +62,7 @@ def fanout_run(spark: SparkSession, source_dir: str, upper_sink: str, lower_sink
     Each batch is persisted once and written to both sinks into folders named
     by batch id, so a retried batch overwrites what it wrote before.
     """
-    recs = (stream_table(spark, source_dir, "word_feed", glob, max_files_per_trigger)
+    recs = (stream_table(spark, source, "word_feed", glob, max_files_per_trigger)
             .dropDuplicates(["rec_id"]))
 
     def both(batch: DataFrame, batch_id: int) -> None:

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from logtide.plans import ads, payment_records, payment_sla, regions, shoppers, words
+from logtide.sources.kafka import as_topic_records
 from logtide.sources.sinks import VersionedTable
 from logtide.sources.topics import read_table
 from logtide.streaming import joins, lateness, records, topics
@@ -381,3 +382,16 @@ def test_large_regions_topic_equals_the_feed(spark, sf):
     got = sorted((r.rec_id, bytes(r.rec_key).decode(), int.from_bytes(r.rec_value, "big")) for r in records.collect())
     want = sorted((r.rec_id, r.region, r.user_count) for r in regions.large_regions_feed(spark, sf).collect())
     assert got == want
+
+
+def test_payments_arrive_as_a_stream_of_kafka_records(spark, sf):
+    """A file stream given Kafka's columns stands in for the broker."""
+    raw = topics.stream_table(spark, sf, "payment_records")
+    kafka = raw.selectExpr("rec_key key", "rec_value value", "'payments' topic", "topic_part partition",
+                           "rec_id offset", "ts timestamp")
+    out = _folder("kafka-payments")
+    records.payment_ingest_run(spark, {"payment_records": as_topic_records(kafka)}, f"{out}/ok", f"{out}/bad",
+                               f"{out}/checkpoint")
+    got = [read_batches(spark, f"{out}/{part}", "rec_id long, rejected boolean").drop("batch_id") for part in ("ok", "bad")]
+    assert rows_of(got[0].unionByName(got[1])) == rows_of(
+        payment_records.payment_json_ingest(spark, sf).select("rec_id", "rejected"))
