@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from logtide.functions.labels import (MISSING_CLICK, MISSING_IMPRESSION, MISSING_STAGE,
                                       join_status_label)
+from logtide.operators.interval_join import interval_join
 from logtide.plans.payment_sla import REC_ID_COLS, STAGES, last_path
 from logtide.sources.sinks import read_if_present
 from logtide.sources.topics import Source
 from logtide.streaming.lateness import clean_stream, drop_late_run
-from logtide.streaming.runner import StreamDirs, new_stream_dirs, run_available
+from logtide.streaming.runner import (StreamDirs, new_stream_dirs, read_batches, run_available,
+                                      write_batch)
 
 RETENTION_SECONDS = 24 * 3600
 WINDOW_SECONDS = 5
@@ -169,121 +171,66 @@ def payment_sla_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------ eager ad status
 
 EAGER_OUT = "ad_key string, imp_rec_id long, click_rec_id long, status string, emit_rec_id long"
-EAGER_STATE = "buffer string"
-BUCKET_SECONDS = 3600
-
-
-def _eager_group(window_us: int, bucket_us: int):
-    """State function of one (time bucket, ad-hash part) group; see
-    :func:`eager_ad_status_run`."""
-    import json
-
-    import pandas as pd
-
-    def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        bucket = int(key[0])
-        buffer = json.loads(state.get[0]) if state.exists else {}
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["rec_id", "side"])
-        out = []
-        for ad_key, side, rec_id, ts_us, status, home in rows[
-                ["ad_key", "side", "rec_id", "ts_us", "status", "home"]].itertuples(index=False):
-            rec_id, ts_us, side = int(rec_id), int(ts_us), int(side)
-            seen = buffer.setdefault(ad_key, [])
-            if home:
-                matches = [b for b in seen if b[0] != side and abs(b[2] - ts_us) <= window_us]
-                for b in matches:
-                    imp, clk = ((rec_id, status), (b[1], b[3])) if side == 0 else \
-                        ((b[1], b[3]), (rec_id, status))
-                    out.append((ad_key, imp[0], clk[0], f"{imp[1]}/{clk[1]}", rec_id))
-                if not matches:
-                    if side == 0:
-                        out.append((ad_key, rec_id, None, f"{status}/{MISSING_CLICK}", rec_id))
-                    else:
-                        out.append((ad_key, None, rec_id, f"{MISSING_IMPRESSION}/{status}", rec_id))
-            seen.append([side, rec_id, ts_us, status])
-        state.update((json.dumps(buffer),))
-        closes_ms = ((bucket + 1) * bucket_us + window_us) // 1000 + 1
-        state.setTimeoutTimestamp(int(max(closes_ms, state.getCurrentWatermarkMs() + 1)))
-        if out:
-            yield pd.DataFrame(out, columns=["ad_key", "imp_rec_id", "click_rec_id",
-                                             "status", "emit_rec_id"]).astype(
-                {"imp_rec_id": "Int64", "click_rec_id": "Int64"})
-    return step
-
-
-def _group_params(spark: SparkSession, dirs: StreamDirs, bucket_seconds: int,
-                  hash_parts: int | None) -> tuple[int, int]:
-    """Group sizing stored beside the checkpoint: the first run's choice wins."""
-    path = f"{dirs.root}/group-params"
-    schema = "bucket_seconds int, hash_parts int"
-    stored = read_if_present(spark, path, schema)
-    if stored is not None:
-        row = stored.first()
-        return row.bucket_seconds, row.hash_parts
-    parts = hash_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.createDataFrame([(bucket_seconds, parts)], schema).write.mode("overwrite").parquet(path)
-    return bucket_seconds, parts
+SEEN = "side int, ad_key string, rec_id long, ts timestamp, status string"
 
 
-def eager_ad_status_run(spark: SparkSession, source: Source, dirs: StreamDirs,
-                        retention_seconds: int = RETENTION_SECONDS,
-                        bucket_seconds: int = BUCKET_SECONDS,
-                        hash_parts: int | None = None, **stream_opts) -> None:
-    """The live ad-status feed on the two streams, with bounded, skew-split state.
-
-    Records are grouped by time bucket and a hash part of the ad key, so a hot
-    ad is split across time buckets and quiet ads share groups.  Each record
-    is processed in its home bucket and also buffered, as a look-up copy only,
-    in a neighbouring bucket when it lies within the window of the boundary,
-    so every earlier record that can match a record is in that record's home
-    group.  A group processes its new records in arrival order: a record
-    emits one pair per buffered matching record of the other side (same ad),
-    or, with none, its provisional row.  A group's state is dropped once the
-    watermark has passed its bucket plus the window, after which no record
-    that is not late can land in it.  ``bucket_seconds`` and ``hash_parts``
-    size the groups; ``hash_parts`` defaults to the session's shuffle
-    partitions, so one time bucket still spreads over every task.  Both are
-    kept with the checkpoint at the first run and reused on every restart,
-    since the state is keyed by them.
+def feed_of_new(known: DataFrame) -> DataFrame:
+    """Feed rows of the records marked ``new``, given all records that can match them.
+
+    A record (``side`` 0: impression, 1: click) gives one row for each match that
+    arrived before it, or a row of its own if there is none.  Among new records
+    the ``rec_id`` tells which came first, an impression before a click of the same one.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    from logtide.session import ship_package
+    feeds = []
+    for side, imp, click in ((0, "", "other_"), (1, "other_", "")):
+        own = known.where((F.col("side") == side) & F.col("new")).select("ad_key", "rec_id", "ts", "status")
+        other = known.where(F.col("side") != side).select(
+            *[F.col(c).alias(f"other_{c}") for c in ("ad_key", "rec_id", "ts", "status", "new")])
+        before = ~F.col("other_new") | (F.col("other_rec_id") < F.col("rec_id") + side)
+        met = interval_join(own, other, "ad_key", "other_ad_key", "ts", "other_ts", WINDOW_SECONDS).where(before)
+        rows = met.unionByName(own.join(met.select("rec_id"), "rec_id", "left_anti"), allowMissingColumns=True)
+        feeds.append(rows.select(
+            "ad_key", F.col(f"{imp}rec_id").alias("imp_rec_id"), F.col(f"{click}rec_id").alias("click_rec_id"),
+            join_status_label([F.col(f"{imp}status"), F.col(f"{click}status")],
+                              [MISSING_IMPRESSION, MISSING_CLICK]).alias("status"),
+            F.col("rec_id").alias("emit_rec_id")))
+    return feeds[0].unionByName(feeds[1])
 
-    ship_package(spark)
-    bucket_seconds, hash_parts = _group_params(spark, dirs, bucket_seconds, hash_parts)
-    window_us, bucket_us = WINDOW_SECONDS * 1_000_000, bucket_seconds * 1_000_000
-    sides = []
-    for side, table in enumerate(AD_TOPICS):
-        recs = _records(clean_stream(spark, dirs, table), "ad_key", "status",
-                        retention_seconds)
-        sides.append(recs.select("ad_key", F.lit(side).alias("side"), "rec_id", "ts",
-                                 F.unix_micros("ts").alias("ts_us"), "status"))
-    events = sides[0].unionByName(sides[1])
-    home = F.floor(F.col("ts_us") / F.lit(bucket_us)).cast("long")
-    offset = F.col("ts_us") - home * F.lit(bucket_us)
-    copies = F.filter(F.array(
-        F.struct(home.alias("bucket"), F.lit(True).alias("home")),
-        F.when(offset <= window_us, F.struct((home - 1).alias("bucket"), F.lit(False).alias("home"))),
-        F.when(F.lit(bucket_us) - offset <= window_us,
-               F.struct((home + 1).alias("bucket"), F.lit(False).alias("home")))),
-        lambda c: c.isNotNull())
-    spread = events.withColumn("_c", F.explode(copies)).select(
-        "_c.bucket", F.pmod(F.xxhash64("ad_key"), F.lit(hash_parts)).alias("part"),
-        "ad_key", "side", "rec_id", "ts", "ts_us", "status", "_c.home")
-    feed = spread.groupBy("bucket", "part").applyInPandasWithState(
-        _eager_group(window_us, bucket_us), EAGER_OUT, EAGER_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    writer = feed.writeStream.format("parquet").option("path", dirs.sink)
+
+def eager_ad_status_run(spark: SparkSession, source: Source, dirs: StreamDirs,
+                        retention_seconds: int = RETENTION_SECONDS, **stream_opts) -> None:
+    """The live ad-status feed on the two streams, one folder of rows per batch.
+
+    Every batch adds its records to a folder of seen ones and joins them with
+    those of its own time range, so what a batch reads does not grow with the
+    history.  The join is bucketed by time, which spreads a hot ad over many
+    tasks.  A copy of a seen record is dropped; a replayed batch writes the same again.
+    """
+    seen = f"{dirs.root}/seen"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        first, last = batch.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+        margin = WINDOW_SECONDS * 1_000_000
+        near = F.col("ts").between(F.timestamp_micros(F.lit(first).cast("long") - margin),
+                                   F.timestamp_micros(F.lit(last).cast("long") + margin))
+        new = batch.dropDuplicates(["side", "rec_id"])
+        earlier = read_if_present(spark, seen, f"{SEEN}, batch_id long")
+        if earlier is not None:
+            new = new.join(earlier.where(near & (F.col("batch_id") < batch_id)).select("side", "rec_id"),
+                           ["side", "rec_id"], "left_anti")
+        write_batch(new, seen, batch_id)
+        known = read_batches(spark, seen, SEEN).where(near & (F.col("batch_id") <= batch_id))
+        write_batch(feed_of_new(known.withColumn("new", F.col("batch_id") == batch_id)), dirs.sink, batch_id)
+
+    sides = [clean_stream(spark, dirs, table).where(_kept("ad_key", "status"))
+             .select(F.lit(side).alias("side"), "ad_key", "rec_id", "ts", "status")
+             for side, table in enumerate(AD_TOPICS)]
     drop_late_run(spark, source, AD_TOPICS, dirs, retention_seconds, **stream_opts)
-    with _max_watermark(spark):
-        run_available(writer, dirs.checkpoint)
+    run_available(sides[0].unionByName(sides[1]).writeStream.foreachBatch(step), dirs.checkpoint)
 
 
 def ad_status_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every row the streaming eager ad-status feed emitted, read back."""
     dirs = new_stream_dirs(spark, "ad-eager")
     eager_ad_status_run(spark, base_dir, dirs)
-    return spark.read.schema(EAGER_OUT).parquet(dirs.sink)
+    return read_batches(spark, dirs.sink, EAGER_OUT).drop("batch_id")

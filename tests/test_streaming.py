@@ -180,7 +180,7 @@ def test_settled_and_eager_ad_streams(spark, sf):
     eager = _stream_dirs()
     joins.eager_ad_status_run(spark, src, eager, glob="{table}-*.parquet",
                               max_files_per_trigger=2)
-    feed = spark.read.schema(joins.EAGER_OUT).parquet(eager.sink)
+    feed = read_batches(spark, eager.sink, joins.EAGER_OUT).drop("batch_id")
     assert rows_of(feed) == rows_of(ads.ad_status_feed_of(clean["impressions"],
                                                           clean["clickthroughs"]))
 
@@ -395,3 +395,25 @@ def test_payments_arrive_as_a_stream_of_kafka_records(spark, sf):
     got = [read_batches(spark, f"{out}/{part}", "rec_id long, rejected boolean").drop("batch_id") for part in ("ok", "bad")]
     assert rows_of(got[0].unionByName(got[1])) == rows_of(
         payment_records.payment_json_ingest(spark, sf).select("rec_id", "rejected"))
+
+
+def test_live_ad_feed_over_two_runs(spark, sf):
+    """A click that arrives in a later run meets the impression seen before; a copy
+    gives nothing, and a record with a smaller id than its match still pairs with it."""
+    dirs, src = _stream_dirs(), _folder("live-ads")
+    at = dt.datetime(2026, 11, 3, tzinfo=dt.timezone.utc)
+    runs = [{"impressions": [(5, at, "a")], "clickthroughs": []},
+            {"impressions": [(5, at, "a")], "clickthroughs": [(3, at + dt.timedelta(seconds=5), "a"), (9, at, "b")]}]
+    for i, arrived in enumerate(runs):
+        for table, rows in arrived.items():
+            status = "shown" if table == "impressions" else "clicked"
+            data = pa.table({"rec_id": pa.array([r[0] for r in rows], pa.int64()),
+                             "ts": pa.array([r[1] for r in rows], pa.timestamp("us", "UTC")),
+                             "ad_key": pa.array([r[2] for r in rows], pa.string()),
+                             "status": pa.array([status] * len(rows), pa.string())})
+            pq.write_table(data, os.path.join(src, f"{table}-{i}.parquet"))
+            _stamp(os.path.join(src, f"{table}-{i}.parquet"), i)
+        joins.eager_ad_status_run(spark, src, dirs, glob="{table}-*.parquet")
+    got = read_batches(spark, dirs.sink, joins.EAGER_OUT).drop("batch_id")
+    assert set(map(tuple, got.collect())) == {("a", 5, None, "shown/not-clicked-yet", 5),
+                                              ("a", 5, 3, "shown/clicked", 3), ("b", None, 9, "null/clicked", 9)}
