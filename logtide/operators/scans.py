@@ -17,27 +17,49 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 
+#: Ranges of the histogram that buckets are cut from; bounds what the driver reads.
+HISTOGRAM_RANGES = 1024
+
+
 def range_bucket(df: DataFrame, order_col: str,
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
-    """Bucket expression splitting ``order_col`` into equal-width value ranges.
+    """Bucket expression cutting ``order_col`` into ranges of about ``rows_per_bucket`` rows.
 
-    The width is chosen so that, for evenly spread values, each bucket holds
-    about ``rows_per_bucket`` rows.  It costs one small aggregate over the
-    single column.
+    It costs a count, and a histogram of the single column if the rows need more
+    than one bucket.  Thin neighbouring ranges share a bucket; a crowded range is
+    cut evenly between its own smallest and greatest value.  The first and last
+    range take the outermost values, so that clustered ids or a few far-off
+    values do not pile rows up.
     """
-    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
-    return bucket_from_stats(order_col, lo, hi, n, rows_per_bucket)
-
-
-def bucket_from_stats(order_col: str, lo, hi, n, rows_per_bucket: int) -> Column:
-    """:func:`range_bucket` from already known minimum, maximum and count."""
-    if not n:
-        return F.lit(0).cast("long")
-    buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    width = max(1, (int(hi) - int(lo)) // buckets + 1)
-    # Values below ``lo`` (rows added after the statistics were taken) fall
-    # into bucket 0 along with the smallest ones; order is still respected.
-    return F.greatest(F.expr(f"(`{order_col}` - {int(lo)}L) div {width}L"), F.lit(0).cast("long"))
+    at = F.col(order_col).cast("long")
+    if df.agg(F.count(order_col)).first()[0] <= rows_per_bucket:
+        # Not a constant, which would turn joins on the bucket into nested loops.
+        return _step(at, F.lit(0), F.lit(1), F.lit(0))
+    lo, hi = df.agg(F.percentile_approx(at, [0.0001, 0.9999], 100_000)).first()[0]
+    width = (hi - lo) // (HISTOGRAM_RANGES - 2) + 1
+    place = _step(at, F.lit(lo), F.lit(width), F.lit(HISTOGRAM_RANGES - 2), first=-1) + 1
+    histogram = {r[0]: r[1:] for r in
+                 df.where(at.isNotNull()).groupBy(place.alias("_range"))
+                 .agg(F.count("*"), F.min(at), F.max(at)).collect()}
+    cuts, bucket, filled = [], 0, 0
+    for i in range(HISTOGRAM_RANGES):
+        rows, low, high = histogram.get(i, (0, 0, 0))
+        parts = max(1, math.ceil(rows / rows_per_bucket))
+        if filled and filled + rows > rows_per_bucket:
+            bucket, filled = bucket + 1, 0
+        cuts.append((bucket, low, (high - low) // parts + 1 if parts > 1 else 1, parts - 1))
+        bucket, filled = bucket + parts - 1, rows if parts > 1 else filled + rows
+    first, low, width, last = [
+        F.get(F.split(F.lit(",".join(map(str, column))), ",").cast("array<long>"), place.cast("int"))
+        for column in zip(*cuts)]
+    return first + _step(at, low, width, last)
+
+
+def _step(value: Column, low: Column, width: Column, last: Column, first: int = 0) -> Column:
+    """Number of the ``width`` wide step above ``low`` that holds ``value``.  Values
+    outside, such as rows added after the statistics were taken, go to ``first`` or ``last``."""
+    steps = F.call_function("div", value - low, width)
+    return F.least(F.greatest(steps, F.lit(first).cast("long")), last.cast("long"))
 
 
 def keyed_running_sum(df: DataFrame, keys: list[str], order_cols: list[str],

@@ -148,3 +148,13 @@ def test_versioned_merge_replays_cleanly(spark):
     # a record older than the applied one changes nothing; a delete removes the user
     assert ("alice", "lon", 6) in once and all(r[0] != "bob" for r in once)
     assert ("zoe", "lon", 11) in once
+
+
+def test_buckets_hold_alike_many_rows(spark):
+    """Ids in clusters, as partition and offset give them, and one far-off value."""
+    clusters = spark.range(40_000).selectExpr("shiftleft(id % 4, 51) + id div 4 AS o")
+    ids = clusters.unionByName(spark.createDataFrame([(2 ** 62,), (None,)], "o long"))
+    cut = ids.withColumn("b", range_bucket(ids, "o", rows_per_bucket=1_000))
+    sizes = cut.groupBy("b").agg(F.count("*").alias("n"), F.min("o").alias("lo"), F.max("o").alias("hi")).orderBy("b").collect()
+    assert max(r.n for r in sizes) <= 2_000 and 40 <= len(sizes) <= 60
+    assert all(a.hi < b.lo for a, b in zip(sizes, sizes[1:]))
