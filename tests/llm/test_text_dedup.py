@@ -84,6 +84,21 @@ def test_large_group_of_near_copies(spark, monkeypatch):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_edited_copies_beside_a_large_group(spark, monkeypatch):
+    """A page is found to belong to a group whatever the size of the group."""
+    from logtide.llm import minhash_dedup
+    monkeypatch.setattr(minhash_dedup, "NODE_ROWS", 10)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join([*base[:100], f"x{i}", *base[101:]])) for i in range(600)]
+    for i in range(600, 1200):
+        words = list(base)
+        for at in range(i % 29, 200, 34):
+            words[at] = f"y{i}"
+        rows.append((i, " ".join(words)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 80).collect()
+    assert sum(r.component_id != 0 for r in got) == 0
+
+
 def test_empty_tables_and_missing_ids(no_docs, loose_docs):
     for operator in (drop_shared_lines, drop_repeated_passages, near_duplicates):
         assert operator(no_docs).count() == 0
