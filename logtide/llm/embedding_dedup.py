@@ -1,7 +1,7 @@
 """Near-duplicate vectors by cosine, compared within cells of a spherical k-means.
 
-Every vector belongs to the cell of its nearest centre, and also visits the
-cells across whose border a close neighbour may lie.  Cells are cut into
+Every vector belongs to the cell of its nearest centre, and also visits all
+cells across whose border a close neighbour can lie, so no link is lost.  Cells are cut into
 blocks, and each pair of blocks is one matrix product in double precision.
 """
 
@@ -145,9 +145,9 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.9, sample_rows: int =
     sample = usual.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("embedding").toPandas()["embedding"]
     cells = min(max(1, length["count"] // CELL_ROWS), sample_rows // 20)
     centres = fit_centres(np.stack(sample.to_list()).astype(np.float64), cells)
-    # How far inside its cell a vector may lie and still have a neighbour outside:
-    # three standard deviations of a neighbour in a random direction.
-    reach = 3 * np.sqrt(1 - similarity ** 2) / similarity / np.sqrt(length["size"])
+    # How far inside its cell a vector may lie and still have a neighbour outside: the
+    # sine of the widest angle between neighbours, whichever way they lie, and rounding.
+    reach = np.sqrt(1 - max(similarity, 0) ** 2) + 1e-9
     links = _compare(_in_blocks(_in_cells(usual, centres, reach)), similarity).checkpoint()
     named = sound.join(classes, "embedding").select("vec_id", "first", "copies")
     copies = named.where(F.col("vec_id") != F.col("first")).select(F.col("vec_id").alias("a"), F.col("first").alias("b"))

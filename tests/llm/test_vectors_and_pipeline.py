@@ -36,6 +36,22 @@ def test_vector_links(spark, monkeypatch):
     assert embedding_dedup.near_vectors(table.limit(0)).count() == 0
 
 
+def uneven_vectors(count: int = 1500, size: int = 256) -> np.ndarray:
+    """Made-up vectors that vary in a few directions much more than in the others."""
+    rng = np.random.default_rng(4)
+    return (rng.normal(size=(count, size)) / np.arange(1, size + 1)).astype(np.float32)
+
+
+def test_links_across_cells_with_uneven_variance(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 100)
+    vectors = uneven_vectors()
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_vectors(table).collect()}
+    assert [got[i] for i in range(len(vectors))] == want.tolist()
+
+
 def test_pipeline_runs_and_keeps_columns(spark, sf_tiny):
     pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(f"{sf_tiny}/documents.parquet")
