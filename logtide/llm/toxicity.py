@@ -66,48 +66,58 @@ class FactorizationMachine:
         """Probability of label 1 for each text; a null text counts as empty."""
         return sigmoid(self._sums(*self._known(*text_terms(texts)), len(texts))[0])
 
-    def fit(self, sample: pd.DataFrame, max_terms: int, epochs: int = 300, seed: int = 7) -> None:
-        """Keeps the terms most tied to either class, then takes full-batch Adam steps."""
+    def fit(self, sample: pd.DataFrame, min_texts: int, steps: int = 300, batch: int = 1024, seed: int = 7) -> None:
+        """Adam steps on log loss, over all terms that at least ``min_texts`` texts hold.
+
+        How closely a term alone goes with a class does not matter, since it may
+        count only together with another.  A pull of all weights towards zero holds back
+        chance; it is weaker for terms that go with one class more than chance explains.
+        """
+        rng = np.random.default_rng(seed)
+        sample = sample.iloc[rng.permutation(len(sample))]
         texts, y = pa.array(sample["text"], pa.string()), sample["label"].to_numpy(float)
         rows, hashes = text_terms(texts)
         terms, index = np.unique(hashes, return_inverse=True)
-        positive = np.bincount(index, y[rows], len(terms))
-        negative = np.bincount(index, 1 - y[rows], len(terms))
-        rate = (positive + negative) / len(y)
-        # Chi-square of term against class; a term of fewer than three texts says nothing.
-        expected = np.stack([rate * y.sum(), rate * (1 - y).sum()]) + 0.5
-        tie = (positive - expected[0]) ** 2 / expected[0] + (negative - expected[1]) ** 2 / expected[1]
-        tie[positive + negative < 3] = 0
-        best = np.argsort(-tie, kind="stable")[:max_terms]
-        self.terms = np.sort(terms[best[tie[best] > max(8, len(y) / 100)]])
-        rng = np.random.default_rng(seed)
-        self.weights = {"bias": np.zeros(1), "linear": np.zeros(len(self.terms)),
-                        "pairs": rng.normal(0, 0.01, (len(self.terms), FACTORS))}
+        holders = np.bincount(index)
+        kept = holders >= min_texts
+        self.terms = terms[kept]
+        # Chi-square of term against class, about 1 by chance.
+        expected = holders * y.mean()
+        tie = ((np.bincount(index, y[rows]) - expected) ** 2 / (expected * (1 - y.mean()) + 0.5))[kept]
+        n = len(self.terms)
+        self.weights = {"bias": np.zeros(1), "linear": np.zeros(n), "pairs": rng.normal(0, 0.01, (n, FACTORS))}
         rows, terms = self._known(rows, hashes)
-        adam, n = Adam(self.weights, 0.05), len(self.terms)
-        for _ in range(epochs):
-            logits, total, v = self._sums(rows, terms, len(y))
-            error = (sigmoid(logits) - y) / len(y)
-            pair = error[rows, None] * (total[rows] - v)
+        adam, pull = Adam(self.weights, 0.05), min_texts / len(y) / np.maximum(tie / 10, 0.25)
+        edges = np.append(np.arange(0, len(y), batch), len(y))
+        cuts = np.searchsorted(rows, edges)
+        for step in range(steps):
+            adam.rate = 0.05 * (1 - step / steps)
+            at = step % (len(edges) - 1)
+            first, last = edges[at], edges[at + 1]
+            row, term = rows[cuts[at]:cuts[at + 1]] - first, terms[cuts[at]:cuts[at + 1]]
+            logits, total, v = self._sums(row, term, last - first)
+            error = (sigmoid(logits) - y[first:last]) / (last - first)
+            pair = error[row, None] * (total[row] - v)
             adam.update({
                 "bias": np.array([error.sum()]),
-                "linear": np.bincount(terms, error[rows], n) + 1e-5 * self.weights["linear"],
-                "pairs": np.stack([np.bincount(terms, pair[:, f], n) for f in range(FACTORS)], axis=1)
-                + 1e-4 * self.weights["pairs"]})
+                "linear": np.bincount(term, error[row], n) + pull * np.sign(self.weights["linear"]),
+                "pairs": np.stack([np.bincount(term, pair[:, f], n) for f in range(FACTORS)], axis=1)
+                + pull[:, None] * np.sign(self.weights["pairs"]) + 1e-4 * self.weights["pairs"]})
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000,
-                   max_bytes: int = 20_000, max_terms: int = 1000) -> FactorizationMachine:
+                   max_bytes: int = 20_000, min_texts: int = 3) -> FactorizationMachine:
     """A machine fitted to a bounded sample of labelled documents.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (1: toxic) of training rows only.
     Up to ``per_class`` documents of each class of at most ``max_bytes`` are
-    used, and ``max_terms`` terms kept.  Without any, every text scores one half.
+    used, and all terms that ``min_texts`` of them hold.  Without any document,
+    every text scores one half.
     """
     sample = labelled_sample(docs, labels, "toxic", per_class, max_bytes)
     machine = FactorizationMachine()
     if len(sample):
-        machine.fit(sample, max_terms)
+        machine.fit(sample, min_texts)
     return machine
 
 

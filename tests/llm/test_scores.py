@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from logtide.llm import html_text, page_samples, quality_classifier, quality_rules, toxicity
@@ -23,6 +26,25 @@ def test_held_out_accuracy(spark, sf_small):
     assert _accuracy(spark, toxicity.document_toxicity(spark, sf_small), sf_small, "toxic") > 0.9
 
 
+def _paired_texts(count, seed):
+    """Made-up texts: toxic ones hold an insult and a group name, clean ones either of them."""
+    rng = random.Random(seed)
+    insults, groups, others = ([f"{a}{b}{kind}" for a in "abcdef" for b in "vwxyz"] for kind in ("rude", "folk", "word"))
+    rows = []
+    for i in range(count):
+        pair = [rng.choice(insults), rng.choice(groups)]
+        words = rng.choices(others, k=12) + (pair if i % 2 else [rng.choice(pair)])
+        rows.append((" ".join(rng.sample(words, len(words))), i % 2))
+    return pd.DataFrame(rows, columns=["text", "label"])
+
+
+def test_toxic_only_by_a_pair_of_terms():
+    machine, unseen = toxicity.FactorizationMachine(), _paired_texts(1000, 2)
+    machine.fit(_paired_texts(6000, 1), 3)
+    found = machine.score(pa.array(unseen["text"], pa.string())) >= 0.7
+    assert (found == unseen["label"]).mean() > 0.95
+
+
 def test_odd_texts_are_scored(spark, docs, no_docs, loose_docs):
     labels = spark.createDataFrame([(7, 0, 1), (14, 1, 0), (21, 0, 1), (28, 1, 0)], "doc_id long, quality int, toxic int")
     net, machine = quality_classifier.train_quality(docs, labels), toxicity.train_toxicity(docs, labels)
@@ -35,7 +57,6 @@ def test_odd_texts_are_scored(spark, docs, no_docs, loose_docs):
 
 def test_score_does_not_depend_on_neighbours(texts):
     import numpy as np
-    import pyarrow as pa
     net, all_texts = quality_classifier.ConvNet(), list(texts.values())
     together = net.score(pa.array(all_texts, pa.string()))
     alone = [net.score(pa.array([t], pa.string()))[0] for t in all_texts]
