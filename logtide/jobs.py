@@ -17,8 +17,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from logtide.plans import ads, payment_records, payment_sla, regions, shoppers, words
-from logtide.streaming import joins, records, topics
+from logtide.streaming import deadlines, joins, records, topics
 from logtide.streaming import regions as regions_stream
+from logtide.streaming import shoppers as shoppers_stream
 from logtide.streaming import words as words_stream
 from logtide.streaming.runner import WORK_FOLDER
 
@@ -29,13 +30,14 @@ JOBS: dict[str, Job] = {
         regions.large_regions, regions.large_regions_feed, regions.latest_user_region,
         regions.user_region_changelog, regions.region_user_counts,
         regions.region_count_changelog, regions.region_count_filter_changelog,
-        regions.rekey_user_to_region, regions.coalesced_region_updates,
+        regions.rekey_user_to_region, regions.coalesced_region_updates, regions.user_region_history,
         ads.ad_status_feed, ads.ad_status_settled, ads.ad_status_latest, ads.ad_click_rates,
         ads.impression_click_outer_pairs, ads.impression_click_left_pairs,
         payment_sla.payment_sla_paths, payment_sla.payment_sla_root_anchor,
         payment_sla.stage_chain_all_rows, payment_sla.payment_sla_completeness,
         payment_sla.payment_stage_hops, payment_sla.payment_sla_eager_feed, payment_sla.request_validation_pairs,
         payment_sla.stage_topics_ingest, payment_sla.payment_sla_breaches,
+        payment_sla.payment_stage_faults,
         words.running_word_count, words.running_word_count_per_partition, words.word_totals,
         words.fanout_case_copies, words.word_records_to_raw,
         shoppers.order_enrichment, shoppers.order_enrichment_as_of, shoppers.shopper_key_lookup, shoppers.shopper_current_table,
@@ -54,6 +56,7 @@ JOBS: dict[str, Job] = {
         regions_stream.coalesced_region_updates_stream,
         records.payment_json_ingest_stream, records.order_enrichment_stream,
         joins.ad_status_stream, joins.ad_status_settled_stream, joins.payment_sla_stream,
+        shoppers_stream.order_enrichment_as_of_stream, deadlines.payment_timeout_alerts,
     ]
 }
 

@@ -419,3 +419,54 @@ SELECT pay_key, stage, latest + INTERVAL 5 SECOND AS due_at,
         AND ts > latest + INTERVAL 5 SECOND) AS late_ts
 FROM due
 """
+
+
+# ------------------------------------------------------------ stage order
+
+def payment_stage_faults_of(events: DataFrame) -> DataFrame:
+    """Payments that repeated a stage, skipped one or reached one too early.
+
+    One row per fault: ``repeated`` (two or more records of the stage), ``early`` (the
+    stage's first time is before that of an earlier stage) or ``skipped`` (no record of it,
+    but one of a later stage).  Each payment is summed up before the shuffle, so one with
+    very many records does not gather in one task.
+    """
+    records = (events.where(F.col("pay_key").isNotNull() & F.col("topic").isin(STAGE_TOPICS))
+               .select("rec_id", "topic", "ts", "pay_key").distinct())
+    per_payment = records.groupBy("pay_key").agg(*[
+        made for i, topic in enumerate(STAGE_TOPICS) for made in (
+            F.count_if(F.col("topic") == topic).alias(f"n{i}"),
+            F.min(F.when(F.col("topic") == topic, F.col("ts"))).alias(f"t{i}"))])
+    faults = []
+    for i, topic in enumerate(STAGE_TOPICS):
+        times = [F.col(f"t{j}") for j in range(i)]
+        later = [F.col(f"n{j}") > 0 for j in range(i + 1, len(STAGE_TOPICS))]
+        found = {"repeated": F.col(f"n{i}") > 1}
+        if times:
+            found["early"] = F.col(f"t{i}") < (F.greatest(*times) if i > 1 else times[0])
+        if later:
+            found["skipped"] = (F.col(f"n{i}") == 0) & F.greatest(*later, F.lit(False))
+        faults += [F.when(held, F.struct(F.lit(topic).alias("stage"), F.lit(fault).alias("fault")))
+                   for fault, held in found.items()]
+    return per_payment.select("pay_key", F.explode(F.array_compact(F.array(*faults))).alias("_f")).select("pay_key", "_f.*")
+
+
+def payment_stage_faults(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stage that a payment repeated, skipped or reached out of order."""
+    return payment_stage_faults_of(_events(spark, base_dir))
+
+
+PAYMENT_STAGE_FAULTS_SQL = """
+WITH stages AS (SELECT * FROM (VALUES (0, 'pay.requested'), (1, 'pay.validated'), (2, 'pay.posted'),
+                                      (3, 'pay.sent'), (4, 'pay.delivered')) t(stage, topic)),
+s AS (SELECT pay_key, stage, topic, count(DISTINCT rec_id) AS n, min(ts) AS ts
+      FROM stage_events JOIN stages USING (topic) WHERE pay_key IS NOT NULL GROUP BY ALL)
+SELECT pay_key, topic AS stage, 'repeated' AS fault FROM s WHERE n > 1
+UNION ALL
+SELECT pay_key, topic, 'early' FROM s
+WHERE EXISTS (SELECT 1 FROM s e WHERE e.pay_key = s.pay_key AND e.stage < s.stage AND e.ts > s.ts)
+UNION ALL
+SELECT p.pay_key, t.topic, 'skipped' FROM (SELECT pay_key, max(stage) AS last FROM s GROUP BY 1) p
+JOIN stages t ON t.stage < p.last
+WHERE NOT EXISTS (SELECT 1 FROM s e WHERE e.pay_key = p.pay_key AND e.stage = t.stage)
+"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from logtide.operators.scans import DEFAULT_ROWS_PER_BUCKET, range_bucket
+from logtide.operators.scans import DEFAULT_ROWS_PER_BUCKET, keyed_lag, range_bucket
 from logtide.operators.tables import (count_deltas, latest_by_key, running_counts,
                                       snapshot, table_changes)
 from logtide.sources.sinks import VersionedTable
@@ -282,3 +282,41 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY user_name, interval_start
                                         ORDER BY rec_id DESC) AS rn FROM tagged)
 SELECT user_name, interval_start, new_region AS region, rec_id FROM ranked WHERE rn = 1
 """
+
+
+# ------------------------------------------------------------ regions over time
+
+def user_region_history_of(updates: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """One row per stay of a user in a region: from the record that began it to the one
+    that ended it (NULL if it goes on).
+
+    A stay ends with the user's next change, which is the previous one seen from the end, so
+    the lookup is spread over ``rec_id`` ranges like every other.
+    """
+    changes = user_region_changes_of(updates, rows_per_bucket).select("user_name", "rec_id", "new_region")
+    changes = changes.withColumn("_back", -F.col("rec_id"))
+    ended = keyed_lag(changes, ["user_name"], ["_back"], "rec_id",
+                      range_bucket(changes, "_back", rows_per_bucket), "to_rec_id")
+    return ended.where(F.col("new_region").isNotNull()).select(
+        "user_name", F.col("new_region").alias("region"), F.col("rec_id").alias("from_rec_id"), "to_rec_id")
+
+
+def users_at(history: DataFrame, rec_id: int) -> DataFrame:
+    """``user_name`` and ``region`` of all users right after the record ``rec_id``."""
+    stays = (F.col("from_rec_id") <= rec_id) & (F.col("to_rec_id").isNull() | (F.col("to_rec_id") > rec_id))
+    return history.where(stays).select("user_name", "region")
+
+
+def user_region_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each user was in which region."""
+    return user_region_history_of(_updates(spark, base_dir))
+
+
+USER_REGION_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT rec_id, user_name, region FROM region_updates WHERE user_name IS NOT NULL),
+c AS (SELECT * FROM (SELECT *, lag(region) OVER (PARTITION BY user_name ORDER BY rec_id) AS old FROM r)
+      WHERE old IS DISTINCT FROM region)
+SELECT user_name, region, rec_id AS from_rec_id, to_rec_id
+FROM (SELECT *, lead(rec_id) OVER (PARTITION BY user_name ORDER BY rec_id) AS to_rec_id FROM c)
+WHERE region IS NOT NULL
+"""

@@ -60,6 +60,12 @@ SCHEMAS: dict[str, T.StructType] = {
                                ("shopper_id", T.LongType()), ("product_id", T.LongType()),
                                ("quantity", T.IntegerType()),
                                ("order_status", T.StringType())),
+    "order_feed": _struct(("rec_id", T.LongType()), ("ts", T.TimestampType()),
+                          ("order_id", T.LongType()), ("shopper_id", T.LongType()),
+                          ("product_id", T.LongType()), ("quantity", T.IntegerType()),
+                          ("order_status", T.StringType())),
+    "profile_feed": _struct(("rec_id", T.LongType()), ("ts", T.TimestampType()),
+                            ("shopper_id", T.LongType()), ("profile", PROFILE)),
 }
 
 

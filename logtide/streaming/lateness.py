@@ -3,16 +3,18 @@
 A record is late when its event time is more than the retention before the
 greatest event time among records that arrived earlier (smaller ``rec_id``),
 on any of the given topics.  A stream's watermark only moves between
-micro-batches, so this step computes the rule itself, batch by batch:
+micro-batches, so this step computes the rule itself, step by step:
 
-* the greatest event time of all earlier batches is kept per batch in a small
-  side folder (replaying a batch reads the same value);
-* inside a batch the running maximum over rec_id order is a skew-free scan:
+* topics are read side by side (:mod:`logtide.streaming.frontier`), so one that runs
+  ahead does not make records of another look late;
+* the greatest event time of all earlier steps is kept with their progress
+  (replaying a step reads the same value);
+* inside a step the running maximum over rec_id order is a skew-free scan:
   rec_id ranges are scanned in parallel and stitched with the maxima of the
   earlier ranges (the same layout as :mod:`logtide.operators.scans`).
 
-Records that are not late land, per topic and batch, in a clean folder that
-the join stage reads as its own stream.  Batches of later arrivals follow
+Records that are not late land, per topic and step, in a clean folder that
+the join stage reads as its own stream.  Steps of later arrivals follow
 earlier ones, so the join stage's own watermark never drops a record this
 step kept.
 """
@@ -22,9 +24,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from logtide.operators.scans import range_bucket
-from logtide.sources.sinks import read_if_present
 from logtide.sources.topics import Source, stream_table
-from logtide.streaming.runner import StreamDirs, run_available, topic_with_control
+from logtide.streaming.frontier import in_step_run
+from logtide.streaming.runner import StreamDirs, topic_with_control
 
 RETENTION_SECONDS = 24 * 3600
 
@@ -33,66 +35,48 @@ def clean_folder(dirs: StreamDirs, table: str) -> str:
     return f"{dirs.root}/clean/{table}"
 
 
-def _late_flags(batch: DataFrame, earlier_max, retention_seconds: int,
-                rows_per_bucket: int) -> DataFrame:
-    us = F.unix_micros("ts")
-    b = batch.withColumn("_us", us).withColumn("_b", range_bucket(batch, "rec_id", rows_per_bucket))
+def with_clock(records: DataFrame, earlier_max: int | None, rows_per_bucket: int = 2_000_000) -> DataFrame:
+    """``records`` with ``clock_us``: the greatest event time, in microseconds, among the
+    records that arrived before (NULL for the first), those before all these included."""
+    b = (records.withColumn("_us", F.unix_micros("ts"))
+         .withColumn("_b", range_bucket(records, "rec_id", rows_per_bucket)))
     per_bucket = b.groupBy("_b").agg(F.max("_us").alias("_bmax"))
-    prior = per_bucket.withColumn(
-        "_prior", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
+    prior = per_bucket.select("_b", F.max("_bmax").over(
+        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"))
     within = Window.partitionBy("_b").orderBy("rec_id").rangeBetween(Window.unboundedPreceding, -1)
-    flagged = (b.withColumn("_within", F.max("_us").over(within))
-               .join(F.broadcast(prior.select("_b", "_prior")), "_b"))
-    bound = F.greatest(F.lit(earlier_max).cast("long"), F.col("_prior"), F.col("_within"))
-    late = F.coalesce(F.col("_us") < bound - F.lit(retention_seconds * 1_000_000), F.lit(False))
-    return flagged.withColumn("_late", late).drop("_us", "_b", "_prior", "_within")
+    clock = F.greatest(F.lit(earlier_max).cast("long"), F.col("_prior"), F.col("_within"))
+    return (b.withColumn("_within", F.max("_us").over(within)).join(prior, "_b")
+            .withColumn("clock_us", clock).drop("_us", "_b", "_prior", "_within"))
+
+
+def _late_flags(records: DataFrame, earlier_max: int | None, retention_seconds: int,
+                rows_per_bucket: int) -> DataFrame:
+    late = F.unix_micros("ts") < F.col("clock_us") - F.lit(retention_seconds * 1_000_000)
+    return (with_clock(records, earlier_max, rows_per_bucket)
+            .withColumn("_late", F.coalesce(late, F.lit(False))).drop("clock_us"))
+
+
+def latest(earlier_max: int | None, records: DataFrame) -> int | None:
+    """The clock after ``records``."""
+    top = records.agg(F.max(F.unix_micros("ts"))).first()[0]
+    return max((v for v in (earlier_max, top) if v is not None), default=None)
 
 
 def drop_late_run(spark: SparkSession, source: Source, tables: list[str], dirs: StreamDirs,
                   retention_seconds: int = RETENTION_SECONDS,
                   rows_per_bucket: int = 2_000_000, **stream_opts) -> None:
     """Streams ``tables`` (with their control folders), drops late records and
-    lands the rest under :func:`clean_folder` per table and batch."""
-    streams = [topic_with_control(spark, source, t, dirs, **stream_opts)
-               .withColumn("_table", F.lit(t)) for t in tables]
-    union = streams[0]
-    for s in streams[1:]:
-        union = union.unionByName(s)
-    max_dir = f"{dirs.root}/clean/_max"
-
-    def earlier_max(batch_id: int):
-        """Greatest event time of all earlier batches.  Each batch stores the
-        running maximum, so only the previous batch's value is read."""
-        if batch_id == 0:
-            return None
-        schema = "max_us long, batch_id long"
-        before = read_if_present(spark, f"{max_dir}/b{batch_id - 1:012d}", schema)
-        if before is not None:
-            return before.first()[0]
-        # Batches without records leave gaps in the numbering.
-        earlier = read_if_present(spark, f"{max_dir}/*", schema)
-        return None if earlier is None else (
-            earlier.where(F.col("batch_id") < batch_id).agg(F.max("max_us")).first()[0])
-
-    def clean(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            prev = earlier_max(batch_id)
-            flagged = _late_flags(batch, prev, retention_seconds, rows_per_bucket).persist()
-            for t in tables:
-                (flagged.where((F.col("_table") == t) & ~F.col("_late"))
-                 .drop("_table", "_late")
-                 .write.mode("overwrite").parquet(f"{clean_folder(dirs, t)}/b{batch_id:012d}"))
-            top = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
-            seen = [v for v in (prev, top) if v is not None]
-            best = max(seen) if seen else None
-            (spark.createDataFrame([(best, batch_id)], "max_us long, batch_id long")
-             .write.mode("overwrite").parquet(f"{max_dir}/b{batch_id:012d}"))
-            flagged.unpersist()
-        finally:
-            batch.unpersist()
-
-    run_available(union.writeStream.foreachBatch(clean), f"{dirs.root}/checkpoint-clean")
+    lands the rest under :func:`clean_folder` per table and step."""
+    def clean(records: DataFrame, number: int, earlier_max: int | None) -> int | None:
+        flagged = _late_flags(records, earlier_max, retention_seconds, rows_per_bucket).persist()
+        for t in tables:
+            (flagged.where((F.col("topic_name") == t) & ~F.col("_late")).drop("topic_name", "_late")
+             .write.mode("overwrite").parquet(f"{clean_folder(dirs, t)}/b{number:012d}"))
+        flagged.unpersist()
+        return latest(earlier_max, records)
+
+    in_step_run(spark, {t: topic_with_control(spark, source, t, dirs, **stream_opts) for t in tables},
+                f"{dirs.root}/arrivals", clean)
 
 
 def clean_stream(spark: SparkSession, dirs: StreamDirs, table: str) -> DataFrame:

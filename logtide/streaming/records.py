@@ -11,6 +11,7 @@ from logtide.sources.schemas import PAYMENT
 from logtide.sources.topics import Source, read_table, stream_table
 from logtide.streaming.runner import (new_stream_dirs, read_batches, run_available,
                                       write_batch)
+from logtide.streaming.topics import not_yet_written
 
 PAYMENT_DDL = PAYMENT.simpleString()
 
@@ -19,26 +20,24 @@ def payment_ingest_run(spark: SparkSession, source: Source, accepted_sink: str,
                        quarantine_sink: str, checkpoint: str, **stream_opts) -> None:
     """Decodes records as they arrive.  Each batch writes accepted payments and
     quarantined records (with their raw bytes) into folders named by batch id,
-    so a replayed batch rewrites the same files; seen record ids are state, so
-    a copy is ingested once."""
-    records = stream_table(spark, source, "payment_records", **stream_opts)
+    so a replayed batch rewrites the same files.  A copy of a record that either
+    sink holds is dropped."""
     payment, rejected = decode_payment(F.col("rec_value"))
-    decoded = records.dropDuplicates(["rec_id"]).select(
-        "rec_id", "topic_part", "ts", "rec_key", "rec_value",
-        be_bytes_to_long("rec_key").alias("pay_id"),
-        payment.alias("payment"), rejected.alias("rejected"))
 
     def split(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        new = not_yet_written(not_yet_written(batch, accepted_sink, batch_id), quarantine_sink, batch_id)
+        decoded = new.select("rec_id", "topic_part", "ts", "rec_key", "rec_value", be_bytes_to_long("rec_key").alias("pay_id"),
+                             payment.alias("payment"), rejected.alias("rejected")).persist()
         try:
-            write_batch(batch.where(~F.col("rejected")).drop("rec_key", "rec_value"),
-                        accepted_sink, batch_id)
-            write_batch(batch.where(F.col("rejected")).drop("payment"), quarantine_sink,
-                        batch_id)
+            write_batch(decoded.where(~F.col("rejected")).drop("rec_key", "rec_value"), accepted_sink, batch_id)
+            write_batch(decoded.where(F.col("rejected")).drop("payment"), quarantine_sink, batch_id)
         finally:
+            decoded.unpersist()
             batch.unpersist()
 
-    run_available(decoded.writeStream.foreachBatch(split), checkpoint)
+    records = stream_table(spark, source, "payment_records", **stream_opts)
+    run_available(records.writeStream.foreachBatch(split), checkpoint)
 
 
 def payment_json_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:

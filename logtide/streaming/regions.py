@@ -1,6 +1,6 @@
 """Streaming users-per-region jobs.
 
-Each user's last record is kept in a versioned table.  A record changes the
+Each user's last record is kept in a table that each batch adds its own users to.  A record changes the
 user's region from old to new (a rewrite of the same value, a delete of an
 absent user, a copy or a replayed record changes nothing); changes become
 -1/+1 steps per region.  Every batch runs the same skew-safe operators as the
@@ -17,13 +17,36 @@ from pyspark.sql.streaming import DataStreamWriter
 from logtide.functions.records import long_to_be_bytes
 from logtide.operators.scans import range_bucket
 from logtide.operators.tables import count_deltas, latest_by_key, running_counts, table_changes
-from logtide.plans.regions import LARGE_REGION_MIN_USERS, current_users, keyed_updates, merge_into_table
-from logtide.sources.sinks import VersionedTable
+from logtide.plans.regions import LARGE_REGION_MIN_USERS, keyed_updates
+from logtide.sources.sinks import DeltaTable
 from logtide.sources.topics import Source, stream_table
 from logtide.streaming.runner import (last_per_key, new_stream_dirs, read_batches,
                                       run_available, write_batch)
 
 USERS = "user_name string, region string, rec_id bigint"
+COUNTS = "region string, user_count long"
+
+
+def latest_users(updates: DataFrame) -> DataFrame:
+    """Each user's last record; a deleted user stays with a NULL region, so that an old
+    copy that arrives later does not bring the user back."""
+    return latest_by_key(updates, ["user_name"], ["rec_id"], ["region"]).select("user_name", "region", "rec_id")
+
+
+def user_table(spark: SparkSession, path: str) -> DeltaTable:
+    return DeltaTable(spark, path, USERS, latest_users)
+
+
+def count_table(spark: SparkSession, path: str) -> DeltaTable:
+    return DeltaTable(spark, path, COUNTS, lambda rows: rows.groupBy("region").agg(F.sum("user_count").alias("user_count")))
+
+
+def _steps(changes: DataFrame) -> DataFrame:
+    return count_deltas(changes, "old_region", "new_region", "region", ["rec_id"])
+
+
+def _added(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("region").agg(F.sum("delta").cast("long").alias("user_count"))
 
 
 def changes_of_batch(batch: DataFrame, users: DataFrame) -> DataFrame:
@@ -49,17 +72,18 @@ def changes_writer(spark: SparkSession, source: Source, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> DataStreamWriter:
     """Turns the changelog stream into change events and hands each batch's to ``publish``.
 
-    The users' last values are a versioned table beside the checkpoint, committed
-    after the batch is published; a replayed batch starts from the same version.
+    The users' last values are a table beside the checkpoint, to which the batch is added
+    after it is published; a replayed batch starts from the same version.
     """
-    users = VersionedTable(spark, f"{checkpoint}-users")
+    users = user_table(spark, f"{checkpoint}-users")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        changes = changes_of_batch(batch, users.read_below(batch_id, USERS)).persist()
+        known = users.read(below=batch_id, among=batch.select("user_name").distinct())
+        changes = changes_of_batch(batch, known).persist()
         try:
             publish(changes, batch_id)
-            merge_into_table(users, batch, batch_id)
+            users.commit(latest_users(keyed_updates(batch)), batch_id)
         finally:
             changes.unpersist()
             batch.unpersist()
@@ -79,17 +103,12 @@ def region_counts_run(spark: SparkSession, source: Source, sink: str, checkpoint
                       min_users: int | None = None, **stream_opts) -> None:
     """New counts of the regions that each batch touched; with ``min_users`` a
     count below it is published as a tombstone (NULL)."""
-    counts = VersionedTable(spark, f"{checkpoint}-counts")
+    counts = count_table(spark, f"{checkpoint}-counts")
 
     def publish(changes: DataFrame, batch_id: int) -> None:
-        before = counts.read_below(batch_id, "region string, user_count long, touched boolean")
-        deltas = count_deltas(changes, "old_region", "new_region", "region", ["rec_id"])
-        now = (before.select("region", "user_count", F.lit(False).alias("touched"))
-               .unionByName(deltas.select("region", F.col("delta").cast("long").alias("user_count"),
-                                          F.lit(True).alias("touched")))
-               .groupBy("region").agg(F.sum("user_count").alias("user_count"), F.max("touched").alias("touched")))
-        counts.commit(now, batch_id)
-        updates = counts.read(batch_id).where("touched").drop("touched")
+        steps = _steps(changes)
+        counts.commit(_added(steps), batch_id)
+        updates = counts.read(below=batch_id + 1, among=steps.select("region").distinct())
         if min_users is not None:
             updates = updates.withColumn("user_count", F.when(F.col("user_count") >= min_users, F.col("user_count")))
         write_batch(updates, sink, batch_id)
@@ -101,35 +120,39 @@ def large_regions_topic_run(spark: SparkSession, source: Source, topic: str, che
                             min_users: int = LARGE_REGION_MIN_USERS, **stream_opts) -> None:
     """Publishes every count step that leaves a region at ``min_users`` or more, as a
     raw record: the region's UTF-8 bytes and the count in 8 big-endian bytes."""
-    counts = VersionedTable(spark, f"{checkpoint}-counts")
+    counts = count_table(spark, f"{checkpoint}-counts")
 
     def publish(changes: DataFrame, batch_id: int) -> None:
-        before = counts.read_below(batch_id, "region string, before long")
-        deltas = count_deltas(changes, "old_region", "new_region", "region", ["rec_id"])
+        deltas = _steps(changes)
+        before = counts.read(below=batch_id, among=deltas.select("region").distinct()).withColumnRenamed("user_count", "before")
         steps = running_counts(deltas, "region", "rec_id", range_bucket(changes, "rec_id"), "user_count")
         count = F.col("user_count") + F.coalesce("before", F.lit(0))
         records = (steps.join(before, "region", "left").where(count >= min_users)
                    .select("rec_id", F.encode("region", "UTF-8").alias("rec_key"),
                            long_to_be_bytes(count).alias("rec_value")))
         write_batch(records, topic, batch_id)
-        counts.commit(before.unionByName(deltas.select("region", F.col("delta").cast("long").alias("before")))
-                      .groupBy("region").agg(F.sum("before").alias("before")), batch_id)
+        counts.commit(_added(deltas), batch_id)
 
     run_available(changes_writer(spark, source, checkpoint, publish, **stream_opts), checkpoint)
 
 
 def table_run(spark: SparkSession, source: Source, table_dir: str, checkpoint: str,
               **stream_opts) -> None:
-    """Keeps a latest-region-per-user table: each batch upserts and deletes rows,
-    committed as the table version named by the batch id."""
-    table = VersionedTable(spark, table_dir)
+    """Keeps a latest-region-per-user table: each batch adds its users' last records
+    as the version named by the batch id; see :func:`current_users` for reading it."""
+    table = user_table(spark, table_dir)
     updates = (stream_table(spark, source, "region_updates", **stream_opts)
                .where(F.col("user_name").isNotNull()))
     writer = updates.writeStream.foreachBatch(
-        lambda df, batch_id: merge_into_table(table, df, batch_id))
+        lambda df, batch_id: table.commit(latest_users(keyed_updates(df)), batch_id))
     run_available(writer, checkpoint)
 
 
+def current_users(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The users of the table that :func:`table_run` keeps, without the deleted ones."""
+    return user_table(spark, table_dir).read().where(F.col("region").isNotNull())
+
+
 def coalesced_run(spark: SparkSession, source: Source, sink: str, checkpoint: str,
                   flush_seconds: int | None = None, **stream_opts):
     """Publishes user-region changes once per flush, each user's changes in the
@@ -180,7 +203,7 @@ def user_region_table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest-region table maintained from the stream, as last committed."""
     dirs = new_stream_dirs(spark, "user-table")
     table_run(spark, base_dir, dirs.sink, dirs.checkpoint)
-    return current_users(VersionedTable(spark, dirs.sink))
+    return current_users(spark, dirs.sink)
 
 
 def coalesced_region_updates_stream(spark: SparkSession, base_dir: str) -> DataFrame:

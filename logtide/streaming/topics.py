@@ -6,25 +6,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from logtide.operators.scans import keyed_running_sum, range_bucket
 from logtide.sources.schemas import schema_of
 from logtide.sources.topics import Source, stream_table
 from logtide.sources.sinks import read_if_present
+from logtide.streaming.frontier import in_step_run
 from logtide.streaming.runner import new_stream_dirs, run_available, write_batch
 
 
-def not_yet_written(batch: DataFrame, sink: str, batch_id: int) -> DataFrame:
-    """One row per record of ``batch`` that no earlier batch wrote to ``sink``.
+def not_yet_written(batch: DataFrame, sink: str, batch_id: int, keys: tuple[str, ...] = ("rec_id",)) -> DataFrame:
+    """One row per record of ``batch`` (by ``keys``) that no earlier batch wrote to ``sink``.
 
     Only written records in the batch's own ``rec_id`` range are looked at, so
     no list of seen ids has to be kept.
     """
-    batch = batch.dropDuplicates(["rec_id"])
-    written = read_if_present(batch.sparkSession, sink, "rec_id long, batch_id long")
+    batch = batch.dropDuplicates(list(keys))
+    fields = ", ".join(f"{k} {batch.schema[k].dataType.simpleString()}" for k in keys)
+    written = read_if_present(batch.sparkSession, sink, f"{fields}, batch_id long")
     lowest, highest = batch.agg(F.min("rec_id"), F.max("rec_id")).first()
     if written is None or lowest is None:
         return batch
     earlier = written.where((F.col("batch_id") < batch_id) & F.col("rec_id").between(lowest, highest))
-    return batch.join(earlier.select("rec_id"), "rec_id", "left_anti")
+    return batch.join(earlier.select(*keys), list(keys), "left_anti")
 
 
 def copy_writer(stream: DataFrame, sink: str, distinct: bool) -> DataStreamWriter:
@@ -90,3 +93,27 @@ def incremental_ingest_run(spark: SparkSession, landing_dir: str, target: str,
     arrivals land as files."""
     scan_run(spark, landing_dir, "payment_records", target, checkpoint, glob=glob,
              max_files_per_trigger=max_files_per_trigger, distinct=True)
+
+
+MERGED_LOG = "log_offset long, topic string, rec_id long, ts timestamp, ad_key string, status string"
+
+
+def merged_log_run(spark: SparkSession, source: Source, tables: list[str], log: str, checkpoint: str,
+                   **stream_opts) -> None:
+    """Appends the records of several topics of the same columns to one log, in arrival order.
+
+    Records get consecutive offsets from 0; of those that arrived together, the topic
+    named first comes first.  What has been written is never changed.
+    """
+    def append(records: DataFrame, number: int, written: int | None) -> int:
+        new = not_yet_written(records.withColumnRenamed("topic_name", "topic"), log, number, ("topic", "rec_id"))
+        new = new.withColumns({"_all": F.lit(0), "_one": F.lit(1),
+                               "_side": F.array_position(F.array(*map(F.lit, tables)), F.col("topic"))}).persist()
+        placed = keyed_running_sum(new, ["_all"], ["rec_id", "_side"], "_one", range_bucket(new, "rec_id"), "_place")
+        placed = placed.withColumn("log_offset", F.col("_place") + ((written or 0) - 1))
+        write_batch(placed.drop("_all", "_one", "_side", "_place"), log, number)
+        total = (written or 0) + new.count()
+        new.unpersist()
+        return total
+
+    in_step_run(spark, {t: stream_table(spark, source, t, **stream_opts) for t in tables}, checkpoint, append)

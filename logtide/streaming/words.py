@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logtide.plans.words import fanout_branches_of, running_count_of
-from logtide.sources.sinks import VersionedTable
+from logtide.sources.sinks import DeltaTable
 from logtide.sources.topics import Source, stream_table
 from logtide.streaming.runner import (new_stream_dirs, read_batches, run_available,
                                       write_batch, last_per_key)
@@ -19,22 +19,22 @@ def running_count_run(spark: SparkSession, source: Source, sink: str, checkpoint
                       glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """Running word count, one output per record, going on from earlier batches.
 
-    A table beside the checkpoint holds every word's total after each batch.  A
-    batch counts its own records with the skew-safe scan and adds those totals.
+    A table beside the checkpoint holds the words' totals.  A batch counts its own
+    records with the skew-safe scan and adds the totals of its own words.
     A record that arrives after later ones is counted when it arrives.
     """
-    totals = VersionedTable(spark, f"{checkpoint}-totals")
+    totals = DeltaTable(spark, f"{checkpoint}-totals", "word string, total long",
+                        lambda rows: rows.groupBy("word").agg(F.sum("total").alias("total")))
 
     def count(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            before = totals.read_below(batch_id, "word string, total long")
+            before = totals.read(below=batch_id, among=batch.select("word").distinct())
             new = not_yet_written(batch, sink, batch_id)
             counted = running_count_of(new, ["word"]).join(before, "word", "left")
             write_batch(counted.select("rec_id", "word", (F.col("running_count") + F.coalesce(
                 "total", F.lit(0))).alias("running_count")), sink, batch_id)
-            added = new.groupBy("word").agg(F.count("*").alias("total"))
-            totals.commit(before.unionByName(added).groupBy("word").agg(F.sum("total").alias("total")), batch_id)
+            totals.commit(new.groupBy("word").agg(F.count("*").alias("total")), batch_id)
         finally:
             batch.unpersist()
 
@@ -62,13 +62,12 @@ def fanout_run(spark: SparkSession, source: Source, upper_sink: str, lower_sink:
     Each batch is persisted once and written to both sinks into folders named
     by batch id, so a retried batch overwrites what it wrote before.
     """
-    recs = (stream_table(spark, source, "word_feed", glob, max_files_per_trigger)
-            .dropDuplicates(["rec_id"]))
+    recs = stream_table(spark, source, "word_feed", glob, max_files_per_trigger)
 
     def both(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            upper, lower = fanout_branches_of(batch)
+            upper, lower = fanout_branches_of(not_yet_written(batch, upper_sink, batch_id))
             write_batch(upper, upper_sink, batch_id)
             write_batch(lower, lower_sink, batch_id)
         finally:

@@ -17,6 +17,7 @@ CASES = [
     (regions.region_count_filter_changelog, regions.REGION_COUNT_FILTER_CHANGELOG_SQL),
     (regions.rekey_user_to_region, regions.REKEY_USER_TO_REGION_SQL),
     (regions.coalesced_region_updates, regions.COALESCED_REGION_UPDATES_SQL),
+    (regions.user_region_history, regions.USER_REGION_HISTORY_SQL),
     (ads.ad_status_feed, ads.AD_STATUS_FEED_SQL),
     (ads.ad_status_settled, ads.AD_STATUS_SETTLED_SQL),
     (ads.ad_click_rates, ads.AD_CLICK_RATES_SQL),
@@ -28,6 +29,7 @@ CASES = [
     (payment_sla.stage_chain_all_rows, payment_sla.STAGE_CHAIN_ALL_ROWS_SQL),
     (payment_sla.payment_sla_completeness, payment_sla.PAYMENT_SLA_COMPLETENESS_SQL),
     (payment_sla.payment_sla_breaches, payment_sla.PAYMENT_SLA_BREACHES_SQL),
+    (payment_sla.payment_stage_faults, payment_sla.PAYMENT_STAGE_FAULTS_SQL),
     (payment_sla.payment_stage_hops, payment_sla.PAYMENT_STAGE_HOPS_SQL),
     (payment_sla.payment_sla_eager_feed, payment_sla.PAYMENT_SLA_EAGER_FEED_SQL),
     (payment_sla.request_validation_pairs, payment_sla.REQUEST_VALIDATION_PAIRS_SQL),

@@ -127,7 +127,7 @@ def test_region_streams_equal_batch(spark, sf):
     assert rows_of(final) == rows_of(want)
     tab = _stream_dirs()
     sregions.table_run(spark, src, tab.sink, tab.checkpoint, **opts)
-    table = regions.current_users(VersionedTable(spark, tab.sink))
+    table = sregions.current_users(spark, tab.sink)
     assert rows_of(table) == rows_of(regions.latest_user_region(spark, sf).drop("ts"))
 
 
