@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logtide.session import ship_package, work_root
 
 from .grouping import components, local_roots, map_groups
+from .vectors import for_each_length
 
 CELL_ROWS, VISITOR_ROWS = 1000, 4000
 
@@ -127,8 +128,7 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.9, sample_rows: int =
     ``component_id`` (the smallest ``vec_id`` reachable) and ``kept``.
 
     Vectors that are null, empty or all zero, or hold a null or a number that is
-    not finite, are linked with nothing.  One whose length differs from the most
-    common length is linked only with exact copies.  Rows without ``vec_id``
+    not finite, are linked with nothing.  Vectors are compared with those of their own length.  Rows without ``vec_id``
     have no component and are kept.
     """
     spark = vectors.sparkSession
@@ -137,18 +137,21 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.9, sample_rows: int =
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     sound = given.where(F.col("vec_id").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0))
     classes = sound.groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")).checkpoint()
-    length = classes.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if length is None:
-        return given.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                            F.lit(True).alias("kept"))
-    usual = classes.where(F.size("embedding") == length["size"]).select(F.col("first").alias("vec_id"), "copies", "embedding")
-    sample = usual.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("embedding").toPandas()["embedding"]
-    cells = min(max(1, length["count"] // CELL_ROWS), sample_rows // 20)
-    centres = fit_centres(np.stack(sample.to_list()).astype(np.float64), cells)
+    classes_by_id = classes.select(F.col("first").alias("vec_id"), "copies", "embedding")
     # How far inside its cell a vector may lie and still have a neighbour outside: the
     # sine of the widest angle between neighbours, whichever way they lie, and rounding.
     reach = np.sqrt(1 - max(similarity, 0) ** 2) + 1e-9
-    links = _compare(_in_blocks(_in_cells(usual, centres, reach)), similarity).checkpoint()
+
+    def of_length(rows: DataFrame, length: int) -> DataFrame:
+        sample = rows.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("embedding").toPandas()["embedding"]
+        cells = min(max(1, rows.count() // CELL_ROWS), sample_rows // 20)
+        centres = fit_centres(np.stack(sample.to_list()).astype(np.float64), cells)
+        return _compare(_in_blocks(_in_cells(rows, centres, reach)), similarity).checkpoint()
+
+    links = for_each_length(classes_by_id, of_length)
+    if links is None:
+        return given.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
+                            F.lit(True).alias("kept"))
     named = sound.join(classes, "embedding").select("vec_id", "first", "copies")
     copies = named.where(F.col("vec_id") != F.col("first")).select(F.col("vec_id").alias("a"), F.col("first").alias("b"))
     groups = components(links.select("a", "b").unionByName(copies)).withColumnRenamed("node", "vec_id")

@@ -48,6 +48,8 @@ class Page:
         self.blocks: list[tuple[int, list[str]]] = []
         self.linked = [0]
         stack, at, link, current = [0], 0, False, None
+        # How many elements of each tag are open: an end tag without any is skipped at once.
+        unclosed: Counter[str] = Counter()
 
         def add(parent: int, tag: str, names: tuple[str, ...]) -> int:
             self.parents.append(parent)
@@ -83,16 +85,18 @@ class Page:
                 continue
             current, link = None, False
             if m[2]:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if self.tags[stack[depth]] == tag:
-                        del stack[depth:]
+                while unclosed[tag]:
+                    closed = self.tags[stack.pop()]
+                    unclosed[closed] -= 1
+                    if closed == tag:
                         break
             elif tag not in _EMPTY:
                 while self.tags[stack[-1]] in _ENDS.get(tag, ("p",)):
-                    stack.pop()
+                    unclosed[self.tags[stack.pop()]] -= 1
                 names = tuple(t for found in _NAMES.findall(m[4]) for t in _TOKENS.findall("".join(found).lower())) \
                     if "=" in m[4] else ()
                 stack.append(add(stack[-1], tag, names))
+                unclosed[tag] += 1
         if at < len(html):
             say(html[at:])
 

@@ -57,23 +57,18 @@ def measure(docs: DataFrame) -> DataFrame:
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
-        # Bits that hold any position in this text.
-        F.length(F.bin(F.size("words"))).alias("bits"),
     )
-    kept = [c for c in hashed.columns if c not in ("hashes", "bits")]
-    # Each window becomes one integer: its fingerprint above its position, so
-    # that sorting brings equal windows together, in text order.
+    kept = [c for c in hashed.columns if c != "hashes"]
+    # Sorting windows by fingerprint and position brings equal ones together, in text order.
     placed = F.sort_array(F.transform(
         F.slice("hashes", F.lit(1), F.greatest(F.size("hashes") - 2, F.lit(0))),
-        lambda h, i: F.call_function(
-            "shiftleft", F.xxhash64(h, F.get("hashes", i + 1), F.get("hashes", i + 2)), F.col("bits")) + i))
-    ordered = hashed.select(*kept, "bits", placed.alias("placed"))
+        lambda h, i: F.struct(F.xxhash64(h, F.get("hashes", i + 1), F.get("hashes", i + 2)).alias("window"), i.alias("at"))))
+    ordered = hashed.select(*kept, placed.alias("placed"))
     following = F.slice("placed", F.lit(2), F.greatest(F.size("placed"), F.lit(1)))
-    place = F.call_function("shiftleft", F.expr("1L"), F.col("bits")) - 1
 
     def repeated(pick) -> Column:
         return F.array_compact(F.zip_with("placed", following, lambda a, b: F.when(
-            a.bitwiseXOR(b).between(F.lit(0), place), pick(a, b).bitwiseAND(place))))
+            a["window"] == b["window"], pick(a, b)["at"])))
 
     starts = ordered.select(*kept, F.sort_array(F.array_union(
         repeated(lambda a, b: a), repeated(lambda a, b: b))).alias("starts"))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,18 +43,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
                     max_bytes: int) -> pd.DataFrame:
     """Texts and labels for fitting a classifier, on the driver.
 
-    Takes up to ``per_class`` labelled documents of each class, in the order of
-    a hash of their ids, and leaves out texts longer than ``max_bytes``; both
-    bound what the driver holds.  ``labels`` should hold training rows only.
+    Takes up to ``per_class`` labelled documents of each class, in the order of a hash of
+    their ids.  Texts longer than ``max_bytes`` come last, for a corpus that has too few
+    others, and only until a class holds ``per_class * max_bytes``; both bound what the driver
+    holds.  ``labels`` should hold training rows only.
     """
+    sizes = docs.where(F.col("text").isNotNull()).select("doc_id", F.octet_length("text").alias("bytes"))
+    known = (labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
+             .join(sizes, "doc_id"))
+    order = [F.col("bytes") > max_bytes, F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = None
     for value in (0, 1):
-        rows = (labels.where((F.col(label) == value) & F.col("doc_id").isNotNull())
-                .select("doc_id", F.col(label).cast("int").alias("label"))
-                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class))
+        rows = known.where(F.col("label") == value).orderBy(*order).limit(per_class)
+        before = F.sum("bytes").over(Window.orderBy(*order)) - F.col("bytes")
+        rows = rows.withColumn("before", before).where(F.col("before") < per_class * max_bytes).select("doc_id", "label")
         chosen = rows if chosen is None else chosen.unionByName(rows)
-    texts = docs.where(F.octet_length("text") <= max_bytes).select("doc_id", "text")
-    found = texts.join(F.broadcast(chosen), "doc_id").toPandas()
+    found = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(
+        F.broadcast(chosen.distinct()), "doc_id").toPandas()
     return found.sort_values(["doc_id", "text"], ignore_index=True)[["text", "label"]]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pandas as pd
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from logtide.llm import html_text, page_samples, quality_classifier, quality_rules, toxicity
+from logtide.llm.text_batches import labelled_sample
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -103,3 +105,26 @@ def test_odd_pages(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[1].text == "A & B\nOne two three\nFour five six seven eight nine ten eleven"
     assert got[1].n_chars == len(got[1].text) and got[2].text == got[3].text == got[5].text == ""
+
+
+def test_many_unmatched_end_tags():
+    page = "<p>Some text that stays.</p>" + "<div>" * 60_000 + "</section>" * 60_000
+    begun = time.monotonic()
+    assert len(html_text.Page(page).tags) == 60_003
+    assert time.monotonic() - begun < 5
+
+
+def test_long_text_without_repetition(spark):
+    text = F.array_join(F.sequence(F.lit(1), F.lit(1_500_000)), " ")
+    row = quality_rules.measure(spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text"))).first()
+    assert (row.n_words, row.n_repeat_words) == (1_500_000, 0)
+
+
+def test_learning_from_long_texts_alone(spark):
+    """Long texts serve where a class has no others, up to a bound on their bytes."""
+    docs = spark.createDataFrame([(i, f"w{i % 2} " * (400 if i < 40 else 10)) for i in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    taken = labelled_sample(docs, labels, "quality", per_class=20, max_bytes=100)
+    assert taken.groupby("label").size().to_dict() == {0: 12, 1: 12}
+    only_long = labelled_sample(docs.where("doc_id < 40"), labels, "quality", per_class=20, max_bytes=100)
+    assert only_long.groupby("label").size().to_dict() == {0: 2, 1: 2}

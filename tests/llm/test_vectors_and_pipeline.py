@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logtide.llm import embedding_dedup
 from logtide.llm.grouping import components
@@ -31,11 +32,23 @@ def test_vector_links(spark, monkeypatch):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, n_links string")
     got = {r.vec_id: r for r in embedding_dedup.near_vectors(table).collect()}
     assert [got[i].n_links for i in range(300)] == want
-    assert all(got[i].component_id == min(np.flatnonzero(near[i]).min(), got[i].component_id) for i in range(300))
+    roots = list(range(300))
+    for _ in range(300):
+        roots = [min(roots[j] for j in np.flatnonzero(near[i])) for i in range(300)]
+    assert [got[i].component_id for i in range(300)] == roots
+    assert [got[i].kept for i in range(300)] == [i == root for i, root in enumerate(roots)]
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].kept for i in range(len(odd)))
     assert embedding_dedup.near_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(i, [1.0, float(i), 0.5, 2.0]) for i in range(6)] + [(10, [1.0, 0.0, 0.1]), (11, [1.0, 0.1, 0.0]), (11, [1.0, 0.1, 0.0]),
+                                                                 (12, [0.0, 1.0, 0.0]), (None, [1.0, 0.0, 0.1])]
+    got = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert len(got) == len(rows)
+    assert {r.vec_id: r.component_id for r in got if (r.vec_id or 0) >= 10} == {10: 10, 11: 10, 12: 12}
+
+
 def uneven_vectors(count: int = 1500, size: int = 256) -> np.ndarray:
     """Made-up vectors that vary in a few directions much more than in the others."""
     rng = np.random.default_rng(4)
@@ -62,3 +75,14 @@ def test_pipeline_runs_and_keeps_columns(spark, sf_tiny):
     assert 0.5 * before < docs.count() < before
     packed = pipeline.run(spark, sf_tiny)
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
+
+
+def test_pipeline_stages_with_odd_rows_and_clashing_columns(spark, docs, no_docs, sf_tiny):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    for name in ("n_lines", "left", "n_words", "runs", "tokens", "kept", "unwanted"):
+        docs, no_docs = (table.withColumn(name, F.lit("x")) for table in (docs, no_docs))
+    columns = docs.columns
+    for name, stage in pipeline.STAGES[1:-1]:
+        assert stage(spark, no_docs, sf_tiny).count() == 0
+        docs = stage(spark, docs, sf_tiny)
+        assert docs.columns == columns and docs.where("left <> 'x' or runs <> 'x'").count() == 0, name
