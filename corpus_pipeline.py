@@ -24,15 +24,20 @@ from logtide.llm.substring_dedup import drop_repeated_passages
 from logtide.session import work_root
 
 
-def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """Changed texts with the columns of ``docs``, ``n_chars`` counted anew."""
-    columns = [F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c)
-               for c in docs.columns]
-    return changed.select(columns)
+#: Holds the columns that a stage passes on, so that their names clash with none of its own.
+_OTHERS = "other_columns"
+
 
+def _packed(docs: DataFrame) -> DataFrame:
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("packed"), *others).alias(_OTHERS))
 
-def _others(docs: DataFrame) -> tuple[str, ...]:
-    return tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
+
+def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
+    """Changed texts with the columns of ``docs``, ``n_chars`` counted anew."""
+    known = {"doc_id": F.col("doc_id"), "text": F.col("text"),
+             "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
+    return changed.select([known[c].alias(c) if c in known else F.col(f"{_OTHERS}.`{c}`") for c in docs.columns])
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -43,7 +48,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drops lines that at least five documents hold, but for one copy."""
-    return _with_text(docs, drop_shared_lines(docs, carry=_others(docs)))
+    return _with_text(docs, drop_shared_lines(_packed(docs), carry=(_OTHERS,)))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -54,7 +59,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir:
 
 def drop_common_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drops passages of 50 words and more that an earlier document holds."""
-    return _with_text(docs, drop_repeated_passages(docs, carry=_others(docs)))
+    return _with_text(docs, drop_repeated_passages(_packed(docs), carry=(_OTHERS,)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
