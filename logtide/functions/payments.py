@@ -145,7 +145,8 @@ def decode_payment(value: Column) -> tuple[Column, Column]:
     sender, sender_ok = _account(parsed["sender"], F.get_json_object(text, "$.sender"))
     receiver, receiver_ok = _account(parsed["receiver"], F.get_json_object(text, "$.receiver"))
     accepted = (
-        utf8_ok
+        # An object that names a field twice is no variant.
+        utf8_ok & variant.isNotNull()
         & _one_object(text) & _no_nested_text(variant, "sender") & _no_nested_text(variant, "receiver")
         & parsed.isNotNull() & parsed[_CORRUPT].isNull()
         & _keys_within(text, PAYMENT_FIELDS)

@@ -54,9 +54,12 @@ def ingest_payments(records: DataFrame, accepted_path: str, quarantine_path: str
     decoded = distinct_records(records).select(
         "rec_id", "topic_part", "ts", "rec_key", "rec_value",
         be_bytes_to_long("rec_key").alias("pay_id"),
-        payment.alias("payment"), rejected.alias("rejected"))
-    write_table(decoded.where(~F.col("rejected")).drop("rec_key", "rec_value"), accepted_path)
-    write_table(decoded.where(F.col("rejected")).drop("payment"), quarantine_path)
+        payment.alias("payment"), rejected.alias("rejected")).persist()
+    try:
+        write_table(decoded.where(~F.col("rejected")).drop("rec_key", "rec_value"), accepted_path)
+        write_table(decoded.where(F.col("rejected")).drop("payment"), quarantine_path)
+    finally:
+        decoded.unpersist()
 
 
 def raw_records_typed_of(records: DataFrame) -> DataFrame:

@@ -112,6 +112,7 @@ ODD = [
     b'{"amount":"10f"}',                                             # a number with a suffix
     b'{"receiver":{"balance":"1d"}}',                                # the same in an account
     b'{"amount":" 1.5e1 "}',                                         # a number with spaces
+    b'{"sender":{"sortCode":"a","sortCode":{"b":1}}}',               # a name twice
 ]
 
 
@@ -129,6 +130,7 @@ def test_decoding_rules_on_odd_records(spark):
         assert got[i] == (None, True), ODD[i]
     assert got[18] == ((3.0, None, None), False)
     assert got[23] == ((15.0, None, None), False)
+    assert got[len(ODD) - 1] == (None, True)
 
 
 def test_export_text_of_documented_payment(spark):
