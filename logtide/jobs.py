@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from logtide.plans import ads, payment_records, payment_sla, regions, shoppers, words
-from logtide.streaming import deadlines, joins, records, topics
+from logtide.streaming import deadlines, joins, order_values, records, topics
 from logtide.streaming import regions as regions_stream
 from logtide.streaming import shoppers as shoppers_stream
 from logtide.streaming import words as words_stream
@@ -57,6 +57,7 @@ JOBS: dict[str, Job] = {
         records.payment_json_ingest_stream, records.order_enrichment_stream,
         joins.ad_status_stream, joins.ad_status_settled_stream, joins.payment_sla_stream,
         shoppers_stream.order_enrichment_as_of_stream, deadlines.payment_timeout_alerts,
+        order_values.live_order_value_by_city,
     ]
 }
 

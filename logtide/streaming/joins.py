@@ -28,6 +28,8 @@ from logtide.streaming.runner import (StreamDirs, new_stream_dirs, read_batches,
 
 RETENTION_SECONDS = 24 * 3600
 WINDOW_SECONDS = 5
+#: Width of the slices of time that a hot ad is cut into; wide enough that few records lie at a border.
+SLICE_SECONDS = 60
 
 
 def _kept(*cols: str) -> Column:
@@ -73,6 +75,25 @@ def _within(t: Column, anchor: Column, seconds: int) -> Column:
 AD_TOPICS = ["impressions", "clickthroughs"]
 
 
+def left_join_in_time(left: DataFrame, right: DataFrame, l: str, r: str) -> DataFrame:
+    """Each left record with the right ones of its ad within the window, or alone.
+
+    Columns start with ``l`` and ``r``.  The join is on the ad and a slice of time, so that
+    the records and the state of a hot ad are spread over many tasks.  A left record lies in
+    one slice; a right record near a border is copied into the slice behind it too.
+    """
+    def time_slice(t: Column) -> Column:
+        return F.floor(F.unix_seconds(t) / SLICE_SECONDS)
+
+    reach = F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")
+    t = F.col(f"{r}_ts")
+    left = left.withColumn("_left_slice", time_slice(F.col(f"{l}_ts")))
+    right = right.withColumn("_right_slice", F.explode(F.sequence(time_slice(t - reach), time_slice(t + reach))))
+    near = ((F.col(f"{l}_ad_key") == F.col(f"{r}_ad_key")) & (F.col("_left_slice") == F.col("_right_slice"))
+            & _within(t, F.col(f"{l}_ts"), WINDOW_SECONDS))
+    return left.join(right, near, "left_outer").drop("_left_slice", "_right_slice")
+
+
 def _run_stages(spark: SparkSession, source: Source, tables: list[str], dirs: StreamDirs,
                 writer, close: bool, marker_table: str, marker: dict,
                 retention_seconds: int, stream_opts: dict) -> None:
@@ -89,18 +110,18 @@ def _run_stages(spark: SparkSession, source: Source, tables: list[str], dirs: St
 def settled_ad_status_run(spark: SparkSession, source: Source, dirs: StreamDirs,
                           retention_seconds: int = RETENTION_SECONDS, close: bool = True,
                           **stream_opts) -> None:
-    """Full outer interval join of the impression and click streams, labelled."""
-    sides = []
-    for table, p in (("impressions", "imp"), ("clickthroughs", "click")):
-        recs = _records(clean_stream(spark, dirs, table), "ad_key", "status",
-                        retention_seconds)
-        sides.append(recs.select(F.col("ad_key").alias(f"{p}_ad_key"),
-                                 F.col("rec_id").alias(f"{p}_rec_id"),
-                                 F.col("ts").alias(f"{p}_ts"),
-                                 F.col("status").alias(f"{p}_status")))
-    imp, clk = sides
-    joined = imp.join(clk, (F.col("imp_ad_key") == F.col("click_ad_key"))
-                      & _within(F.col("click_ts"), F.col("imp_ts"), WINDOW_SECONDS), "full_outer")
+    """Full outer interval join of the impression and click streams, labelled.
+
+    It is made of two left joins, each of which decides its own side's records once: every
+    impression with its clicks, and the clicks that have no impression.
+    """
+    def side(table: str, p: str) -> DataFrame:
+        recs = _records(clean_stream(spark, dirs, table), "ad_key", "status", retention_seconds)
+        return recs.select(*[F.col(c).alias(f"{p}_{c}") for c in ("ad_key", "rec_id", "ts", "status")])
+
+    shown = left_join_in_time(side("impressions", "imp"), side("clickthroughs", "click"), "imp", "click")
+    missed = left_join_in_time(side("clickthroughs", "click"), side("impressions", "imp"), "click", "imp")
+    joined = shown.unionByName(missed.where(F.col("imp_rec_id").isNull()))
     out = joined.select(F.coalesce("imp_ad_key", "click_ad_key").alias("ad_key"),
                         "imp_rec_id", "click_rec_id",
                         join_status_label([F.col("imp_status"), F.col("click_status")],

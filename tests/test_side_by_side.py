@@ -67,6 +67,25 @@ def test_ad_streams_lose_nothing_when_one_topic_runs_ahead(spark, limit, again):
     assert _statuses(spark, joins.eager_ad_status_run, limit, again) == eager
 
 
+def test_a_hot_ad_is_joined_in_several_tasks(spark):
+    """Made-up records of one ad, one every second for half an hour, each clicked after five seconds."""
+    def side(name, first):
+        ts = F.timestamp_seconds(F.col("id") + (1_800_000_000 + first))
+        return spark.range(1800).select(F.lit("hot").alias(f"{name}_ad_key"), F.col("id").alias(f"{name}_rec_id"), ts.alias(f"{name}_ts"))
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = joins.left_join_in_time(side("imp", 0), side("click", 5), "imp", "click")
+        rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    pairs = sorted((r.imp_rec_id, -1 if r.click_rec_id is None else r.click_rec_id) for r in rows)
+    assert pairs == [(i, c) for i in range(1800) for c in (range(max(0, i - 10), i + 1))]
+    assert len({r.task for r in rows}) > 4
+
+
 @pytest.mark.parametrize("order_files, profile_files", [(3, 1), (1, 3)])
 def test_orders_meet_the_profile_current_at_their_arrival(spark, sf_small, duck_small, order_files, profile_files):
     folder, dirs = tempfile.mkdtemp(prefix="logtide-feeds-"), _dirs()
