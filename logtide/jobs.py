@@ -42,7 +42,7 @@ JOBS: dict[str, Job] = {
         words.fanout_case_copies, words.word_records_to_raw,
         shoppers.order_enrichment, shoppers.order_enrichment_as_of, shoppers.shopper_key_lookup, shoppers.shopper_current_table,
         shoppers.shopper_profile_changes, shoppers.shoppers_per_city,
-        shoppers.city_count_changelog,
+        shoppers.city_count_changelog, shoppers.busiest_shopper_profiles,
         payment_records.payment_json_export, payment_records.payment_json_ingest,
         payment_records.payment_publish_readback, payment_records.raw_records_typed,
         payment_records.key_routed_write, payment_records.payment_reconciliation,

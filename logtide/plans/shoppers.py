@@ -15,12 +15,15 @@ from logtide.operators.records import distinct_records
 from logtide.operators.scans import (DEFAULT_ROWS_PER_BUCKET, keyed_fill_forward,
                                      keyed_running_sum, range_bucket)
 from logtide.operators.tables import count_deltas, latest_by_key, snapshot, table_changes
+from logtide.session import new_work_dir
+from logtide.sources.snapshots import look_up, write_snapshot
 from logtide.sources.topics import read_table
 
 PROFILE_FIELDS = ["display_name", "email", "city", "tier"]
 PROFILE_DDL = "struct<display_name:string,email:string,city:string,tier:string>"
 # The catalog is documented never to exceed this many rows, so it may be broadcast.
 CATALOG_BROADCAST_ROWS = 1_000_000
+BUSIEST_SHOPPERS = 10
 
 
 def current_shoppers_of(shoppers: DataFrame) -> DataFrame:
@@ -85,6 +88,13 @@ def order_enrichment_of(orders: DataFrame, shoppers: DataFrame, catalog: DataFra
                            "category", "unit_price")
 
 
+def busiest_shoppers_of(orders: DataFrame, n: int) -> DataFrame:
+    """The ``n`` shoppers with the most orders, the smaller id first among equals."""
+    placed = distinct_records(orders.where(F.col("shopper_id").isNotNull()), "order_id", ["shopper_id"])
+    return (placed.groupBy("shopper_id").agg(F.count("*").alias("orders"))
+            .orderBy(F.desc("orders"), "shopper_id").limit(n))
+
+
 # ------------------------------------------------------- jobs on a folder
 
 def shopper_current_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,6 +112,20 @@ def shopper_profile_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return shopper_profile_changes_of(read_table(spark, base_dir, "shoppers"))
 
 
+def busiest_shopper_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current profiles of the ten shoppers with the most orders, as an account manager
+    would look them up; a shopper without a current profile is left out.
+
+    The profiles are written once as a snapshot, which later lookups can use as well.
+    """
+    snapshot = new_work_dir(spark, "shopper-snapshot")
+    write_snapshot(shopper_current_table(spark, base_dir), snapshot, "shopper_id")
+    busiest = busiest_shoppers_of(read_table(spark, base_dir, "purchase_orders"), BUSIEST_SHOPPERS).collect()
+    found = look_up(spark, snapshot, "shopper_id", [row.shopper_id for row in busiest])
+    counts = spark.createDataFrame(busiest, "shopper_id long, orders long")
+    return counts.join(found.drop("updated_at"), "shopper_id")
+
+
 def shopper_key_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bulk lookup of the shoppers that orders mention."""
     return shopper_key_lookup_of(read_table(spark, base_dir, "purchase_orders"),
@@ -138,6 +162,14 @@ SELECT profile.city AS city, count(*) AS shopper_count FROM cur
 WHERE profile.city IS NOT NULL GROUP BY 1
 """
 
+BUSIEST_SHOPPER_PROFILES_SQL = _CURRENT_SQL + """
+, o AS (SELECT shopper_id, count(*) AS orders FROM (SELECT DISTINCT * FROM purchase_orders)
+        WHERE shopper_id IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10)
+SELECT o.shopper_id, o.orders, c.profile.display_name AS display_name, c.profile.email AS email,
+       c.profile.city AS city, c.profile.tier AS tier
+FROM o JOIN cur c ON c.shopper_id = o.shopper_id
+"""
+
 SHOPPER_KEY_LOOKUP_SQL = _CURRENT_SQL + """
 , keys AS (SELECT DISTINCT shopper_id FROM purchase_orders WHERE shopper_id IS NOT NULL)
 SELECT k.shopper_id, c.shopper_id IS NOT NULL AS found, c.profile.display_name AS display_name,

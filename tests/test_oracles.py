@@ -40,6 +40,7 @@ CASES = [
     (shoppers.order_enrichment, shoppers.ORDER_ENRICHMENT_SQL),
     (shoppers.order_enrichment_as_of, shoppers.ORDER_ENRICHMENT_AS_OF_SQL),
     (shoppers.shopper_key_lookup, shoppers.SHOPPER_KEY_LOOKUP_SQL),
+    (shoppers.busiest_shopper_profiles, shoppers.BUSIEST_SHOPPER_PROFILES_SQL),
     (shoppers.shopper_current_table, shoppers.SHOPPER_CURRENT_TABLE_SQL),
     (shoppers.shopper_profile_changes, shoppers.SHOPPER_PROFILE_CHANGES_SQL),
     (shoppers.shoppers_per_city, shoppers.SHOPPERS_PER_CITY_SQL),
