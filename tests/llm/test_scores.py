@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 import time
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -58,13 +60,51 @@ def test_odd_texts_are_scored(spark, docs, no_docs, loose_docs):
 
 
 def test_score_does_not_depend_on_neighbours(texts):
-    import numpy as np
     net, all_texts = quality_classifier.ConvNet(), list(texts.values())
     together = net.score(pa.array(all_texts, pa.string()))
     alone = [net.score(pa.array([t], pa.string()))[0] for t in all_texts]
     assert np.allclose(together, alone, atol=1e-6)
 
 
+def _plain_quality(net, text):
+    """The network's definition, one window and one chunk at a time."""
+    data, codes, before = text.encode(), [], None
+    for part in re.findall(rb"[^\x20\x09-\x0D]+|[\x20\x09-\x0D]", data):
+        blank = part.isspace()
+        codes += [b + 256 * (not blank and part == before) for b in part]
+        before = before if blank else part
+    codes += [0] * quality_classifier.WIDTH
+    w = net.weights
+    windows = [sum(w["taps"][tap][codes[at + tap]].astype(float) for tap in range(quality_classifier.WIDTH))
+               for at in range(len(data) + 1)]
+    chunks = [np.maximum(np.max(windows[at:at + quality_classifier.CHUNK], axis=0), 0)
+              for at in range(0, len(windows), quality_classifier.CHUNK)]
+    logit = np.mean(chunks, axis=0) @ w["mean"] + np.max(chunks, axis=0) @ w["top"] + w["bias"][0]
+    return 1 / (1 + np.exp(-logit))
+
+
+def test_quality_equals_a_plain_convolution(texts):
+    some = [*list(texts.values())[:25], "", "a", "so so so\tso", "é" * 200, "x" * 399, "x" * 400, "ab cd " * 300]
+    net = quality_classifier.ConvNet()
+    assert np.allclose(net.score(pa.array(some, pa.string())), [_plain_quality(net, t) for t in some], atol=1e-5)
+
+
+def test_toxicity_equals_a_plain_sum_over_pairs():
+    machine, unseen = toxicity.FactorizationMachine(), _paired_texts(30, 4)["text"].tolist() + ["", "unknownterm"]
+    machine.fit(_paired_texts(400, 3), 3, steps=1)
+    rng = np.random.default_rng(6)
+    machine.weights = {name: rng.normal(0, 0.3, w.shape) for name, w in machine.weights.items()}
+    index = {term: at for at, term in enumerate(machine.terms.tolist())}
+    linear, pairs = machine.weights["linear"], machine.weights["pairs"]
+    want = []
+    for text in unseen:
+        terms = [index[t] for t in toxicity.text_terms(pa.array([text]))[1].tolist() if t in index]
+        logit = machine.weights["bias"][0] + sum(linear[t] for t in terms)
+        logit += sum(pairs[a] @ pairs[b] for a, b in itertools.combinations(terms, 2))
+        want.append(1 / (1 + np.exp(-logit)))
+    assert np.allclose(machine.score(pa.array(unseen)), want) and np.ptp(want) > 0.1
+
+
 def test_rule_measurements(docs, texts, no_docs):
     want = {}
     for i, text in texts.items():

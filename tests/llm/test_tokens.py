@@ -65,3 +65,33 @@ def test_plan_is_close_to_the_least_possible():
     plan = plan_packing(histogram, 2048)
     assert plan.groupby("length")["n"].sum().to_dict() == histogram
     assert (plan["sequence"] + plan["n"]).max() <= 1.01 * lengths.sum() / 2048
+
+
+def _fewest(lengths: list[int], capacity: int) -> int:
+    """Least number of sequences, by trying every place for every piece."""
+    best = len(lengths)
+
+    def place(at: int, filled: list[int]) -> None:
+        nonlocal best
+        if len(filled) >= best:
+            return
+        if at == len(lengths):
+            best = len(filled)
+            return
+        for i in range(len(filled)):
+            if filled[i] + lengths[at] <= capacity and filled[i] not in filled[:i]:
+                place(at + 1, filled[:i] + [filled[i] + lengths[at]] + filled[i + 1:])
+        place(at + 1, filled + [lengths[at]])
+
+    place(0, [])
+    return best
+
+
+def test_small_plans_against_the_fewest_sequences():
+    rng, extra = random.Random(9), []
+    for _ in range(300):
+        lengths = sorted((rng.randint(1, 40) for _ in range(rng.randint(1, 9))), reverse=True)
+        plan = plan_packing({n: lengths.count(n) for n in lengths}, 40)
+        extra.append(int((plan["sequence"] + plan["n"]).max()) - _fewest(lengths, 40))
+    assert min(extra) == 0 and max(extra) <= 1
+    assert extra.count(0) >= 0.95 * len(extra)
