@@ -15,6 +15,11 @@ from logtide.streaming.topics import not_yet_written
 RUNNING_OUT = "rec_id long, word string, running_count long"
 
 
+def total_table(spark: SparkSession, path: str) -> DeltaTable:
+    return DeltaTable(spark, path, "word string, total long",
+                      lambda rows: rows.groupBy("word").agg(F.sum("total").alias("total")))
+
+
 def running_count_run(spark: SparkSession, source: Source, sink: str, checkpoint: str,
                       glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """Running word count, one output per record, going on from earlier batches.
@@ -23,8 +28,7 @@ def running_count_run(spark: SparkSession, source: Source, sink: str, checkpoint
     records with the skew-safe scan and adds the totals of its own words.
     A record that arrives after later ones is counted when it arrives.
     """
-    totals = DeltaTable(spark, f"{checkpoint}-totals", "word string, total long",
-                        lambda rows: rows.groupBy("word").agg(F.sum("total").alias("total")))
+    totals = total_table(spark, f"{checkpoint}-totals")
 
     def count(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -45,13 +49,27 @@ def running_count_run(spark: SparkSession, source: Source, sink: str, checkpoint
 
 def totals_run(spark: SparkSession, source: Source, sink: str, checkpoint: str,
                glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
-    """After each batch, the new total of every word the batch touched."""
+    """After each batch, the new total of every word the batch touched.
+
+    Beside the checkpoint lie the words' totals and the ids of counted records.  A batch
+    looks only at the ids in its own range, so no list of all ids is held in memory.
+    """
+    totals, counted = total_table(spark, f"{checkpoint}-totals"), f"{checkpoint}-counted"
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        new = not_yet_written(batch, counted, batch_id).persist()
+        try:
+            write_batch(new.select("rec_id"), counted, batch_id)
+            totals.commit(new.groupBy("word").agg(F.count("*").alias("total")), batch_id)
+            write_batch(totals.read(below=batch_id + 1, among=new.select("word").distinct()), sink, batch_id)
+        finally:
+            new.unpersist()
+            batch.unpersist()
+
     words = (stream_table(spark, source, "word_feed", glob, max_files_per_trigger)
-             .where(F.col("word").isNotNull()).dropDuplicates(["rec_id"]))
-    totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
-    writer = (totals.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id)))
-    run_available(writer, checkpoint)
+             .where(F.col("word").isNotNull()).select("rec_id", "word"))
+    run_available(words.writeStream.foreachBatch(count), checkpoint)
 
 
 def fanout_run(spark: SparkSession, source: Source, upper_sink: str, lower_sink: str,
