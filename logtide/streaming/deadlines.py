@@ -1,9 +1,12 @@
-"""Alerts for payment stages that are overdue: keyed state with timers.
+"""Alerts for payment stages that are overdue.
 
-The first stage joins the topic's clock, the greatest event time of all records so far,
-to each record.  The second keeps Spark state for every payment: which stages have come
-and which deadlines are open, with a timer for each.  :func:`clocked_run` and
-:func:`clocked_stream` serve any other :class:`StatefulProcessor` in the same way.
+Every record gets the topic's clock, the greatest event time of all records so far.
+:func:`timeout_alerts_run` joins the records of a step with the deadlines still open and
+the stages that have come before.
+
+:func:`clocked_run` and :func:`clocked_stream` carry the same clock to logic that is called
+for every key: any :class:`StatefulProcessor`, such as :class:`StageDeadlines`, which keeps
+Spark state for every payment and a timer for each of its deadlines.
 """
 
 from __future__ import annotations
@@ -13,18 +16,25 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from logtide.plans.payment_sla import STAGE_TOPICS
-from logtide.sources.sinks import read_if_present
+from logtide.sources.sinks import DeltaTable, read_if_present
 from logtide.sources.topics import Source, stream_table
 from logtide.streaming.frontier import in_step_run
 from logtide.streaming.lateness import latest, with_clock
-from logtide.streaming.runner import StreamDirs, new_stream_dirs, run_available
+from logtide.streaming.runner import (StreamDirs, append_landed, keyed_state_store, new_stream_dirs, run_available,
+                                      write_batch)
 
 WITHIN_SECONDS = 5
 ALERTS = "pay_key string, stage string, due_at timestamp, rec_id long"
+DEADLINES = "pay_key string, stage int, due_us long, rec_id long"
+
+
+def clocked(records: DataFrame, earlier_max: int | None) -> DataFrame:
+    """``records`` with ``clock_us``: the greatest event time among a record and those before it."""
+    return with_clock(records, earlier_max).withColumn("clock_us", F.greatest("clock_us", F.unix_micros("ts")))
 
 
 def clocked_run(spark: SparkSession, stream: DataFrame, root: str,
@@ -38,11 +48,10 @@ def clocked_run(spark: SparkSession, stream: DataFrame, root: str,
     """
     def land(records: DataFrame, number: int, earlier_max: int | None) -> int | None:
         now = latest(earlier_max, records)
-        clocked = with_clock(records.drop("topic_name"), earlier_max)
-        clocked = prepare(clocked.withColumn("clock_us", F.greatest("clock_us", F.unix_micros("ts"))))
+        rows = prepare(clocked(records.drop("topic_name"), earlier_max))
         # The watermark keeps one millisecond behind, and timers fire below it.
         tick = F.timestamp_millis(F.lit((now or 0) // 1000 + 2).cast("long"))
-        clocked.withColumn("tick", tick).write.mode("overwrite").parquet(f"{root}/clocked/b{number:012d}")
+        rows.withColumn("tick", tick).write.mode("overwrite").parquet(f"{root}/clocked/b{number:012d}")
         return now
 
     in_step_run(spark, {"records": stream}, f"{root}/arrivals", land)
@@ -114,25 +123,78 @@ def first_of_each_stage(records: DataFrame) -> DataFrame:
     return records.groupBy("pay_key", stage.alias("stage")).agg(first).select("pay_key", "stage", "first.*")
 
 
-def timeout_alerts_run(spark: SparkSession, source: Source, dirs: StreamDirs,
-                       within_seconds: int = WITHIN_SECONDS, **stream_opts) -> None:
-    """Appends an alert as soon as a payment's next stage is overdue.
+def _stage_events(spark: SparkSession, source: Source, stream_opts: dict) -> DataFrame:
+    return stream_table(spark, source, "stage_events", **stream_opts).where(
+        F.col("pay_key").isNotNull() & F.col("payload").isNotNull() & F.col("topic").isin(STAGE_TOPICS)).drop("payload")
 
-    No further record of that payment is needed: its timer fires when records of other
-    payments have moved the clock.  State is one small number for every payment seen, and
-    its open deadlines.  Run it again to go on with what has landed since.
+
+def timer_alerts_run(spark: SparkSession, source: Source, dirs: StreamDirs,
+                     within_seconds: int = WITHIN_SECONDS, **stream_opts) -> None:
+    """The alerts of :func:`timeout_alerts_run` from a timer for every open deadline.
+
+    Python is called for every payment, which takes some hundredths of a second each.
     """
     # Spark also loads the logic in a process of its own that does not see shipped packages.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    events = stream_table(spark, source, "stage_events", **stream_opts).where(
-        F.col("pay_key").isNotNull() & F.col("payload").isNotNull() & F.col("topic").isin(STAGE_TOPICS))
-    clocked_run(spark, events.drop("payload"), dirs.root, first_of_each_stage)
+    clocked_run(spark, _stage_events(spark, source, stream_opts), dirs.root, first_of_each_stage)
     if read_if_present(spark, f"{dirs.root}/clocked/*") is None:
         return
     alerts = (clocked_stream(spark, dirs.root, "pay_key string, stage int, rec_id long, ts_us long")
               .groupBy("pay_key").transformWithStateInPandas(
                   StageDeadlines(within_seconds), outputStructType=ALERTS, outputMode="append", timeMode="eventTime"))
-    run_available(alerts.writeStream.format("parquet").option("path", dirs.sink), dirs.checkpoint)
+    with keyed_state_store(spark):
+        run_available(alerts.writeStream.format("parquet").option("path", dirs.sink), dirs.checkpoint)
+
+
+def _lacks(stage: Column) -> Column:
+    """Whether ``stage`` is not among the ``stages`` that came in earlier steps."""
+    return F.coalesce(F.call_function("getbit", "stages", stage), F.lit(0)) == 0
+
+
+def timeout_alerts_run(spark: SparkSession, source: Source, dirs: StreamDirs,
+                       within_seconds: int = WITHIN_SECONDS, **stream_opts) -> None:
+    """Appends an alert as soon as a payment's next stage is overdue.
+
+    No further record of that payment is needed: every step looks at all deadlines that were
+    open before it, and records of other payments move the clock past them.  Kept are one
+    small number for every payment seen, and the deadlines that were open after a step.  Run
+    it again to go on with what has landed since.
+    """
+    seen = DeltaTable(spark, f"{dirs.root}/seen", "pay_key string, stages int",
+                      lambda rows: rows.groupBy("pay_key").agg(F.bit_or("stages").alias("stages")))
+    open_after = f"{dirs.root}/open"
+
+    def step(records: DataFrame, number: int, earlier_max: int | None) -> int | None:
+        now = latest(earlier_max, records)
+        came = first_of_each_stage(clocked(records, earlier_max)).persist()
+        waiting = read_if_present(spark, open_after, f"{DEADLINES}, batch_id long")
+        waiting = spark.createDataFrame([], DEADLINES) if waiting is None else waiting.where(
+            (F.col("batch_id") < number) & (F.col("due_us") >= F.lit(earlier_max))).drop("batch_id")
+        payments = came.select("pay_key").unionByName(waiting.select("pay_key")).distinct()
+        known = seen.read(below=number, among=payments).persist()
+        new = came.join(known, "pay_key", "left").where(_lacks(F.col("stage")))
+        following = F.col("stage") + 1
+        due = new.where((following < len(STAGE_TOPICS)) & _lacks(following)).select(
+            "pay_key", following.alias("stage"), (F.col("ts_us") + within_seconds * 1_000_000).alias("due_us"), "rec_id",
+            F.col("rec_id").alias("since"))
+        waiting = waiting.join(known, "pay_key", "left").where(_lacks(F.col("stage"))).drop("stages")
+        awaited = came.select("pay_key", "stage", F.col("rec_id").alias("came"), F.col("clock_us").alias("came_us"))
+        judged = due.unionByName(waiting, allowMissingColumns=True).join(awaited, ["pay_key", "stage"], "left").persist()
+        # The awaited record itself moves the clock before it counts.
+        in_time = F.col("came") < F.coalesce("since", "came")
+        overdue = ~F.coalesce(in_time, F.lit(False)) & (F.coalesce("came_us", F.lit(now).cast("long")) > F.col("due_us"))
+        topic = F.get(F.array(*map(F.lit, STAGE_TOPICS)), F.col("stage"))
+        dirs.land(judged.where(overdue).select("pay_key", topic.alias("stage"), F.timestamp_micros("due_us").alias("due_at"),
+                                               "rec_id"), number)
+        still_open = F.col("since").isNotNull() & F.col("came").isNull() & (F.col("due_us") >= F.lit(now).cast("long"))
+        write_batch(judged.where(still_open).select("pay_key", "stage", "due_us", "rec_id"), open_after, number)
+        seen.commit(new.groupBy("pay_key").agg(F.bit_or(F.call_function("shiftleft", F.lit(1), "stage")).alias("stages")), number)
+        for rows in (judged, known, came):
+            rows.unpersist()
+        return now
+
+    in_step_run(spark, {"stage_events": _stage_events(spark, source, stream_opts)}, f"{dirs.root}/arrivals", step)
+    append_landed(spark, dirs, ALERTS)
 
 
 def payment_timeout_alerts(spark: SparkSession, base_dir: str) -> DataFrame:

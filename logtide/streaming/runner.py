@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from logtide.session import new_work_dir
+from logtide.session import DEFAULT_CONF, new_work_dir
 from logtide.sources.schemas import schema_of
 from logtide.sources.topics import Source, stream_table
 
@@ -42,6 +44,14 @@ class StreamDirs:
     def control(self) -> str:
         return f"{self.root}/control"
 
+    @property
+    def landed(self) -> str:
+        return f"{self.root}/landed"
+
+    def land(self, rows: DataFrame, number: int) -> None:
+        """Keeps the output of step ``number``; doing so again replaces it."""
+        rows.write.mode("overwrite").parquet(f"{self.landed}/b{number:012d}")
+
     def close_input(self, spark: SparkSession, table: str, **values) -> None:
         """Lands the end-of-input marker for ``table`` in the control folder.
 
@@ -80,6 +90,19 @@ def topic_with_control(spark: SparkSession, source: Source, table: str, dirs: St
     return data.unionByName(control)
 
 
+@contextmanager
+def keyed_state_store(spark: SparkSession) -> Iterator[None]:
+    """Queries that start in here keep their state in RocksDB, which stateful processors
+    need; other queries of the session keep the store that it names."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, DEFAULT_CONF[name])
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Processes everything available now, in as many batches as the source
     limits allow, then stops; progress lives in ``checkpoint``."""
@@ -89,6 +112,12 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         raise query.exception()
 
 
+def append_landed(spark: SparkSession, dirs: StreamDirs, schema: str) -> None:
+    """Appends the output of all steps landed since the last call to the sink, each row once."""
+    rows = spark.readStream.schema(schema).parquet(f"{dirs.landed}/*")
+    run_available(rows.writeStream.format("parquet").option("path", dirs.sink), dirs.checkpoint)
+
+
 def batch_folder(sink: str, batch_id: int) -> str:
     return f"{sink}/batch_id={batch_id}"
 

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from logtide.sources.schemas import schema_of
 from logtide.sources.sinks import DeltaTable
 from logtide.sources.topics import read_table
 from logtide.streaming import deadlines, joins, shoppers
@@ -111,6 +112,25 @@ def test_timeout_alerts_over_several_files_and_a_restart(spark, sf_small, duck_s
     assert set(before) < set(got)
 
 
+@pytest.mark.parametrize("run", [deadlines.timeout_alerts_run, deadlines.timer_alerts_run])
+def test_timeout_alerts_in_a_session_with_another_state_store(spark, run):
+    """Made-up payments: the first one is never validated, the second one moves the clock."""
+    store = "spark.sql.streaming.stateStore.providerClass"
+    plain = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    folder, dirs, before = tempfile.mkdtemp(prefix="logtide-store-"), _dirs(), spark.conf.get(store)
+    rows = [(1, "pay.requested", DAY, "a", "x"), (2, "pay.requested", DAY + dt.timedelta(seconds=6), "b", "x")]
+    (spark.createDataFrame(rows, schema_of("stage_events").fieldNames()).select(
+        *[F.col(f.name).cast(f.dataType) for f in schema_of("stage_events")]).write.parquet(f"{folder}/stage_events.parquet"))
+    spark.conf.set(store, plain)
+    try:
+        run(spark, folder, dirs)
+        assert spark.conf.get(store) == plain
+    finally:
+        spark.conf.set(store, before)
+    alerts = spark.read.schema(deadlines.ALERTS).parquet(dirs.sink).collect()
+    assert [(r.pay_key, r.stage, r.rec_id) for r in alerts] == [("a", "pay.validated", 1)]
+
+
 def test_delta_table_folds_and_replays(spark):
     def total(rows):
         return rows.groupBy("word").agg(F.sum("n").alias("n"))
