@@ -29,7 +29,8 @@ from logtide.sources.topics import read_table
 WINDOW_SECONDS = 5.0
 
 
-def _side(df: DataFrame, prefix: str) -> DataFrame:
+def side(df: DataFrame, prefix: str) -> DataFrame:
+    """Distinct records with an ad key and a status; column names start with ``prefix``."""
     recs = keyed_records(df, ["ad_key"], required=["status"])
     return recs.select(F.col("ad_key").alias(f"{prefix}_ad_key"),
                        F.col("rec_id").alias(f"{prefix}_rec_id"),
@@ -40,7 +41,7 @@ def _side(df: DataFrame, prefix: str) -> DataFrame:
 def joined_of(impressions: DataFrame, clicks: DataFrame, how: str,
               within_seconds: float = WINDOW_SECONDS) -> DataFrame:
     """Interval-joined impressions and clicks (``how``: inner, left or full)."""
-    j = interval_join(_side(impressions, "imp"), _side(clicks, "click"),
+    j = interval_join(side(impressions, "imp"), side(clicks, "click"),
                       "imp_ad_key", "click_ad_key", "imp_ts", "click_ts",
                       within_seconds, how)
     return j.select(F.coalesce("imp_ad_key", "click_ad_key").alias("ad_key"),
@@ -224,7 +225,7 @@ def _hits(records: DataFrame, others: DataFrame, own: str, other: str, within_se
 def ad_click_rates_of(impressions: DataFrame, clicks: DataFrame,
                       within_seconds: float = WINDOW_SECONDS) -> DataFrame:
     """Per ad: impressions, those clicked, clicks, those without an impression, and the rate."""
-    shown, clicked = _side(impressions, "imp"), _side(clicks, "click")
+    shown, clicked = side(impressions, "imp"), side(clicks, "click")
     both = _hits(shown, clicked, "imp", "click", within_seconds).join(
         _hits(clicked, shown, "click", "imp", within_seconds), "ad_key", "full_outer").na.fill(0)
     return both.select(

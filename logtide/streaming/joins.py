@@ -1,29 +1,29 @@
-"""Stream-stream interval joins with bounded state.
-
-A first stage drops late records exactly (:mod:`logtide.streaming.lateness`).
-The join stage then carries a 24-hour watermark on both inputs (the largest
-event time seen on either input, minus the retention), so join state is
-evicted once no record that is not late can still match.  Settled unmatched
-rows are emitted when the watermark closes their window; to close every
-window at the end of the input, the job lands an end-of-input marker in its
-control folder and runs both stages once more.
+"""Joins of streams within a few seconds of event time.
+
+Late records are dropped exactly first (:mod:`logtide.streaming.lateness`).  A record that
+is not late is at most the retention older than the clock, the greatest event time so far.
+So each step can settle the records that the clock has left that far behind, and the reach
+of the join: nothing that may still come matches them.  A step joins them with the records
+around them alone, so what it reads is bounded by the retention and its own span of time,
+and every record is settled once.  To close every window at the end of the input, a job
+lands an end-of-input marker in its control folder and runs once more.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from logtide.functions.labels import (MISSING_CLICK, MISSING_IMPRESSION, MISSING_STAGE,
-                                      join_status_label)
+from logtide.functions.labels import MISSING_CLICK, MISSING_IMPRESSION, join_status_label
 from logtide.operators.interval_join import interval_join
-from logtide.plans.payment_sla import REC_ID_COLS, STAGES, last_path
+from logtide.plans import ads
+from logtide.plans.payment_sla import REC_ID_COLS, STAGES, last_path, stage_chain_of
+from logtide.sources.schemas import schema_of
 from logtide.sources.sinks import read_if_present
 from logtide.sources.topics import Source
-from logtide.streaming.lateness import clean_stream, drop_late_run
-from logtide.streaming.runner import (StreamDirs, new_stream_dirs, read_batches, run_available,
+from logtide.streaming.lateness import clean_folder, clean_stream, drop_late_run
+from logtide.streaming.runner import (StreamDirs, append_landed, new_stream_dirs, read_batches, run_available,
                                       write_batch)
 
 RETENTION_SECONDS = 24 * 3600
@@ -42,29 +42,6 @@ def _kept(*cols: str) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def _records(stream: DataFrame, key: str, value: str, retention_seconds: int) -> DataFrame:
-    """Watermarked, de-duplicated records with a key and a value.  Copies share
-    rec_id and ts, so keying the de-duplication by both is exact while its state
-    is bounded by the watermark.  A record exactly as old as the retention is not
-    late, but one at the watermark is dropped, hence the second more."""
-    return (stream.withWatermark("ts", f"{retention_seconds + 1} seconds")
-            .dropDuplicates(["rec_id", "ts"])
-            .where(_kept(key, value)))
-
-
-@contextmanager
-def _max_watermark(spark: SparkSession) -> Iterator[None]:
-    """The watermark follows the faster input while a query starts in here; other
-    queries of the session keep their own policy."""
-    name = "spark.sql.streaming.multipleWatermarkPolicy"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "max")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _within(t: Column, anchor: Column, seconds: int) -> Column:
     return t.between(anchor - F.expr(f"INTERVAL {seconds} SECONDS"),
                      anchor + F.expr(f"INTERVAL {seconds} SECONDS"))
@@ -94,17 +71,38 @@ def left_join_in_time(left: DataFrame, right: DataFrame, l: str, r: str) -> Data
     return left.join(right, near, "left_outer").drop("_left_slice", "_right_slice")
 
 
-def _run_stages(spark: SparkSession, source: Source, tables: list[str], dirs: StreamDirs,
-                writer, close: bool, marker_table: str, marker: dict,
-                retention_seconds: int, stream_opts: dict) -> None:
-    drop_late_run(spark, source, tables, dirs, retention_seconds, **stream_opts)
-    with _max_watermark(spark):
-        run_available(writer, dirs.checkpoint)
+#: Takes the records of each table and the condition that a record of that time is settled now.
+SettledJoin = Callable[[Mapping[str, DataFrame], Callable[[str], Column]], DataFrame]
+
+
+def _settle_run(spark: SparkSession, source: Source, tables: list[str], dirs: StreamDirs, join: SettledJoin,
+                schema: str, reach_seconds: int, close: bool, retention_seconds: int, stream_opts: dict) -> None:
+    """Appends to the sink what ``join`` finds for the records that each step settles.
+
+    ``reach_seconds`` is how far apart the first and last record of a joined row can be.
+    """
+    reach_us = reach_seconds * 1_000_000
+    behind_us = retention_seconds * 1_000_000 + reach_us
+
+    def settle(number: int, earlier_max: int | None, now: int) -> None:
+        def between(t: str, margin_us: int) -> Column:
+            below = F.col(t) < F.timestamp_micros(F.lit(now - behind_us + margin_us).cast("long"))
+            if earlier_max is None:
+                return below
+            return below & (F.col(t) >= F.timestamp_micros(F.lit(earlier_max - behind_us - margin_us).cast("long")))
+
+        near = {t: spark.read.schema(schema_of(t)).parquet(f"{clean_folder(dirs, t)}/*").where(between("ts", reach_us + 1))
+                for t in tables}
+        dirs.land(join(near, lambda t: between(t, 0)), number)
+
+    drop_late_run(spark, source, tables, dirs, retention_seconds, then=settle, **stream_opts)
     if close:
-        dirs.close_input(spark, marker_table, **marker)
-        drop_late_run(spark, source, tables, dirs, retention_seconds, **stream_opts)
-        with _max_watermark(spark):
-            run_available(writer, dirs.checkpoint)
+        dirs.close_input(spark, tables[0])
+        drop_late_run(spark, source, tables, dirs, retention_seconds, then=settle, **stream_opts)
+    append_landed(spark, dirs, schema)
+
+
+SETTLED_OUT = "ad_key string, imp_rec_id long, click_rec_id long, status string"
 
 
 def settled_ad_status_run(spark: SparkSession, source: Source, dirs: StreamDirs,
@@ -115,78 +113,51 @@ def settled_ad_status_run(spark: SparkSession, source: Source, dirs: StreamDirs,
     It is made of two left joins, each of which decides its own side's records once: every
     impression with its clicks, and the clicks that have no impression.
     """
-    def side(table: str, p: str) -> DataFrame:
-        recs = _records(clean_stream(spark, dirs, table), "ad_key", "status", retention_seconds)
-        return recs.select(*[F.col(c).alias(f"{p}_{c}") for c in ("ad_key", "rec_id", "ts", "status")])
-
-    shown = left_join_in_time(side("impressions", "imp"), side("clickthroughs", "click"), "imp", "click")
-    missed = left_join_in_time(side("clickthroughs", "click"), side("impressions", "imp"), "click", "imp")
-    joined = shown.unionByName(missed.where(F.col("imp_rec_id").isNull()))
-    out = joined.select(F.coalesce("imp_ad_key", "click_ad_key").alias("ad_key"),
-                        "imp_rec_id", "click_rec_id",
-                        join_status_label([F.col("imp_status"), F.col("click_status")],
-                                          [MISSING_IMPRESSION, MISSING_CLICK]).alias("status"))
-    writer = out.writeStream.format("parquet").option("path", dirs.sink)
-    _run_stages(spark, source, AD_TOPICS, dirs, writer, close, "impressions", {},
-                retention_seconds, stream_opts)
+    def join(near: Mapping[str, DataFrame], settled: Callable[[str], Column]) -> DataFrame:
+        imps, clicks = ads.side(near["impressions"], "imp"), ads.side(near["clickthroughs"], "click")
+        shown = left_join_in_time(imps.where(settled("imp_ts")), clicks, "imp", "click")
+        missed = left_join_in_time(clicks.where(settled("click_ts")), imps, "click", "imp")
+        joined = shown.unionByName(missed.where(F.col("imp_rec_id").isNull()))
+        return joined.select(F.coalesce("imp_ad_key", "click_ad_key").alias("ad_key"), "imp_rec_id", "click_rec_id",
+                             join_status_label([F.col("imp_status"), F.col("click_status")],
+                                               [MISSING_IMPRESSION, MISSING_CLICK]).alias("status"))
+
+    _settle_run(spark, source, AD_TOPICS, dirs, join, SETTLED_OUT, WINDOW_SECONDS, close, retention_seconds, stream_opts)
 
 
 def ad_status_settled_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Settled ad status from the streaming full outer join, read back."""
     dirs = new_stream_dirs(spark, "ad-settled")
     settled_ad_status_run(spark, base_dir, dirs, close=not dirs.resumed)
-    return spark.read.schema("ad_key string, imp_rec_id long, click_rec_id long, "
-                             "status string").parquet(dirs.sink)
+    return spark.read.schema(SETTLED_OUT).parquet(dirs.sink)
 
 
 # ----------------------------------------------------------- payment SLA
 
+PATHS_OUT = "pay_key string, path string, " + ", ".join(f"{c} long" for c in REC_ID_COLS)
+
+
 def payment_paths_run(spark: SparkSession, source: Source, dirs: StreamDirs,
                       retention_seconds: int = RETENTION_SECONDS, close: bool = True,
                       **stream_opts) -> None:
     """Chained left interval joins of the five stage streams (moving anchor).
 
-    The anchor is carried as microseconds; next to the anchor condition each
-    join states the bound it implies on the request time (a stage lies within
-    -w .. i*w of the request), which is what lets the state be evicted.
+    A request is settled with all its stages, the last of which may be a window for every
+    stage away from it.
     """
-    stream = clean_stream(spark, dirs, "stage_events")
-    sides = []
-    for topic, p, _ in STAGES:
-        recs = _records(stream.where(F.col("topic") == topic), "pay_key", "payload",
-                        retention_seconds)
-        sides.append(recs.select(F.col("pay_key").alias(f"{p}_key"),
-                                 F.col("rec_id").alias(f"{p}_rec_id"),
-                                 F.col("ts").alias(f"{p}_ts"),
-                                 F.col("payload").alias(f"{p}_payload")))
-    w_us = WINDOW_SECONDS * 1_000_000
-    path = sides[0].withColumn("_anchor_us", F.unix_micros("req_ts"))
-    for i, ((_, p, _), side) in enumerate(zip(STAGES[1:], sides[1:]), start=1):
-        t = F.col(f"{p}_ts")
-        cond = ((F.col("req_key") == F.col(f"{p}_key"))
-                & t.between(F.col("req_ts") - F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS"),
-                            F.col("req_ts") + F.expr(f"INTERVAL {i * WINDOW_SECONDS} SECONDS"))
-                & (F.abs(F.unix_micros(t) - F.col("_anchor_us")) <= w_us))
-        path = (path.join(side, cond, "leftOuter")
-                .withColumn("_anchor_us", F.greatest("_anchor_us",
-                                                     F.coalesce(F.unix_micros(t), F.col("_anchor_us"))))
-                .drop(f"{p}_key"))
-    out = path.select(F.col("req_key").alias("pay_key"),
-                      join_status_label([F.col(f"{p}_payload") for _, p, _ in STAGES],
-                                        [MISSING_STAGE] * len(STAGES)).alias("path"),
-                      *REC_ID_COLS)
-    writer = out.writeStream.format("parquet").option("path", dirs.sink)
-    _run_stages(spark, source, ["stage_events"], dirs, writer, close, "stage_events",
-                {"topic": STAGES[0][0]}, retention_seconds, stream_opts)
+    def join(near: Mapping[str, DataFrame], settled: Callable[[str], Column]) -> DataFrame:
+        events = near["stage_events"]
+        return stage_chain_of(events.where((F.col("topic") != STAGES[0][0]) | settled("ts")), WINDOW_SECONDS)
+
+    _settle_run(spark, source, ["stage_events"], dirs, join, PATHS_OUT, WINDOW_SECONDS * (len(STAGES) - 1), close,
+                retention_seconds, stream_opts)
 
 
 def payment_sla_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last path per payment, taken when reading the streaming job's sink."""
     dirs = new_stream_dirs(spark, "payment-sla")
     payment_paths_run(spark, base_dir, dirs, close=not dirs.resumed)
-    rows = spark.read.schema("pay_key string, path string, " + ", ".join(
-        f"{c} long" for c in REC_ID_COLS)).parquet(dirs.sink)
-    return last_path(rows)
+    return last_path(spark.read.schema(PATHS_OUT).parquet(dirs.sink))
 
 
 # ------------------------------------------------------ eager ad status

@@ -13,14 +13,14 @@ micro-batches, so this step computes the rule itself, step by step:
   rec_id ranges are scanned in parallel and stitched with the maxima of the
   earlier ranges (the same layout as :mod:`logtide.operators.scans`).
 
-Records that are not late land, per topic and step, in a clean folder that
-the join stage reads as its own stream.  Steps of later arrivals follow
-earlier ones, so the join stage's own watermark never drops a record this
-step kept.
+Records that are not late land, per topic and step, in a clean folder from which
+the joins read them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from logtide.operators.scans import range_bucket
@@ -30,6 +30,9 @@ from logtide.streaming.runner import StreamDirs, topic_with_control
 
 RETENTION_SECONDS = 24 * 3600
 
+#: Called with a step's number and the clock before and after it.
+AfterStep = Callable[[int, int | None, int], None]
+
 
 def clean_folder(dirs: StreamDirs, table: str) -> str:
     return f"{dirs.root}/clean/{table}"
@@ -64,16 +67,19 @@ def latest(earlier_max: int | None, records: DataFrame) -> int | None:
 
 def drop_late_run(spark: SparkSession, source: Source, tables: list[str], dirs: StreamDirs,
                   retention_seconds: int = RETENTION_SECONDS,
-                  rows_per_bucket: int = 2_000_000, **stream_opts) -> None:
+                  rows_per_bucket: int = 2_000_000, then: AfterStep | None = None, **stream_opts) -> None:
     """Streams ``tables`` (with their control folders), drops late records and
-    lands the rest under :func:`clean_folder` per table and step."""
+    lands the rest under :func:`clean_folder` per table and step.  ``then`` goes on from there."""
     def clean(records: DataFrame, number: int, earlier_max: int | None) -> int | None:
         flagged = _late_flags(records, earlier_max, retention_seconds, rows_per_bucket).persist()
         for t in tables:
             (flagged.where((F.col("topic_name") == t) & ~F.col("_late")).drop("topic_name", "_late")
              .write.mode("overwrite").parquet(f"{clean_folder(dirs, t)}/b{number:012d}"))
         flagged.unpersist()
-        return latest(earlier_max, records)
+        now = latest(earlier_max, records)
+        if then is not None and now is not None:
+            then(number, earlier_max, now)
+        return now
 
     in_step_run(spark, {t: topic_with_control(spark, source, t, dirs, **stream_opts) for t in tables},
                 f"{dirs.root}/arrivals", clean)
