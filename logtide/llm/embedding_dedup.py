@@ -7,6 +7,8 @@ blocks, and each pair of blocks is one matrix product in double precision.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,13 @@ from logtide.session import ship_package, work_root
 from .grouping import components, local_roots, map_groups
 from .vectors import for_each_length
 
-CELL_ROWS, VISITOR_ROWS = 1000, 4000
+#: Members for which a table gets another cell, and the most cells: a vector may visit all of
+#: them, so their number also bounds how often it is copied.
+CELL_ROWS, MOST_CELLS = 1000, 64
+#: Members and visitors of a cell that one task compares.
+HOME_ROWS, VISITOR_ROWS = 10_000, 40_000
+#: Rows that a batch of placed vectors may have, and pairs whose cosine is held at once.
+PLACED_ROWS, HELD_PAIRS = 100_000, 4_000_000
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -40,28 +48,32 @@ def fit_centres(vectors: np.ndarray, cells: int, rounds: int = 12, seed: int = 7
     return centres
 
 
-def _in_cells(rows: DataFrame, centres: np.ndarray, reach: float) -> DataFrame:
-    """Each vector in its home cell and in the earlier cells that it visits."""
-    ship_package(rows.sparkSession)
+def placed_batches(batches: Iterable[pa.RecordBatch], centres: np.ndarray, reach: float) -> Iterator[pa.RecordBatch]:
+    """Each vector in its home cell and in the earlier cells that it visits.
+
+    However many cells a vector visits, no batch has more than ``PLACED_ROWS`` rows.
+    """
     gaps = np.linalg.norm(centres[:, None] - centres, axis=2)
     np.fill_diagonal(gaps, 1)
+    most = max(1, PLACED_ROWS // len(centres))
+    for batch in (whole.slice(i, most) for whole in batches for i in range(0, whole.num_rows, most)):
+        points = _unit(batch.column(2).flatten().to_numpy().astype(np.float64).reshape(-1, centres.shape[1]))
+        near = points @ centres.T
+        home = near.argmax(axis=1)
+        # Distance from the border between the home cell and each other cell.
+        inside = (near[np.arange(len(home)), home][:, None] - near) / gaps[home]
+        earlier = np.arange(len(centres)) < home[:, None]
+        row, cell = np.nonzero((inside <= reach) & earlier | (np.arange(len(centres)) == home[:, None]))
+        yield pa.record_batch([pa.array(cell, pa.int64()), pa.array(cell == home[row]),
+                               *(batch.column(i).take(pa.array(row)) for i in range(3))],
+                              names=["cell", "home", "vec_id", "copies", "embedding"])
 
-    def run(batches):
-        for batch in batches:
-            points = _unit(batch.column(2).flatten().to_numpy().astype(np.float64).reshape(-1, centres.shape[1]))
-            near = points @ centres.T
-            home = near.argmax(axis=1)
-            # Distance from the border between the home cell and each other cell.
-            inside = (near[np.arange(len(home)), home][:, None] - near) / gaps[home]
-            earlier = np.arange(len(centres)) < home[:, None]
-            row, cell = np.nonzero((inside <= reach) & earlier | (np.arange(len(centres)) == home[:, None]))
-            yield pa.record_batch([pa.array(cell, pa.int64()), pa.array(cell == home[row]),
-                                   *(batch.column(i).take(pa.array(row)) for i in range(3))],
-                                  names=["cell", "home", "vec_id", "copies", "embedding"])
 
+def _in_cells(rows: DataFrame, centres: np.ndarray, reach: float) -> DataFrame:
+    ship_package(rows.sparkSession)
     kind = rows.schema["embedding"].dataType.simpleString()
     return rows.select("vec_id", "copies", "embedding").mapInArrow(
-        run, f"cell long, home boolean, vec_id long, copies long, embedding {kind}")
+        lambda batches: placed_batches(batches, centres, reach), f"cell long, home boolean, vec_id long, copies long, embedding {kind}")
 
 
 def _in_blocks(placed: DataFrame) -> DataFrame:
@@ -71,7 +83,7 @@ def _in_blocks(placed: DataFrame) -> DataFrame:
     meet.  A block that only has a left side is compared with itself.
     """
     sizes = placed.groupBy("cell").agg(
-        F.ceil(F.sum(F.col("home").cast("int")) / CELL_ROWS).alias("homes"),
+        F.ceil(F.sum(F.col("home").cast("int")) / HOME_ROWS).alias("homes"),
         F.ceil(F.sum((~F.col("home")).cast("int")) / VISITOR_ROWS).alias("chunks"))
     homes, chunks, hashed = F.col("homes"), F.col("chunks"), F.xxhash64("vec_id")
     block, chunk = F.pmod(hashed, homes), F.pmod(hashed, chunks)
@@ -101,15 +113,21 @@ def _compare(blocks: DataFrame, similarity: float) -> DataFrame:
                        .astype(np.float64).reshape(len(ids), -1))
         found = [np.zeros((3, 0), dtype=np.int64)]
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            right = a + np.flatnonzero(side[a:b])
-            left = a + np.flatnonzero(~side[a:b])
-            if len(right):
-                x, y = np.nonzero(points[left] @ points[right].T >= similarity)
-                x, y = left[x] - a, right[y] - a
-            else:
-                x, y = np.nonzero(np.triu(points[a:b] @ points[a:b].T >= similarity, 1))
-            roots, weight = local_roots(b - a, x, y), copies[a:b]
-            links = np.bincount(x, weight[y], b - a) + np.bincount(y, weight[x], b - a)
+            right = np.flatnonzero(side[a:b])
+            left = np.flatnonzero(~side[a:b])
+            itself = not len(right)
+            right = left if itself else right
+            roots, weight, links = np.arange(b - a), copies[a:b], np.zeros(b - a)
+            others, step = points[a + right].T, max(1, HELD_PAIRS // len(right))
+            for first in range(0, len(left), step):
+                x, y = np.nonzero(points[a + left[first:first + step]] @ others >= similarity)
+                x, y = left[first + x], right[y]
+                if itself:
+                    x, y = x[x < y], y[x < y]
+                if len(x):
+                    links += np.bincount(x, weight[y], b - a) + np.bincount(y, weight[x], b - a)
+                    known = np.flatnonzero(roots != np.arange(b - a))
+                    roots = local_roots(b - a, np.concatenate([x, known]), np.concatenate([y, roots[known]]))
             some = np.flatnonzero(links)
             found.append(np.stack([ids[a:b][some], ids[a:b][roots[some]], links[some].astype(np.int64)]))
         out = np.concatenate(found, axis=1)
@@ -144,7 +162,7 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.9, sample_rows: int =
 
     def of_length(rows: DataFrame, length: int) -> DataFrame:
         sample = rows.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("embedding").toPandas()["embedding"]
-        cells = min(max(1, rows.count() // CELL_ROWS), sample_rows // 20)
+        cells = min(max(1, rows.count() // CELL_ROWS), MOST_CELLS)
         centres = fit_centres(np.stack(sample.to_list()).astype(np.float64), cells)
         return _compare(_in_blocks(_in_cells(rows, centres, reach)), similarity).checkpoint()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,9 @@ def test_components_of_chains_and_stars(spark):
 
 def test_vector_links(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 40)
+    monkeypatch.setattr(embedding_dedup, "HOME_ROWS", 40)
     monkeypatch.setattr(embedding_dedup, "VISITOR_ROWS", 60)
+    monkeypatch.setattr(embedding_dedup, "HELD_PAIRS", 500)
     rng = np.random.default_rng(2)
     base = rng.normal(size=(300, 16))
     base[100:200] = base[:100] + 0.25 * rng.normal(size=(100, 16))
@@ -86,3 +89,15 @@ def test_pipeline_stages_with_odd_rows_and_clashing_columns(spark, docs, no_docs
         assert stage(spark, no_docs, sf_tiny).count() == 0
         docs = stage(spark, docs, sf_tiny)
         assert docs.columns == columns and docs.where("left <> 'x' or runs <> 'x'").count() == 0, name
+
+
+def test_vectors_that_visit_many_cells_are_placed_in_small_batches(monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "PLACED_ROWS", 1000)
+    rng = np.random.default_rng(3)
+    vectors, centres = rng.normal(size=(2000, 8)), embedding_dedup.fit_centres(rng.normal(size=(500, 8)), 50)
+    batch = pa.record_batch([pa.array(range(2000)), pa.array([1] * 2000), pa.array(list(vectors))],
+                            names=["vec_id", "copies", "embedding"])
+    placed = list(embedding_dedup.placed_batches([batch], centres, 2.0))
+    assert max(b.num_rows for b in placed) <= 1000
+    homes = [i for b in placed for i, home in zip(b["vec_id"].to_pylist(), b["home"].to_pylist()) if home]
+    assert sorted(homes) == list(range(2000)) and sum(b.num_rows for b in placed) > 20_000
