@@ -12,6 +12,10 @@ to the first leader are close to each other too: each is compared with the leade
 a few of them stand for the others when a less similar document looks for a link.  So a
 group costs as many comparisons as it has members.
 
+This shortcut joins most of a group, but may miss a link.  Where a node is still large at
+the end of its path, its documents are therefore compared once more: every one with all
+those that no link has joined to it so far, in cells that each hold a part of the node.
+
 Comparing happens twice: signatures first pick clusters that may hold links,
 then the full shingle sets of those documents decide.  Documents with equal
 sets are compared once, as one.
@@ -42,6 +46,8 @@ NODE_ROWS = 300
 LEADERS = 8
 #: Members close to the leader that stand for the others in the eyes of one document.
 PARTNERS = 4
+#: Documents on each side of a cell, in which those of different components are compared.
+CELL_ROWS = 500
 
 _MULTIPLIERS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -100,8 +106,11 @@ def _deal(rows: DataFrame, group: str) -> DataFrame:
             .select("doc_id", F.xxhash64(group, "block").alias("node"), "leader"))
 
 
-def _nodes(members: DataFrame) -> DataFrame:
-    """``node``, ``doc_id`` and ``leader``: documents to compare with each other."""
+def _nodes(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node``, ``doc_id`` and ``leader``: documents to compare with each other.
+
+    Then ``node`` and ``doc_id`` of the nodes that are large at the end of their paths.
+    """
     found = None
     # The first token differs from tree to tree; the node chooses the later ones.
     rows = members.select("doc_id", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")).select(
@@ -114,11 +123,35 @@ def _nodes(members: DataFrame) -> DataFrame:
         found = ready if found is None else found.unionByName(ready)
         rows = rows.where(large)
         if level == LEVELS or rows.isEmpty():
-            return found
+            return found, rows.select("node", "doc_id")
         chosen = F.get("tokens", (F.pmod(F.xxhash64("node"), F.lit(TOKENS - TREES)) + TREES).cast("int"))
         rows = rows.join(members, "doc_id").select("doc_id", F.xxhash64("node", chosen).alias("node"))
 
 
+def _cells(rest: DataFrame, joined: DataFrame) -> DataFrame:
+    """``node``, ``doc_id`` and ``component``: cells of the nodes ``rest``, in which every two
+    documents of a node meet that are not in one component of ``joined``.
+
+    The members of a node's largest component do not meet each other, so a group that is
+    joined already costs as many comparisons as it has members for each document outside.
+    """
+    rows = rest.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "node", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    parts = rows.groupBy("node", "component").agg(F.count("*").alias("inside"))
+    open_nodes = parts.groupBy("node").agg(
+        F.sum("inside").alias("size"), F.max(F.struct("inside", "component")).alias("main")).select(
+        "node", F.col("main.component").alias("main"), F.ceil(F.col("main.inside") / CELL_ROWS).alias("inner"),
+        F.ceil((F.col("size") - F.col("main.inside")) / CELL_ROWS).alias("outer")).where(F.col("outer") > 0)
+    inside, weight = F.col("component") == F.col("main"), F.xxhash64("doc_id")
+    own = F.when(inside, F.pmod(weight, "inner")).otherwise(F.col("inner") + F.pmod(weight, "outer"))
+    first = F.when(inside, F.col("inner")).otherwise(0)
+    met = rows.join(open_nodes, "node").select(
+        "node", "doc_id", "component", own.alias("own"),
+        F.explode(F.sequence(first, F.col("inner") + F.col("outer") - 1)).alias("other"))
+    return met.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"),
+                      "doc_id", "component")
+
+
 def _candidates(alike: np.ndarray, least: float, close: float, leader: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a block whose signatures have ``least`` tokens in common.
 
@@ -140,7 +173,10 @@ def _candidates(alike: np.ndarray, least: float, close: float, leader: int | Non
 
 
 def _clusters(nodes: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
-    """``cluster`` and ``doc_id``: members of a node whose signatures may belong to links."""
+    """``cluster`` and ``doc_id``: members of a node whose signatures may belong to links.
+
+    Two documents that have the same ``component`` already need no link.
+    """
     n = TOKENS
     # Four standard deviations below what a pair at the threshold is expected to share.
     least = n * similarity - 4 * np.sqrt(n * similarity * (1 - similarity))
@@ -150,6 +186,7 @@ def _clusters(nodes: DataFrame, members: DataFrame, similarity: float) -> DataFr
     def run(table: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
         ids = table.column("doc_id").to_numpy()
         leaders = table.column("leader").fill_null(-1).to_numpy()
+        joined = table.column("component").to_numpy()
         tokens = table.column("tokens").combine_chunks().flatten().to_numpy().reshape(-1, n)
         clusters, docs = [], []
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
@@ -159,6 +196,7 @@ def _clusters(nodes: DataFrame, members: DataFrame, similarity: float) -> DataFr
             alike = np.zeros((b - a, b - a), dtype=np.int16)
             for column in own.T:
                 alike += column[:, None] == column
+            alike[joined[a:b, None] == joined[a:b]] = 0
             ranks = leaders[a:b]
             leader = int(np.where(ranks < 0, ranks.max(), ranks).argmin()) if ranks.max() >= 0 else None
             left, right = _candidates(alike, least, close, leader)
@@ -178,17 +216,21 @@ def _clusters(nodes: DataFrame, members: DataFrame, similarity: float) -> DataFr
 
     rows = nodes.join(members.select("doc_id", "tokens"), "doc_id")
     # Trees that agree give the same cluster, which is then compared once.
-    found = map_groups(rows, "node", run, "cluster long, doc_id long").distinct().checkpoint()
-    sizes = found.groupBy("cluster").agg(F.count("*").alias("size"))
-    return _deal(found.join(sizes, "cluster"), "cluster").select(F.col("node").alias("cluster"), "doc_id")
+    return map_groups(rows, "node", run, "cluster long, doc_id long").distinct().checkpoint()
 
 
-def _links(clusters: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect every two similar documents of a cluster."""
+def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``doc_id`` and ``shingles``, the whole set as bytes, of the ``wanted`` documents."""
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch([batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), size)],
                                                           pa.binary())], names=["doc_id", "shingles"])
 
+    return map_texts(docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi"), sets,
+                     "doc_id long, shingles binary")
+
+
+def _links(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect every two similar documents of a cluster."""
     def run(table: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
         ids, found = table.column("doc_id").to_numpy(), []
         shingles = table.column("shingles")
@@ -213,9 +255,7 @@ def _links(clusters: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
         pairs = np.concatenate(found, axis=1)
         return pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
-    wanted = docs.join(clusters.select("doc_id").distinct(), "doc_id", "left_semi")
-    rows = clusters.join(map_texts(wanted, sets, "doc_id long, shingles binary"), "doc_id")
-    return map_groups(rows, "cluster", run, "a long, b long")
+    return map_groups(clusters.join(sets, "doc_id"), "cluster", run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -243,9 +283,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = full.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi") \
         .dropDuplicates(["doc_id"])
     members = members.select("doc_id", "tokens")
-    clusters = _clusters(_nodes(members), members, percent / 100)
-    links = _links(clusters, texts, shingle_words, percent)
-    found = components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
+    nodes, rest = _nodes(members)
+    clusters = _clusters(nodes.withColumn("component", F.col("doc_id")), members, percent / 100)
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
+    dealt = _deal(clusters.join(sizes, "cluster"), "cluster").select(F.col("node").alias("cluster"), "doc_id")
+    again = not rest.isEmpty()
+    sets = _full_sets(texts, clusters.unionByName(rest, allowMissingColumns=True), shingle_words)
+    if again:
+        sets = sets.checkpoint()
+    found = components(_links(dealt, sets, percent).unionByName(copies))
+    if again:
+        cells = _cells(rest, found).withColumn("leader", F.lit(None).cast("long"))
+        links = _links(_clusters(cells, members, percent / 100), sets, percent)
+        found = components(links.unionByName(found.toDF("a", "b")))
+    found = found.withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")
     return sketches.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),

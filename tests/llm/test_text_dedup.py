@@ -99,6 +99,23 @@ def test_edited_copies_beside_a_large_group(spark, monkeypatch):
     assert sum(r.component_id != 0 for r in got) == 0
 
 
+def test_links_beside_a_group_that_never_parts(spark, monkeypatch):
+    """Documents that always meet a large group, but are similar to each other alone, are linked."""
+    from logtide.llm import minhash_dedup
+    for name, value in {"NODE_ROWS": 10, "CELL_ROWS": 15, "TREES": 4, "LEVELS": 1, "DEALT_LEVEL": 1}.items():
+        monkeypatch.setattr(minhash_dedup, name, value)
+    base = [f"w{i}" for i in range(200)]
+    texts = {i: [*base[:i], f"x{i}", *base[i + 1:]] for i in range(200)}
+    for i in range(200, 280, 2):
+        words = list(base)
+        for at in range(i % 27, 200, 27):
+            words[at] = f"y{i}"
+        texts[i], texts[i + 1] = words, [*words[:-1], f"z{i}"]
+    rows = [(i, " ".join(words)) for i, words in texts.items()]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 0 if i < 200 else i // 2 * 2 for i in texts}
+
+
 def test_empty_tables_and_missing_ids(no_docs, loose_docs):
     for operator in (drop_shared_lines, drop_repeated_passages, near_duplicates):
         assert operator(no_docs).count() == 0
