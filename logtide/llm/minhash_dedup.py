@@ -282,7 +282,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     copies = named.where(F.col("doc_id") != F.col("first")).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     members = full.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi") \
         .dropDuplicates(["doc_id"])
-    members = members.select("doc_id", "tokens")
+    members = members.select("doc_id", "tokens").checkpoint()
     nodes, rest = _nodes(members)
     clusters = _clusters(nodes.withColumn("component", F.col("doc_id")), members, percent / 100)
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
