@@ -60,7 +60,8 @@ def in_step_run(spark: SparkSession, streams: Mapping[str, DataFrame], root: str
          .write.mode("overwrite").parquet(f"{progress}/{number}"))
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # A batch may be a single file, which one task reads; the work on its rows is for all.
+        batch = batch.repartition("topic_name", "rec_id").persist()
         try:
             last = _before(spark, progress, 2 * batch_id)
             seen = dict(last.seen) if last else {}

@@ -20,10 +20,10 @@ def not_yet_written(batch: DataFrame, sink: str, batch_id: int, keys: tuple[str,
     Only written records in the batch's own ``rec_id`` range are looked at, so
     no list of seen ids has to be kept.
     """
-    batch = batch.dropDuplicates(list(keys))
     fields = ", ".join(f"{k} {batch.schema[k].dataType.simpleString()}" for k in keys)
     written = read_if_present(batch.sparkSession, sink, f"{fields}, batch_id long")
     lowest, highest = batch.agg(F.min("rec_id"), F.max("rec_id")).first()
+    batch = batch.dropDuplicates(list(keys))
     if written is None or lowest is None:
         return batch
     earlier = written.where((F.col("batch_id") < batch_id) & F.col("rec_id").between(lowest, highest))
@@ -96,6 +96,8 @@ def incremental_ingest_run(spark: SparkSession, landing_dir: str, target: str,
 
 
 MERGED_LOG = "log_offset long, topic string, rec_id long, ts timestamp, ad_key string, status string"
+#: Records of a merged log that one task puts in order.
+ORDERED_ROWS = 250_000
 
 
 def merged_log_run(spark: SparkSession, source: Source, tables: list[str], log: str, checkpoint: str,
@@ -109,7 +111,8 @@ def merged_log_run(spark: SparkSession, source: Source, tables: list[str], log:
         new = not_yet_written(records.withColumnRenamed("topic_name", "topic"), log, number, ("topic", "rec_id"))
         new = new.withColumns({"_all": F.lit(0), "_one": F.lit(1),
                                "_side": F.array_position(F.array(*map(F.lit, tables)), F.col("topic"))}).persist()
-        placed = keyed_running_sum(new, ["_all"], ["rec_id", "_side"], "_one", range_bucket(new, "rec_id"), "_place")
+        placed = keyed_running_sum(new, ["_all"], ["rec_id", "_side"], "_one",
+                                   range_bucket(new, "rec_id", ORDERED_ROWS), "_place")
         placed = placed.withColumn("log_offset", F.col("_place") + ((written or 0) - 1))
         write_batch(placed.drop("_all", "_one", "_side", "_place"), log, number)
         total = (written or 0) + new.count()
