@@ -91,6 +91,12 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     return map_texts(docs, run, "doc_id long, n_shingles long, content binary, tokens array<int>")
 
 
+def _by_id(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt by ``doc_id``.  Once cached they stay so, and joins on it do not move them."""
+    # A given number of partitions is never changed, so that both sides of a join agree.
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+
+
 def _deal(rows: DataFrame, group: str) -> DataFrame:
     """``node`` and ``doc_id``: groups with more than ``NODE_ROWS`` rows cut into blocks.
 
@@ -280,9 +286,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     classes = full.groupBy("content", "n_shingles").agg(F.min("doc_id").alias("first"))
     named = full.select("doc_id", "content", "n_shingles").join(classes, ["content", "n_shingles"])
     copies = named.where(F.col("doc_id") != F.col("first")).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    members = full.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi") \
-        .dropDuplicates(["doc_id"])
-    members = members.select("doc_id", "tokens").checkpoint()
+    members = _by_id(full.select("doc_id", "tokens")).join(
+        classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).persist()
     nodes, rest = _nodes(members)
     clusters = _clusters(nodes.withColumn("component", F.col("doc_id")), members, percent / 100)
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
@@ -290,12 +295,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     again = not rest.isEmpty()
     sets = _full_sets(texts, clusters.unionByName(rest, allowMissingColumns=True), shingle_words)
     if again:
-        sets = sets.checkpoint()
+        sets = _by_id(sets).persist()
     found = components(_links(dealt, sets, percent).unionByName(copies))
     if again:
         cells = _cells(rest, found).withColumn("leader", F.lit(None).cast("long"))
         links = _links(_clusters(cells, members, percent / 100), sets, percent)
         found = components(links.unionByName(found.toDF("a", "b")))
+        sets.unpersist()
+    members.unpersist()
     found = found.withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")
     return sketches.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(

@@ -116,6 +116,23 @@ def test_links_beside_a_group_that_never_parts(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == {i: 0 if i < 200 else i // 2 * 2 for i in texts}
 
 
+def test_joins_do_not_move_the_signatures_again(spark, docs, monkeypatch):
+    """Signatures are dealt by document once, however many comparisons look them up."""
+    from logtide.llm import minhash_dedup
+    plans, nodes_of = [], minhash_dedup._nodes
+
+    def nodes(members):
+        members.count()
+        other = spark.range(1000).withColumnRenamed("id", "doc_id").hint("merge")
+        plans.append(other.join(members, "doc_id")._jdf.queryExecution().executedPlan().toString())
+        return nodes_of(members)
+
+    monkeypatch.setattr(minhash_dedup, "_nodes", nodes)
+    near_duplicates(docs)
+    joined = plans[0].split("InMemoryRelation")[0]
+    assert "SortMergeJoin" in joined and joined.count("Exchange hashpartitioning") == 1
+
+
 def test_empty_tables_and_missing_ids(no_docs, loose_docs):
     for operator in (drop_shared_lines, drop_repeated_passages, near_duplicates):
         assert operator(no_docs).count() == 0
