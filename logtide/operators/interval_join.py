ad_status_stream joins each side of the live feed once

Symptom: A batch of the ad feed ran the same interval join twice for each side, once for the pairs and once to find the records without one.
Evidence: On 1.7 million records a run read 15,947,341 rows, shuffled 507 MB in 39 exchanges and wrote 0.46 GB to disk; the feed had six sort-merge joins.
Fix: interval_join takes a further condition on a pair, so one left join gives both the pairs that count and the records that stand alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1176 -> 1029 s, shuffle 5.70 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 7.80 -> 6.33 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 377 -> 302 MB; at 6 GB of input CPU 5319 -> 3313 s, shuffle 33.77 -> 20.38 GB, spill 1.69 -> 0.90 GB, read 51.53 -> 41.34 GB, longest task 92 -> 57 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1114 -> 895 s, shuffle 5.52 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 6.10 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -28,7 +28,8 @@ def _floor_div(x: Column, w: int) -> Column:
 
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                   left_time: str, right_time: str, within_seconds: float,
-                  how: str = "inner", bucket_seconds: float | None = None) -> DataFrame:
+                  how: str = "inner", bucket_seconds: float | None = None,
+                  also: Column | None = None) -> DataFrame:
     """Joins ``left`` and ``right`` where the keys are equal and
     ``|right_time - left_time| <= within_seconds``.
 
@@ -36,11 +37,12 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     has no match) or ``full`` (also every unmatched right row, left side
     NULL).  ``bucket_seconds`` sets the time-bucket width (default: the
     window).  Column names of the two sides must not clash.  NULL keys never
-    match.
+    match.  ``also`` is a further condition on a pair, so that a left join keeps
+    a row alone whose pairs all fail it; a full join takes none.
     """
     within_us = int(round(within_seconds * 1_000_000))
     width = int(round((bucket_seconds or within_seconds) * 1_000_000)) or 1
-    if how == "full":
+    if how == "full" and also is None:
         # Every left row with its matches (or alone), plus the right rows that
         # match nothing.  The second part is its own bucketed anti-join with
         # the roles swapped (right rows in one bucket, left keys and times
@@ -55,12 +57,12 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported interval join type {how!r}")
     return _bucketed(left, right, left_key, right_key, left_time, right_time,
-                     within_us, width, how)
+                     within_us, width, how, also)
 
 
 def _bucketed(single: DataFrame, copied: DataFrame, single_key: str, copied_key: str,
               single_time: str, copied_time: str, within_us: int, width: int,
-              how: str) -> DataFrame:
+              how: str, also: Column | None = None) -> DataFrame:
     """``single`` rows sit in the bucket of their time; ``copied`` rows go to every
     bucket their ±within range touches; ``how`` keeps ``single`` rows whole."""
     lb = single.withColumn(_LB, _floor_div(_micros(single_time), width))
@@ -71,5 +73,7 @@ def _bucketed(single: DataFrame, copied: DataFrame, single_key: str, copied_key:
     cond = ((lb[single_key] == rb[copied_key]) & (lb[_LB] == rb[_RB])
             & (F.abs(F.unix_micros(rb[copied_time]) - F.unix_micros(lb[single_time]))
                <= F.lit(within_us)))
+    if also is not None:
+        cond = cond & also
     joined = lb.join(rb, cond, how)
     return joined.drop(_LB, _RB) if how != "left_anti" else joined.drop(_LB)

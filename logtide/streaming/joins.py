@@ -179,8 +179,7 @@ def feed_of_new(known: DataFrame) -> DataFrame:
         other = known.where(F.col("side") != side).select(
             *[F.col(c).alias(f"other_{c}") for c in ("ad_key", "rec_id", "ts", "status", "new")])
         before = ~F.col("other_new") | (F.col("other_rec_id") < F.col("rec_id") + side)
-        met = interval_join(own, other, "ad_key", "other_ad_key", "ts", "other_ts", WINDOW_SECONDS).where(before)
-        rows = met.unionByName(own.join(met.select("rec_id"), "rec_id", "left_anti"), allowMissingColumns=True)
+        rows = interval_join(own, other, "ad_key", "other_ad_key", "ts", "other_ts", WINDOW_SECONDS, "left", also=before)
         feeds.append(rows.select(
             "ad_key", F.col(f"{imp}rec_id").alias("imp_rec_id"), F.col(f"{click}rec_id").alias("click_rec_id"),
             join_status_label([F.col(f"{imp}status"), F.col(f"{click}status")],

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from logtide.plans import ads
+from logtide.streaming import joins
+from tests.helpers import rows_of
 
 T0 = dt.datetime(2026, 11, 1, 12, 0, 0)
 SCHEMA = "rec_id bigint, ts timestamp, ad_key string, status string"
@@ -78,3 +80,31 @@ def test_settled_rows_are_contained_in_feed(spark, sf_tiny):
     settled = ads.ad_status_settled_of(imps, clicks)
     feed = ads.ad_status_feed_of(imps, clicks).drop("emit_rec_id")
     assert settled.subtract(feed).count() == 0
+
+
+def _known(spark):
+    """Made-up records of both sides; the ones that are not new arrived in an earlier batch."""
+    def at(seconds):
+        return T0 + dt.timedelta(seconds=seconds)
+
+    return spark.createDataFrame([
+        (0, "a", 4, at(0), "shown", True), (1, "a", 4, at(5), "clicked", True),  # one id: the impression came first
+        (1, "a", 9, at(-5), "clicked", False), (1, "a", 7, at(6), "clicked", True),
+        (0, "b", 8, at(0), "shown", False), (1, "b", 2, at(1), "clicked", True), (1, "b", 3, at(1), "clicked", False),
+        (0, "", 5, at(0), "shown", True), (1, "", 6, at(0), "", True),
+        (0, None, 10, at(0), "shown", True), (1, None, 11, at(0), "clicked", True)],
+        f"{joins.SEEN}, new boolean")
+
+
+def test_live_feed_of_new_records(spark):
+    assert rows_of(joins.feed_of_new(_known(spark))) == sorted([
+        ("a", 4, 9, "shown/clicked", 4), ("a", 4, 4, "shown/clicked", 4), ("a", None, 7, "null/clicked", 7),
+        ("b", 8, 2, "shown/clicked", 2),
+        ("", 5, None, "shown/not-clicked-yet", 5), ("", 5, 6, "shown/", 6),
+        (None, 10, None, "shown/not-clicked-yet", 10), (None, None, 11, "null/clicked", 11)], key=repr)
+    assert joins.feed_of_new(_known(spark).where("not new")).count() == 0
+
+
+def test_live_feed_joins_each_side_once(spark):
+    plan = joins.feed_of_new(_known(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2
