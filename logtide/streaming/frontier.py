@@ -9,7 +9,8 @@ What a consumer sees then does not depend on how the topics were cut into batche
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F
@@ -38,6 +39,15 @@ def _before(spark: SparkSession, folder: str, number: int | None = None) -> Row
     return (rows if number is None else rows.where(F.col("number") < number)).orderBy(F.desc("number")).first()
 
 
+@contextmanager
+def _cached(records: DataFrame) -> Iterator[DataFrame]:
+    records = records.persist()
+    try:
+        yield records
+    finally:
+        records.unpersist()
+
+
 def in_step_run(spark: SparkSession, streams: Mapping[str, DataFrame], root: str, step: Step) -> None:
     """Reads what ``streams`` (by topic name) have available and passes it to ``step`` in order.
 
@@ -51,18 +61,13 @@ def in_step_run(spark: SparkSession, streams: Mapping[str, DataFrame], root: str
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in union.schema)
 
     def pass_on(records: DataFrame, number: int, position: int, seen: dict[str, int], last: Row | None) -> None:
-        records = records.persist()
-        try:
-            note = step(records, number, last.note if last else None)
-        finally:
-            records.unpersist()
+        note = step(records, number, last.note if last else None)
         (spark.createDataFrame([(number, position, seen, note)], PROGRESS).coalesce(1)
          .write.mode("overwrite").parquet(f"{progress}/{number}"))
 
     def take(batch: DataFrame, batch_id: int) -> None:
         # A batch may be a single file, which one task reads; the work on its rows is for all.
-        batch = batch.repartition("topic_name", "rec_id").persist()
-        try:
+        with _cached(batch.repartition("topic_name", "rec_id")) as batch:
             last = _before(spark, progress, 2 * batch_id)
             seen = dict(last.seen) if last else {}
             for name, top in batch.groupBy("topic_name").agg(F.max("rec_id")).collect():
@@ -70,18 +75,20 @@ def in_step_run(spark: SparkSession, streams: Mapping[str, DataFrame], root: str
             reached = last.position if last else NOTHING
             position = max(reached, min(seen.values()) if len(seen) == len(streams) else NOTHING)
             ready = batch.where(F.col("rec_id") <= position)
-            if len(streams) > 1:
-                write_batch(batch.where(F.col("rec_id") > position), held, batch_id)
-                waiting = read_batches(spark, held, columns).where(
-                    (F.col("batch_id") < batch_id) & (F.col("rec_id") > reached) & (F.col("rec_id") <= position))
-                ready = ready.unionByName(waiting.drop("batch_id"))
-            pass_on(ready, 2 * batch_id, position, seen, last)
-        finally:
-            batch.unpersist()
+            if len(streams) == 1:
+                pass_on(ready, 2 * batch_id, position, seen, last)
+                return
+            write_batch(batch.where(F.col("rec_id") > position), held, batch_id)
+            waiting = read_batches(spark, held, columns).where(
+                (F.col("batch_id") < batch_id) & (F.col("rec_id") > reached) & (F.col("rec_id") <= position))
+            # Dealt like the batch, so that a step can look for copies without moving the records again.
+            with _cached(waiting.drop("batch_id").repartition("topic_name", "rec_id")) as waiting:
+                pass_on(ready.unionByName(waiting), 2 * batch_id, position, seen, last)
 
     run_available(union.writeStream.foreachBatch(take), f"{root}/checkpoint")
     last = _before(spark, progress)
     if last and max(last.seen.values(), default=NOTHING) > last.position:
         # All that was there has been read, so nothing is missing before what is held.
         rest = read_batches(spark, held, columns).where(F.col("rec_id") > last.position).drop("batch_id")
-        pass_on(rest, last.number | 1, max(last.seen.values()), dict(last.seen), last)
+        with _cached(rest) as rest:
+            pass_on(rest, last.number | 1, max(last.seen.values()), dict(last.seen), last)

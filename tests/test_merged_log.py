@@ -33,6 +33,30 @@ def test_a_batch_of_one_file_is_work_for_several_tasks(spark, tmp_path):
     assert len(holders) == 1 and holders[0] > 1
 
 
+def test_a_batch_is_cached_once_and_its_copies_are_found_in_place(spark, tmp_path, monkeypatch):
+    tables, cached, plans = ["impressions", "clickthroughs"], [], []
+    for table, parts in zip(tables, ([range(0, 40, 2), range(40, 80, 2)], [[*range(0, 20, 3), 3], range(20, 80, 3)])):
+        for ids in parts:
+            _land(spark, tmp_path, table, ids)
+
+    def new_records(records, log, number, keys, find=topics.not_yet_written):
+        cached.append(records.storageLevel.useMemory)
+        return find(records, log, number, keys)
+
+    def bucket(new, order_col, rows, cut=topics.range_bucket):
+        out = cut(new, order_col, rows)
+        plans.append(new._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(topics, "not_yet_written", new_records)
+    monkeypatch.setattr(topics, "range_bucket", bucket)
+    topics.merged_log_run(spark, str(tmp_path), tables, f"{tmp_path}/log", f"{tmp_path}/checkpoint",
+                          max_files_per_trigger=1)
+    # The third step takes what is left in the held folder and has no batch.
+    assert cached == [False, False, True]
+    assert ["ENSURE_REQUIREMENTS" in plan for plan in plans[:2]] == [False, False]
+
+
 def test_merged_log_has_every_record_once_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(topics, "ORDERED_ROWS", 30)
     tables = ["impressions", "clickthroughs"]
