@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from logtide.operators.scans import range_bucket
 from logtide.sources.topics import Source, stream_table
 from logtide.streaming.frontier import in_step_run
-from logtide.streaming.runner import StreamDirs, topic_with_control
+from logtide.streaming.runner import StreamDirs, times_with_ranges, topic_with_control
 
 RETENTION_SECONDS = 24 * 3600
 
@@ -72,9 +72,11 @@ def drop_late_run(spark: SparkSession, source: Source, tables: list[str], dirs:
     lands the rest under :func:`clean_folder` per table and step.  ``then`` goes on from there."""
     def clean(records: DataFrame, number: int, earlier_max: int | None) -> int | None:
         flagged = _late_flags(records, earlier_max, retention_seconds, rows_per_bucket).persist()
-        for t in tables:
-            (flagged.where((F.col("topic_name") == t) & ~F.col("_late")).drop("topic_name", "_late")
-             .write.mode("overwrite").parquet(f"{clean_folder(dirs, t)}/b{number:012d}"))
+        # Later steps read the clean records of their own time alone.
+        with times_with_ranges(flagged.sparkSession):
+            for t in tables:
+                (flagged.where((F.col("topic_name") == t) & ~F.col("_late")).drop("topic_name", "_late")
+                 .write.mode("overwrite").parquet(f"{clean_folder(dirs, t)}/b{number:012d}"))
         flagged.unpersist()
         now = latest(earlier_max, records)
         if then is not None and now is not None:

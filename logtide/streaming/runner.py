@@ -103,6 +103,19 @@ def keyed_state_store(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+@contextmanager
+def times_with_ranges(spark: SparkSession) -> Iterator[None]:
+    """Parquet files written in here tell the range of their timestamps, so that a reader of
+    some hours skips the rest; Spark's usual type for them (INT96) has no ranges."""
+    name = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Processes everything available now, in as many batches as the source
     limits allow, then stops; progress lives in ``checkpoint``."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from logtide.sources.schemas import schema_of
 from logtide.sources.sinks import DeltaTable
 from logtide.sources.topics import read_table
-from logtide.streaming import deadlines, joins, shoppers
+from logtide.streaming import deadlines, joins, lateness, shoppers
 from logtide.streaming.runner import StreamDirs, read_batches
 from tests.helpers import rows_of, sql_rows
 from tests.test_streaming import land
@@ -143,3 +144,18 @@ def test_delta_table_folds_and_replays(spark):
     assert rows_of(table.read(below=4)) == [("a", 4), ("w0", 0), ("w1", 1), ("w2", 2), ("w3", 3)]
     # A small change writes its own rows alone.
     assert spark.read.parquet(f"{table.path}/3/versions/version=10").count() == 2
+
+
+def test_clean_records_can_be_skipped_by_their_time(spark):
+    """Made-up records, one without an ad, one delivered twice and one late."""
+    folder, dirs = tempfile.mkdtemp(prefix="logtide-clean-"), _dirs()
+    kind = spark.conf.get("spark.sql.parquet.outputTimestampType")
+    _land_ads(folder, "impressions", [[(1, 3, "a"), (2, 3.5, None), (2, 3.5, None), (3, 1, "a")]])
+    lateness.drop_late_run(spark, folder, ["impressions"], dirs, glob="{table}-*.parquet")
+    clean = lateness.clean_folder(dirs, "impressions")
+    assert rows_of(spark.read.parquet(f"{clean}/*").select("rec_id", "ad_key")) == [(1, "a"), (2, None), (2, None)]
+    ranges = [group.column(1).statistics for path in glob.glob(f"{clean}/*/*.parquet")
+              for meta in [pq.read_metadata(path)] for group in map(meta.row_group, range(meta.num_row_groups))]
+    assert min(r.min for r in ranges) == DAY + dt.timedelta(days=3)
+    assert max(r.max for r in ranges) == DAY + dt.timedelta(days=3.5)
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == kind
